@@ -29,7 +29,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master or ""
     if master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="meshwork-")
-        spark.conf.set(_CHECKPOINT_KEY, folder)
         spark.sparkContext.setCheckpointDir(folder)
         return folder
     raise RuntimeError(

@@ -21,9 +21,11 @@ from meshwork.streaming.common import EpochLog, run_to_end, table_stream, with_e
 LATENESS = "4 days"
 
 
-def deduplicated_edges(spark: SparkSession, root: str, lateness: str = LATENESS) -> DataFrame:
+def deduplicated_edges(
+    spark: SparkSession, root: str, lateness: str = LATENESS, max_files: int | None = None
+) -> DataFrame:
     """The edge stream with repeated deliveries dropped (streaming DataFrame)."""
-    stream = with_event_time(table_stream(spark, root, "graph_edges"), "created_at", lateness)
+    stream = with_event_time(table_stream(spark, root, "graph_edges", max_files), "created_at", lateness)
     return stream.dropDuplicatesWithinWatermark(["edge_id"])
 
 
@@ -32,10 +34,10 @@ def deduplicated_edges(spark: SparkSession, root: str, lateness: str = LATENESS)
 STREAM_DEDUPE_EDGES_SQL = "SELECT DISTINCT edge_id, src, dst, created_at FROM graph_edges"
 
 
-def stream_dedupe_edges(spark: SparkSession, root: str) -> DataFrame:
+def stream_dedupe_edges(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Forward each edge_id once into an output table (exactly-once file sink) and return it."""
     out, checkpoint = fresh_dir(spark, "edges-once"), fresh_dir(spark, "edges-once-ck")
-    edges = deduplicated_edges(spark, root).select("edge_id", "src", "dst", "created_at")
+    edges = deduplicated_edges(spark, root, max_files=max_files).select("edge_id", "src", "dst", "created_at")
     run_to_end(edges.writeStream.format("parquet").outputMode("append"), checkpoint, out)
     return spark.read.parquet(out)
 
@@ -51,12 +53,14 @@ STREAM_OUT_DEGREE_SQL = (
 )
 
 
-def maintain_out_degree(spark: SparkSession, root: str, table_root: str, checkpoint: str) -> EpochLog:
+def maintain_out_degree(
+    spark: SparkSession, root: str, table_root: str, checkpoint: str, max_files: int | None = None
+) -> EpochLog:
     """Keep a running out-degree per source: each batch upserts the new totals of the sources
     it touched (a NULL source is one vertex)."""
     log = EpochLog(spark, table_root, DEGREE_LOG_SCHEMA)
     counts = (
-        deduplicated_edges(spark, root)
+        deduplicated_edges(spark, root, max_files=max_files)
         .groupBy(F.col("src").alias("vertex"))
         .agg(F.count(F.lit(1)).alias("degree"))
     )
@@ -67,9 +71,11 @@ def maintain_out_degree(spark: SparkSession, root: str, table_root: str, checkpo
     return log
 
 
-def stream_out_degree(spark: SparkSession, root: str) -> DataFrame:
+def stream_out_degree(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """(vertex, degree): distinct edge_ids per source, maintained over the stream."""
-    log = maintain_out_degree(spark, root, fresh_dir(spark, "out-degree"), fresh_dir(spark, "out-degree-ck"))
+    log = maintain_out_degree(
+        spark, root, fresh_dir(spark, "out-degree"), fresh_dir(spark, "out-degree-ck"), max_files
+    )
     return log.latest_by_key(["vertex"])
 
 
@@ -78,10 +84,10 @@ SELECT degree, count(*) AS n_vertices FROM ({STREAM_OUT_DEGREE_SQL}) GROUP BY de
 """
 
 
-def stream_degree_distribution(spark: SparkSession, root: str) -> DataFrame:
+def stream_degree_distribution(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """(degree, n_vertices) of the maintained out-degree table: a source whose degree grew
     counts only under its current degree."""
-    return deg.degree_histogram(stream_out_degree(spark, root))
+    return deg.degree_histogram(stream_out_degree(spark, root, max_files))
 
 
 # ----------------------------------------------------------------------------------------------
@@ -102,11 +108,11 @@ GROUP BY id
 """
 
 
-def stream_first_seen_vertices(spark: SparkSession, root: str) -> DataFrame:
+def stream_first_seen_vertices(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """(id, first_seen, n_edges): earliest created_at of each vertex (late rows included) and
     the number of distinct edges naming it."""
     log = EpochLog(spark, fresh_dir(spark, "first-seen"), FIRST_SEEN_SCHEMA)
-    ends = deduplicated_edges(spark, root).select(
+    ends = deduplicated_edges(spark, root, max_files=max_files).select(
         F.explode(F.array_distinct(F.filter(F.array("src", "dst"), lambda x: x.isNotNull()))).alias("id"),
         "created_at",
     )
@@ -145,7 +151,7 @@ def _hour(col: str) -> F.Column:
     return F.date_trunc("hour", F.col(col)).cast("timestamp_ntz")
 
 
-def stream_hourly_edge_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_hourly_edge_counts(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """(window_start, window_end, n_edges, n_sources) per tumbling UTC hour of created_at.
 
     Each batch of deduplicated edges adds its edge count per hour and its sources not yet seen
@@ -168,7 +174,9 @@ def stream_hourly_edge_counts(spark: SparkSession, root: str) -> DataFrame:
         increments.write(edges.join(sources, "hour", "full").fillna(0), epoch)
 
     run_to_end(
-        deduplicated_edges(spark, root).select("src", "created_at").writeStream.foreachBatch(apply),
+        deduplicated_edges(spark, root, max_files=max_files)
+        .select("src", "created_at")
+        .writeStream.foreachBatch(apply),
         fresh_dir(spark, "hour-counts-ck"),
     )
     totals = increments.read().groupBy("hour").agg(

@@ -37,7 +37,7 @@ SELECT m.i, n.j, sum(m.v * n.v) AS v FROM m JOIN n USING (k) GROUP BY m.i, n.j
 """
 
 
-def stream_matrix_product(spark: SparkSession, root: str) -> DataFrame:
+def stream_matrix_product(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """(i, j, v) of the product of the distinct entries received."""
     entries = EpochLog(spark, fresh_dir(spark, "stream-entries"), ENTRY_SCHEMA)
     changes = EpochLog(spark, fresh_dir(spark, "stream-product"), CELL_SCHEMA)
@@ -59,7 +59,7 @@ def stream_matrix_product(spark: SparkSession, root: str) -> DataFrame:
         changes.write(mx.sum_cells(products.select("i", "j", "v")), epoch)
 
     run_to_end(
-        table_stream(spark, root, "matrix_entries").writeStream.foreachBatch(apply),
+        table_stream(spark, root, "matrix_entries", max_files).writeStream.foreachBatch(apply),
         fresh_dir(spark, "stream-product-ck"),
     )
     return mx.sum_cells(changes.read().select("i", "j", "v"))

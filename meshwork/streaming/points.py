@@ -15,9 +15,11 @@ from meshwork.streaming.common import EpochLog, run_to_end, table_stream, with_e
 LATENESS = "4 days"
 
 
-def deduplicated_points(spark: SparkSession, root: str, lateness: str = LATENESS) -> DataFrame:
+def deduplicated_points(
+    spark: SparkSession, root: str, lateness: str = LATENESS, max_files: int | None = None
+) -> DataFrame:
     """The point stream with repeated deliveries (same point_id) dropped."""
-    stream = with_event_time(table_stream(spark, root, "points"), "observed_at", lateness)
+    stream = with_event_time(table_stream(spark, root, "points", max_files), "observed_at", lateness)
     return stream.dropDuplicatesWithinWatermark(["point_id"])
 
 
@@ -30,12 +32,12 @@ STREAM_POINT_ASSIGNMENT_SQL = (
 )
 
 
-def stream_point_assignment(spark: SparkSession, root: str) -> DataFrame:
+def stream_point_assignment(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """(point_id, cid, distance) of each distinct arriving point with both coordinates, against
     the fixed starting centroids (a bounded lookup compiled into the plan)."""
     centres = km.collect_centres(tables.centroids(spark, root))
     out, checkpoint = fresh_dir(spark, "point-assign"), fresh_dir(spark, "point-assign-ck")
-    points = km.usable_points(deduplicated_points(spark, root))
+    points = km.usable_points(deduplicated_points(spark, root, max_files=max_files))
     assigned = km.assign_nearest(points.select("point_id", "x", "y"), centres)
     run_to_end(
         assigned.select("point_id", "cid", "distance").writeStream.format("parquet"), checkpoint, out
@@ -53,7 +55,7 @@ CENTRE_SCHEMA = T.StructType(
 )
 
 
-def stream_kmeans_online(spark: SparkSession, root: str) -> DataFrame:
+def stream_kmeans_online(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """(cid, x, y, n): centroids updated online, batch by batch, from the starting centroids.
 
     Each batch assigns its distinct usable points to the current centroids and moves every
@@ -94,7 +96,7 @@ def stream_kmeans_online(spark: SparkSession, root: str) -> DataFrame:
         log.write(spark.createDataFrame(moved, CENTRE_SCHEMA), epoch)
 
     run_to_end(
-        deduplicated_points(spark, root).select("x", "y").writeStream.foreachBatch(apply),
+        deduplicated_points(spark, root, max_files=max_files).select("x", "y").writeStream.foreachBatch(apply),
         fresh_dir(spark, "online-kmeans-ck"),
     )
     last = log.read().agg(F.max("_epoch")).first()[0]
