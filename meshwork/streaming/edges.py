@@ -2,9 +2,12 @@
 sightings, and the report of out-of-order arrivals.
 
 Edges are delivered at least once: a repeated delivery has the same ``edge_id`` and is an
-identical row.  Repeats are dropped with ``dropDuplicatesWithinWatermark`` on an event-time
-watermark of ``LATENESS`` (rows arrive at most four days after later-created rows), so the
-deduplication state only holds the ids of the last few days instead of every id ever seen.
+identical row.  By default repeats are dropped with ``dropDuplicates`` on ``edge_id``, whose state
+(spread over the state-store partitions) remembers every id, so the result does not depend on
+arrival order at all.  Passing ``lateness`` bounds that state instead: repeats are dropped with
+``dropDuplicatesWithinWatermark`` on a ``created_at`` watermark, which is exact as long as no row
+arrives more than ``lateness`` after a later-created row.  The hourly counts use the stated bound
+of four days (``HOURLY_LATENESS``).
 """
 
 from __future__ import annotations
@@ -18,15 +21,17 @@ from meshwork.runtime import fresh_dir
 from meshwork.sources import tables
 from meshwork.streaming.common import EpochLog, run_to_end, table_stream, with_event_time
 
-LATENESS = "4 days"
+HOURLY_LATENESS = "4 days"
 
 
 def deduplicated_edges(
-    spark: SparkSession, root: str, lateness: str = LATENESS, max_files: int | None = None
+    spark: SparkSession, root: str, lateness: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """The edge stream with repeated deliveries dropped (streaming DataFrame)."""
-    stream = with_event_time(table_stream(spark, root, "graph_edges", max_files), "created_at", lateness)
-    return stream.dropDuplicatesWithinWatermark(["edge_id"])
+    stream = table_stream(spark, root, "graph_edges", max_files)
+    if lateness is None:
+        return stream.dropDuplicates(["edge_id"])
+    return with_event_time(stream, "created_at", lateness).dropDuplicatesWithinWatermark(["edge_id"])
 
 
 # ----------------------------------------------------------------------------------------------
@@ -156,7 +161,8 @@ def stream_hourly_edge_counts(spark: SparkSession, root: str, max_files: int | N
 
     Each batch of deduplicated edges adds its edge count per hour and its sources not yet seen
     in that hour (an anti-join against the (hour, src) pairs of earlier batches), both kept in
-    epoch logs; a late edge simply adds to its own hour.
+    epoch logs; a late edge simply adds to its own hour.  Repeats are dropped within the
+    ``HOURLY_LATENESS`` watermark, so rows later than that bound are not counted.
     """
     pairs = EpochLog(spark, fresh_dir(spark, "hour-sources"), HOUR_PAIR_SCHEMA)
     increments = EpochLog(spark, fresh_dir(spark, "hour-counts"), HOUR_COUNT_SCHEMA)
@@ -174,7 +180,7 @@ def stream_hourly_edge_counts(spark: SparkSession, root: str, max_files: int | N
         increments.write(edges.join(sources, "hour", "full").fillna(0), epoch)
 
     run_to_end(
-        deduplicated_edges(spark, root, max_files=max_files)
+        deduplicated_edges(spark, root, HOURLY_LATENESS, max_files)
         .select("src", "created_at")
         .writeStream.foreachBatch(apply),
         fresh_dir(spark, "hour-counts-ck"),

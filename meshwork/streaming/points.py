@@ -12,15 +12,18 @@ from meshwork.runtime import fresh_dir
 from meshwork.sources import tables
 from meshwork.streaming.common import EpochLog, run_to_end, table_stream, with_event_time
 
-LATENESS = "4 days"
-
-
 def deduplicated_points(
-    spark: SparkSession, root: str, lateness: str = LATENESS, max_files: int | None = None
+    spark: SparkSession, root: str, lateness: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """The point stream with repeated deliveries (same point_id) dropped."""
-    stream = with_event_time(table_stream(spark, root, "points", max_files), "observed_at", lateness)
-    return stream.dropDuplicatesWithinWatermark(["point_id"])
+    """The point stream with repeated deliveries (same point_id) dropped.
+
+    Without ``lateness`` the deduplication state keeps every point_id (exact for any arrival
+    order); with it, state is bounded by an ``observed_at`` watermark of that delay.
+    """
+    stream = table_stream(spark, root, "points", max_files)
+    if lateness is None:
+        return stream.dropDuplicates(["point_id"])
+    return with_event_time(stream, "observed_at", lateness).dropDuplicatesWithinWatermark(["point_id"])
 
 
 STREAM_POINT_ASSIGNMENT_SQL = (
