@@ -1,4 +1,4 @@
-"""Column expressions shared by the operators; all of them stay inside whole-stage codegen."""
+"""Column expressions and per-row helpers shared by the operators."""
 
 from meshwork.functions.parsing import (
     DECIMAL_PATTERN,
@@ -10,18 +10,18 @@ from meshwork.functions.parsing import (
     split_fields,
     strict_long,
 )
-from meshwork.functions.geometry import centre_array, euclidean, nearest_of
+from meshwork.functions.geometry import euclidean, nearest_centre, squared_distance
 
 __all__ = [
     "DECIMAL_PATTERN",
     "INTEGER_PATTERN",
-    "centre_array",
     "decimal_value",
     "euclidean",
     "field",
     "is_decimal",
     "is_integer",
-    "nearest_of",
+    "nearest_centre",
     "split_fields",
+    "squared_distance",
     "strict_long",
 ]

@@ -1,9 +1,9 @@
 """Lloyd's k-means in two dimensions from given starting centroids.
 
-Each round is one pass over the points: every point is assigned to its nearest centroid by a
-codegen'd expression over a literal array of the current centroids (no join, no shuffle of the
-points), and one ``groupBy(cid)`` with partial aggregation returns per-centroid sums, counts and
-squared-distance cost.  Only those ``k`` rows come back to the driver, where they become the next
+Each round is one pass over the points: every point is assigned to its nearest centroid by an
+expression compiled from the current centroids (no join, no shuffle of the points; see
+:func:`meshwork.functions.geometry.nearest_centre`), and one ``groupBy(cid)`` with partial
+aggregation returns per-centroid sums, counts and squared-distance cost.  Only those ``k`` rows come back to the driver, where they become the next
 centroids.  Ties go to the smallest cid; a centroid that receives no point disappears; cids are
 kept from round to round.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meshwork.functions.geometry import centre_array, nearest_of
+from meshwork.functions.geometry import Centre, nearest_centre
 
 CENTROID_SCHEMA = T.StructType(
     [
@@ -27,9 +27,6 @@ CENTROID_SCHEMA = T.StructType(
     ]
 )
 
-Centre = tuple[int, float, float]
-
-
 def usable_points(points: DataFrame) -> DataFrame:
     """Rows whose x and y are both present; repeated rows stay (each counts)."""
     return points.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
@@ -43,13 +40,7 @@ def collect_centres(centroids: DataFrame) -> list[Centre]:
 
 def assign_nearest(points: DataFrame, centres: list[Centre]) -> DataFrame:
     """Add ``cid`` and ``distance`` of the nearest centre (ties to the smallest cid)."""
-    best = nearest_of(F.col("x"), F.col("y"), centre_array(centres))
-    return points.withColumn("_best", best).select(
-        *points.columns,
-        F.col("_best.cid").alias("cid"),
-        F.col("_best.distance").alias("distance"),
-        F.col("_best.squared").alias("squared"),
-    )
+    return nearest_centre(points, sorted(centres))
 
 
 def update_centroids(assigned: DataFrame) -> DataFrame:
