@@ -17,6 +17,7 @@ under the session's checkpoint folder, which cuts the lineage and lets a stopped
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -30,7 +31,7 @@ from meshwork.operators.graph import (
     merge_max_label,
     send_labels,
 )
-from meshwork.runtime import fresh_dir
+from meshwork.runtime import fresh_dir, is_complete
 from meshwork.sources.snapshots import RoundSnapshots
 
 
@@ -41,6 +42,37 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def bucketed_by(df: DataFrame, key: str, path: str, buckets: int | None = None) -> DataFrame:
+    """Store ``df`` once as Parquet bucketed (and sorted) by ``key`` and return the stored table.
+
+    Loops join a changing, smaller table to the same large edge list every round.  Stored with
+    its bucket layout, the edge list keeps its hash partitioning on ``key``, so each round's join
+    shuffles only the other side instead of re-shuffling every edge.  The bucket count defaults
+    to ``spark.sql.shuffle.partitions`` and is part of the folder name; an already complete
+    folder is registered again (with the same layout) instead of being rewritten.
+    """
+    spark = df.sparkSession
+    if buckets is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    location = f"{path}-b{buckets}"
+    name = f"meshwork_bucketed_{uuid.uuid4().hex}"
+    if is_complete(spark, location):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        spark.sql(
+            f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (`{key}`) "
+            f"SORTED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{location}'"
+        )
+    else:
+        (
+            df.write.mode("overwrite")
+            .bucketBy(buckets, key)
+            .sortBy(key)
+            .option("path", location)
+            .saveAsTable(name)
+        )
+    return spark.table(name)
+
+
 def distinct_edges(edges: DataFrame) -> DataFrame:
     """(src, dst) pairs; parallel edges do not change who hears from whom."""
     return edges.select("src", "dst").distinct()
@@ -80,13 +112,15 @@ def grow_from_seeds(
         start = seeds.select("id").distinct().select(
             "id", F.col("id").alias("cluster"), F.lit(0).alias("depth")
         )
-        snapshots.write(start, 0)
+        size = snapshots.write_counted(start, 0)
         latest = 0
+    else:
+        size = 0 if snapshots.read(latest).isEmpty() else 1
     r = latest
     while (max_rounds is None or r < max_rounds) and (stop_after is None or r < stop_after):
-        frontier = snapshots.read(r)
-        if frontier.isEmpty():
+        if size == 0:
             break
+        frontier = snapshots.read(r)
         reached_ids = spark.read.parquet(*[snapshots.path(q) for q in range(r + 1)]).select("id")
         messages = frontier.select("id", "cluster").join(
             edges.select(F.col("src").alias("id"), "dst"), "id"
@@ -97,7 +131,7 @@ def grow_from_seeds(
             .join(reached_ids, "id", "left_anti")
             .withColumn("depth", F.lit(r + 1))
         )
-        snapshots.write(new, r + 1)
+        size = snapshots.write_counted(new, r + 1)
         r += 1
     return Frontier(snapshots, r)
 
@@ -213,9 +247,8 @@ def label_propagation_communities(
     """
     links = edges.filter(F.col("src") != F.col("dst")).select("src", "dst")
     both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    weighted = materialize(
-        both.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w")),
-        snapshots.root + "/links",
+    weighted = bucketed_by(
+        both.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w")), "src", snapshots.root + "/links"
     )
     state = snapshots.write(vertices.select("id", F.col("id").alias("label")), 0)
     for r in range(1, max_rounds + 1):

@@ -7,7 +7,10 @@ that was only partly written; readers never use it and a rerun overwrites it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from meshwork.runtime import is_complete, list_children
 
@@ -27,6 +30,14 @@ class RoundSnapshots:
         df.write.mode("overwrite").parquet(self.path(round_no))
         return self.read(round_no)
 
+    def write_counted(self, df: DataFrame, round_no: int) -> int:
+        """Write round ``round_no`` and return its row count, observed during the write itself
+        (no second pass over the data)."""
+        observation = Observation(f"round_{uuid.uuid4().hex}")
+        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+        observed.write.mode("overwrite").parquet(self.path(round_no))
+        return int(observation.get["rows"])
+
     def read(self, round_no: int) -> DataFrame:
         return self.spark.read.parquet(self.path(round_no))
 
