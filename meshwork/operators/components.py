@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshwork.operators.partition import materialize
+from meshwork.operators.storage import materialize
 
 
 def _normalise(pairs: DataFrame) -> DataFrame:

@@ -29,6 +29,13 @@ def graph_edges_of(adj: DataFrame) -> DataFrame:
     return adjacency_to_edges(adj, keep=())
 
 
+def add_self_loops(adj: DataFrame, edges: DataFrame) -> DataFrame:
+    """Edges plus one ``id -> id`` edge per adjacency line, so a vertex without neighbours still
+    appears in the edge list (duplicates kept)."""
+    loops = adj.select(F.col("vertex_id").alias("src"), F.col("vertex_id").alias("dst"))
+    return edges.select("src", "dst").unionByName(loops)
+
+
 def line_vertices(adj: DataFrame) -> DataFrame:
     """(id): distinct vertices that have at least one line."""
     return adj.select(F.col("vertex_id").alias("id")).distinct()
@@ -76,17 +83,21 @@ def adjacency_vertex_set(adj: DataFrame) -> DataFrame:
 def select_seeds(
     lines: DataFrame,
     k: int,
-    group: str = "file_id",
+    group: str | None = "file_id",
     order_by: Sequence[str] = ("line_no", "line_id"),
     id_col: str = "vertex_id",
 ) -> DataFrame:
-    """(group, id): distinct vertices of the first ``k`` lines of each group.
+    """(group, id): distinct vertices of the first ``k`` lines of each group; with
+    ``group=None``, (id) of the first ``k`` lines overall.
 
     ``row_number() <= k`` is planned with a partial ``WindowGroupLimit`` before the shuffle, so
-    each task forwards at most ``k`` lines per group and no task sorts a whole file.  Ties in
-    ``order_by`` are broken by the remaining columns, so the result never depends on splits.
+    each task forwards at most ``k`` lines per group and no task sorts a whole file; the overall
+    form is a per-task top-k merged by ``limit``.  Ties in ``order_by`` are broken by the
+    remaining columns, so the result never depends on splits.
     """
     order = [F.col(c).asc() for c in order_by if c in lines.columns]
+    if group is None:
+        return lines.orderBy(*order).limit(k).select(F.col(id_col).alias("id")).distinct()
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return (
         lines.withColumn("_rank", rank)

@@ -11,13 +11,13 @@ Edges follow their direction and labels advance one hop per round.
 * **Pruning loop** (:func:`pruning_partition`) -- every surviving vertex sends its label each
   round, and a vertex survives only if it received a message from a survivor.
 
-Every round is written as a durable snapshot (:class:`~meshwork.sources.snapshots.RoundSnapshots`)
+Edges are kept in an :class:`~meshwork.operators.edgestore.EdgeStore` (bucketed once, hot sources
+salted), so a round shuffles only the senders.  Every round is written as a durable snapshot (:class:`~meshwork.sources.snapshots.RoundSnapshots`)
 under the session's checkpoint folder, which cuts the lineage and lets a stopped job resume.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -29,50 +29,13 @@ from meshwork.operators.graph import (
     adopt_labels,
     initial_labels,
     merge_max_label,
-    send_labels,
 )
-from meshwork.runtime import fresh_dir, is_complete
+from meshwork.operators.edgestore import EdgeStore, build_edge_store
+from meshwork.operators.storage import materialize
+from meshwork.runtime import fresh_dir
 from meshwork.sources.snapshots import RoundSnapshots
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet and return the written copy (lineage ends at the files)."""
-    spark = df.sparkSession
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def bucketed_by(df: DataFrame, key: str, path: str, buckets: int | None = None) -> DataFrame:
-    """Store ``df`` once as Parquet bucketed (and sorted) by ``key`` and return the stored table.
-
-    Loops join a changing, smaller table to the same large edge list every round.  Stored with
-    its bucket layout, the edge list keeps its hash partitioning on ``key``, so each round's join
-    shuffles only the other side instead of re-shuffling every edge.  The bucket count defaults
-    to ``spark.sql.shuffle.partitions`` and is part of the folder name; an already complete
-    folder is registered again (with the same layout) instead of being rewritten.
-    """
-    spark = df.sparkSession
-    if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    location = f"{path}-b{buckets}"
-    name = f"meshwork_bucketed_{uuid.uuid4().hex}"
-    if is_complete(spark, location):
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-        spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (`{key}`) "
-            f"SORTED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{location}'"
-        )
-    else:
-        (
-            df.write.mode("overwrite")
-            .bucketBy(buckets, key)
-            .sortBy(key)
-            .option("path", location)
-            .saveAsTable(name)
-        )
-    return spark.table(name)
-
-
 def distinct_edges(edges: DataFrame) -> DataFrame:
     """(src, dst) pairs; parallel edges do not change who hears from whom."""
     return edges.select("src", "dst").distinct()
@@ -94,7 +57,7 @@ class Frontier:
 
 def grow_from_seeds(
     spark: SparkSession,
-    edges: DataFrame,
+    edges: EdgeStore,
     seeds: DataFrame,
     max_rounds: int | None,
     snapshots: RoundSnapshots,
@@ -122,9 +85,7 @@ def grow_from_seeds(
             break
         frontier = snapshots.read(r)
         reached_ids = spark.read.parquet(*[snapshots.path(q) for q in range(r + 1)]).select("id")
-        messages = frontier.select("id", "cluster").join(
-            edges.select(F.col("src").alias("id"), "dst"), "id"
-        )
+        messages = edges.out_edges(frontier.select("id", "cluster"))
         new = (
             messages.groupBy(F.col("dst").alias("id"))
             .agg(F.max("cluster").alias("cluster"))
@@ -155,7 +116,7 @@ def keep_every_vertex(vertices: DataFrame, reached: DataFrame) -> DataFrame:
 def pruning_partition(
     spark: SparkSession,
     line_ids: DataFrame,
-    edges: DataFrame,
+    edges: EdgeStore,
     seeds: DataFrame,
     rounds: int,
     snapshots: RoundSnapshots,
@@ -174,7 +135,10 @@ def pruning_partition(
         latest = 0
     for r in range(latest + 1, rounds + 1):
         state = snapshots.read(r - 1)
-        merged = merge_max_label(send_labels(state, edges))
+        messages = edges.out_edges(state.select("id", "cluster")).select(
+            F.col("dst").alias("id"), "cluster"
+        )
+        merged = merge_max_label(messages)
         snapshots.write(adopt_labels(state, merged, "inner"), r)
     return max(latest, rounds)
 
@@ -182,7 +146,7 @@ def pruning_partition(
 def propagate(
     spark: SparkSession,
     vertices: DataFrame,
-    edges: DataFrame,
+    edges: DataFrame | EdgeStore,
     initial: Column,
     send: Callable[[], Column],
     merge: Callable[[Column], Column],
@@ -200,10 +164,11 @@ def propagate(
     """
     if snapshots is None:
         snapshots = RoundSnapshots(spark, fresh_dir(spark, "propagate"))
+    if not isinstance(edges, EdgeStore):
+        edges = build_edge_store(spark, edges.select("src", "dst"), snapshots.root + "/edges")
     state = snapshots.write(vertices.select("id", initial.alias("value")), 0)
-    links = edges.select(F.col("src").alias("id"), "dst")
     for r in range(1, rounds + 1):
-        messages = state.join(links, "id").select(F.col("dst").alias("id"), send().alias("msg"))
+        messages = edges.out_edges(state).select(F.col("dst").alias("id"), send().alias("msg"))
         merged = messages.groupBy("id").agg(merge(F.col("msg")).alias("merged"))
         nxt = state.join(merged, "id", "left").select(
             "id",
@@ -247,13 +212,13 @@ def label_propagation_communities(
     """
     links = edges.filter(F.col("src") != F.col("dst")).select("src", "dst")
     both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    weighted = bucketed_by(
-        both.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w")), "src", snapshots.root + "/links"
+    weighted = build_edge_store(
+        spark, both.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w")), snapshots.root + "/links"
     )
     state = snapshots.write(vertices.select("id", F.col("id").alias("label")), 0)
     for r in range(1, max_rounds + 1):
         votes = (
-            state.join(weighted.withColumnRenamed("src", "id"), "id")
+            weighted.out_edges(state)
             .groupBy(F.col("dst").alias("id"), F.col("label"))
             .agg(F.sum("w").alias("votes"))
         )

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from meshwork.operators import degrees as deg
 from meshwork.operators.combine import single_row
-from meshwork.runtime import fresh_dir, list_children, write_marker
+from meshwork.runtime import fresh_dir, list_children, new_attempt, write_marker
 from meshwork.sources import catalog, sinks, tables
 from meshwork.sources.lines import read_edges_lenient, read_text_lines
 
@@ -267,6 +267,11 @@ def merge_degree_batch(current: DataFrame | None, batch_edges: DataFrame) -> Dat
     )
 
 
+def _commit_target(spark: SparkSession, commits_dir: str, tag: str) -> str:
+    """The version folder named by a commit record."""
+    return spark.read.text(f"{commits_dir}/{tag}").first()["value"]
+
+
 def upsert_degrees_by_day(spark: SparkSession, edges: DataFrame, table_root: str) -> DataFrame:
     """Apply the edges day by day (UTC calendar days of created_at) to a degree table.
 
@@ -282,15 +287,15 @@ def upsert_degrees_by_day(spark: SparkSession, edges: DataFrame, table_root: str
         for r in edges.select(F.to_date("created_at").alias("day")).distinct().orderBy("day").collect()
         if r["day"] is not None
     ]
-    current = spark.read.parquet(f"{table_root}/{committed[-1]}") if committed else None
+    current = spark.read.parquet(_commit_target(spark, commits_dir, committed[-1])) if committed else None
     for day in days:
         tag = f"day={day.isoformat()}"
         if tag in committed:
             continue
         start, end = _day_bounds(day)
         batch = edges.filter((F.col("created_at") >= F.lit(start)) & (F.col("created_at") < F.lit(end)))
-        version = f"{table_root}/{tag}"
-        merge_degree_batch(current, batch).write.mode("overwrite").parquet(version)
+        version = new_attempt(f"{table_root}/{tag}")
+        merge_degree_batch(current, batch).write.mode("errorifexists").parquet(version)
         write_marker(spark, f"{commits_dir}/{tag}", version)
         current = spark.read.parquet(version)
     if current is None:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from meshwork.operators import graph as gr
 from meshwork.operators import partition as pt
+from meshwork.operators.edgestore import EdgeStore, build_edge_store
 from meshwork.runtime import fresh_dir
 from meshwork.sources import sinks, tables
 from meshwork.sources.lines import parse_adjacency_lines, read_text_lines, split_valid
@@ -33,10 +34,9 @@ def _adjacency(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _edges_once(spark: SparkSession, adj: DataFrame, path: str) -> DataFrame:
-    """Distinct (src, dst) edges stored once under ``path``, bucketed by src (reused when
-    already complete)."""
-    return pt.bucketed_by(pt.distinct_edges(gr.graph_edges_of(adj)), "src", path)
+def _edges_once(spark: SparkSession, adj: DataFrame, path: str) -> EdgeStore:
+    """Distinct (src, dst) edges stored once under ``path`` (reused when already committed)."""
+    return build_edge_store(spark, pt.distinct_edges(gr.graph_edges_of(adj)), path)
 
 
 def _seeds(adj: DataFrame, k: int) -> DataFrame:

@@ -75,3 +75,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def new_attempt(folder: str) -> str:
+    """A fresh attempt folder under ``folder`` for one write of a logical output."""
+    return f"{folder.rstrip('/')}/attempt-{uuid.uuid4().hex}"
+
+
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first committed attempt under ``folder`` (by name), or None.
+
+    Writers never replace an earlier attempt, so an interrupted write leaves an uncommitted
+    attempt folder that readers skip, and nothing written by another run is deleted.
+    """
+    for name in sorted(list_children(spark, folder)):
+        if name.startswith("attempt-"):
+            path = f"{folder.rstrip('/')}/{name}"
+            if is_complete(spark, path):
+                return path
+    return None

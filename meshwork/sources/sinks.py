@@ -77,6 +77,11 @@ def tuple_text(*cols: Column) -> Column:
     return F.concat(F.lit("("), F.concat_ws(",", *[_text(c) for c in cols]), F.lit(")"))
 
 
+def format_tuples(df: DataFrame) -> DataFrame:
+    """One ``value`` line ``(a,b,...)`` per row, from the columns in order."""
+    return df.select(tuple_text(*[F.col(c) for c in df.columns]).alias("value"))
+
+
 def write_lines(df: DataFrame, column: str, path: str, order_by: Sequence[str] | None = None) -> None:
     """Write one string column as text lines."""
     if order_by:

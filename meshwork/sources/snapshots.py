@@ -1,8 +1,9 @@
 """Durable per-round snapshots for iterative jobs.
 
-Round ``r`` is written to ``<root>/round=<r>`` as Parquet.  Spark's file committer writes the
-``_SUCCESS`` marker only after every task committed, so a folder without the marker is a snapshot
-that was only partly written; readers never use it and a rerun overwrites it.
+Round ``r`` is written to a fresh attempt folder under ``<root>/round=<r>`` as Parquet.  Spark's
+file committer writes the ``_SUCCESS`` marker only after every task committed, so an attempt
+without the marker was only partly written; readers never use it, and a rerun writes a new
+attempt beside it instead of deleting anything.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from meshwork.runtime import is_complete, list_children
+from meshwork.runtime import committed_attempt, list_children, new_attempt
 
 
 class RoundSnapshots:
@@ -22,12 +23,19 @@ class RoundSnapshots:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, round_no: int) -> str:
+    def folder(self, round_no: int) -> str:
         return f"{self.root}/round={round_no:05d}"
 
+    def path(self, round_no: int) -> str:
+        """The committed attempt of round ``round_no``."""
+        committed = committed_attempt(self.spark, self.folder(round_no))
+        if committed is None:
+            raise FileNotFoundError(f"round {round_no} has no complete snapshot under {self.root}")
+        return committed
+
     def write(self, df: DataFrame, round_no: int) -> DataFrame:
-        """Write round ``round_no`` (replacing a partial one) and return it read back."""
-        df.write.mode("overwrite").parquet(self.path(round_no))
+        """Write round ``round_no`` and return it read back."""
+        df.write.mode("errorifexists").parquet(new_attempt(self.folder(round_no)))
         return self.read(round_no)
 
     def write_counted(self, df: DataFrame, round_no: int) -> int:
@@ -35,14 +43,14 @@ class RoundSnapshots:
         (no second pass over the data)."""
         observation = Observation(f"round_{uuid.uuid4().hex}")
         observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        observed.write.mode("overwrite").parquet(self.path(round_no))
+        observed.write.mode("errorifexists").parquet(new_attempt(self.folder(round_no)))
         return int(observation.get["rows"])
 
     def read(self, round_no: int) -> DataFrame:
         return self.spark.read.parquet(self.path(round_no))
 
     def is_complete(self, round_no: int) -> bool:
-        return is_complete(self.spark, self.path(round_no))
+        return committed_attempt(self.spark, self.folder(round_no)) is not None
 
     def complete_rounds(self) -> list[int]:
         """Rounds 0..r that are all complete, for the largest such r."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from meshwork.runtime import is_complete, list_children
+from meshwork.runtime import committed_attempt, list_children, new_attempt
 from meshwork.sources.tables import table_path
 
 EVENT_TIME = "_event_time"
@@ -37,8 +37,9 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str, path: str | None = Non
 class EpochLog:
     """Append-only micro-batch output, one Parquet folder per batch id.
 
-    Writing a batch replaces that batch's folder, so a batch replayed after a failure leaves the
-    same contents.  Readers only see folders whose write committed.
+    Each write of a batch goes to a fresh attempt folder under that batch's folder; readers take
+    one committed attempt per batch, so a batch replayed after a failure is counted once and an
+    interrupted write is never read (and never deleted).
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
@@ -52,26 +53,28 @@ class EpochLog:
     def write(self, df: DataFrame, epoch: int) -> None:
         df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn(
             "_epoch", F.lit(epoch).cast("bigint")
-        ).write.mode("overwrite").parquet(self._path(epoch))
+        ).write.mode("errorifexists").parquet(new_attempt(self._path(epoch)))
 
-    def epochs(self) -> list[int]:
-        found = []
+    def epochs(self) -> dict[int, str]:
+        """Committed batches and the attempt folder holding each."""
+        found = {}
         for name in list_children(self.spark, self.root):
             if name.startswith("epoch="):
                 epoch = int(name.split("=", 1)[1])
-                if is_complete(self.spark, self._path(epoch)):
-                    found.append(epoch)
-        return sorted(found)
+                committed = committed_attempt(self.spark, self._path(epoch))
+                if committed is not None:
+                    found[epoch] = committed
+        return dict(sorted(found.items()))
 
     def read(self, before: int | None = None) -> DataFrame:
         """Rows of every committed batch (only those before ``before`` when given)."""
-        epochs = [e for e in self.epochs() if before is None or e < before]
+        epochs = [path for e, path in self.epochs().items() if before is None or e < before]
         if not epochs:
             empty = T.StructType(self.schema.fields + [T.StructField("_epoch", T.LongType())])
             return self.spark.createDataFrame([], empty)
         return self.spark.read.schema(
             T.StructType(self.schema.fields + [T.StructField("_epoch", T.LongType())])
-        ).parquet(*[self._path(e) for e in epochs])
+        ).parquet(*epochs)
 
     def latest_by_key(self, keys: list[str]) -> DataFrame:
         """For each key, the values written by the latest batch that wrote it."""

@@ -13,6 +13,7 @@ from meshwork.operators import graph as gr
 from meshwork.operators import kmeans as km
 from meshwork.operators import matrix as mx
 from meshwork.operators.components import connected_components
+from meshwork.operators.edgestore import build_edge_store
 from meshwork.operators.partition import label_spreading_rules, propagate
 from meshwork.plans import partition as pp
 from meshwork.runtime import fresh_dir
@@ -154,3 +155,33 @@ def test_components_on_a_long_chain_and_isolated_vertices(spark):
     got = dict(map(tuple, connected_components(spark, edges, deg.vertex_ids(edges), fresh_dir(spark, "cc")).collect()))
     assert all(got[i] == 0 for i in range(41))
     assert got[100] == 100 and got[101] == 100 and got[102] == 102 and got[103] == 103
+
+
+def test_edge_store_salts_a_hot_source(spark):
+    # Vertex 0 owns 200 of the 230 edges, far above E / buckets.
+    pairs = [(0, k) for k in range(1, 201)] + [(k, k + 1) for k in range(300, 330)]
+    edges = edges_df(spark, pairs)
+    store = build_edge_store(spark, edges, fresh_dir(spark, "store"), buckets=4)
+    hot = {r["src"]: r["fanout"] for r in store.hot.collect()}
+    assert hot == {0: 4}
+    salts = {r["salt"] for r in store.edges.filter("src = 0").select("salt").collect()}
+    assert salts == {0, 1, 2, 3}
+    senders = spark.createDataFrame([(0, 9), (300, 8)], "id bigint, cluster bigint")
+    got = sorted((r["id"], r["dst"], r["cluster"]) for r in store.out_edges(senders).collect())
+    assert got == sorted([(0, k, 9) for k in range(1, 201)] + [(300, 301, 8)])
+
+
+def test_edge_store_join_keeps_stored_edges_in_place(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        edges = edges_df(spark, [(k % 17, k) for k in range(500)])
+        store = build_edge_store(spark, edges, fresh_dir(spark, "store"), buckets=8)
+        senders = spark.range(40).select(F.col("id"), F.lit(1).alias("cluster"))
+        plan = store.out_edges(senders)._jdf.queryExecution().executedPlan().toString()
+        stored_scan = [line for line in plan.splitlines() if "Bucketed: true" in line]
+        assert stored_scan, plan
+        assert plan.count("Exchange hashpartitioning") == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
