@@ -13,7 +13,9 @@ checkpoint folder after every step, which cuts the lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meshwork.operators.storage import materialize
@@ -45,8 +47,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalise(neighbours.unionByName(centre))
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.count() == b.count() and a.join(b, ["u", "v"], "left_anti").isEmpty()
+def _write_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write an edge set and return it with its size, observed during the write."""
+    observation = Observation(f"edges_{uuid.uuid4().hex}")
+    written = materialize(df.observe(observation, F.count(F.lit(1)).alias("n")), path)
+    return written, int(observation.get["n"])
 
 
 def connected_components(
@@ -60,14 +65,14 @@ def connected_components(
     pairs = edges.filter(F.col("src").isNotNull() & F.col("dst").isNotNull()).select(
         F.col("src").alias("a"), F.col("dst").alias("b")
     )
-    current = materialize(_normalise(pairs), f"{workdir}/step-0")
+    current, size = _write_counted(_normalise(pairs), f"{workdir}/step-0")
     for step in range(1, max_steps + 1):
         large = materialize(_large_star(current), f"{workdir}/step-{step}-large")
-        small = materialize(_small_star(large), f"{workdir}/step-{step}-small")
-        if _same(small, current):
-            current = small
+        small, small_size = _write_counted(_small_star(large), f"{workdir}/step-{step}-small")
+        unchanged = small_size == size and small.join(current, ["u", "v"], "left_anti").isEmpty()
+        current, size = small, small_size
+        if unchanged:
             break
-        current = small
     else:
         raise RuntimeError(f"components did not converge in {max_steps} steps")
     return vertices.join(current.select(F.col("u").alias("id"), F.col("v").alias("c")), "id", "left").select(
