@@ -1,13 +1,13 @@
 """An edge list stored once for loops that send along out-edges every round.
 
-The edges are written bucketed by ``(src, salt)``.  Ordinary sources use salt 0, so all their
-edges share a bucket and a round's join shuffles only the senders, never the edge list.  A hot
-source -- one with more than ``E / buckets`` edges -- would make one bucket, and so one task, as
-large as its whole edge set (a single source may own a third of all edges); its edges are
-spread over up to ``buckets`` salts by a hash of the target, and a sender that is hot is
-replicated once per salt before the join.  The hot table has at most ``buckets`` rows (each hot
-source owns more than ``E / buckets`` of the ``E`` edges), which is the bound that lets it be
-broadcast.
+The edges are written bucketed by ``src``, so a round's join shuffles only the senders, never
+the edge list.  A hot source -- one with more than ``E / buckets`` of the ``E`` edges -- would
+make one bucket, and so one task, as large as its whole edge set (a single source may own a
+third of all edges).  When some source is hot the layout becomes ``(src, salt)``: ordinary
+sources keep salt 0, a hot source's edges are spread over up to ``buckets`` salts by a hash of
+the target, and a sender that is hot is replicated once per salt before the join.  The hot
+table has at most ``buckets`` rows (each hot source owns more than ``E / buckets`` edges), which
+is the bound that lets it be broadcast.
 """
 
 from __future__ import annotations
@@ -17,9 +17,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from meshwork.operators.storage import bucketed_by_columns, materialize
-from meshwork.runtime import committed_attempt, new_attempt
+from meshwork.operators.storage import bucketed_by_columns
+
+
+HOT_SCHEMA = T.StructType(
+    [T.StructField("src", T.LongType()), T.StructField("fanout", T.IntegerType())]
+)
 
 
 @dataclass
@@ -28,44 +33,58 @@ class EdgeStore:
 
     edges: DataFrame
     hot: DataFrame
+    has_hot: bool
 
     def out_edges(self, senders: DataFrame) -> DataFrame:
         """Join ``senders`` (``id`` plus payload) to their out-edges: rows of ``dst`` plus the
         sender's payload and the edge's payload columns."""
+        stored = self.edges.withColumnRenamed("src", "id")
+        if not self.has_hot:
+            return senders.join(stored, "id")
         fanout = F.broadcast(self.hot.select(F.col("src").alias("id"), "fanout"))
         tagged = senders.join(fanout, "id", "left").withColumn(
             "salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("fanout"), F.lit(1)) - 1))
         ).drop("fanout")
-        stored = self.edges.withColumnRenamed("src", "id")
         return tagged.join(stored, ["id", "salt"]).drop("salt")
 
 
+def hot_sources(edges: DataFrame, buckets: int) -> list[tuple[int, int]]:
+    """(src, fanout) of the sources owning more than ``E / buckets`` of the ``E`` edges.
+
+    One aggregation over the per-source counts (partially aggregated) gives the total and the
+    largest count; only when some source is above the limit are those sources -- at most
+    ``buckets`` of them -- fetched.
+    """
+    degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+    stats = degrees.agg(F.sum("n").alias("total"), F.max("n").alias("largest")).first()
+    if stats["total"] is None:
+        return []
+    limit = max(1, math.ceil(stats["total"] / buckets))
+    if stats["largest"] <= limit:
+        return []
+    rows = degrees.filter(F.col("n") > limit).collect()
+    return [(int(r["src"]), min(buckets, math.ceil(r["n"] / limit))) for r in rows]
+
+
 def build_edge_store(
     spark: SparkSession, edges: DataFrame, path: str, buckets: int | None = None
 ) -> EdgeStore:
     """Store ``edges`` (``src``, ``dst`` and payload) under ``path``; an already committed store
-    there is reused."""
+    there is reused (its hot sources are recomputed from ``edges``, which gives the same
+    table)."""
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot_folder = f"{path}-hot-b{buckets}"
-    hot_path = committed_attempt(spark, hot_folder)
-    if hot_path is None:
-        total = edges.count()
-        limit = max(1, math.ceil(total / buckets))
-        degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
-        hot = degrees.filter(F.col("n") > limit).select(
-            "src", F.least(F.lit(buckets), F.ceil(F.col("n") / limit)).cast("int").alias("fanout")
-        )
-        hot = materialize(hot, new_attempt(hot_folder))
-    else:
-        hot = spark.read.parquet(hot_path)
-    salted = edges.join(F.broadcast(hot), "src", "left").select(
-        "src",
+    hot_rows = hot_sources(edges, buckets)
+    hot = spark.createDataFrame(hot_rows, HOT_SCHEMA)
+    if not hot_rows:
+        return EdgeStore(bucketed_by_columns(edges, ["src"], path, buckets), hot, False)
+    salt = (
         F.when(F.col("fanout").isNull(), F.lit(0))
         .otherwise(F.pmod(F.xxhash64("dst"), F.col("fanout")))
         .cast("int")
-        .alias("salt"),
-        *[c for c in edges.columns if c != "src"],
     )
-    stored = bucketed_by_columns(salted, ["src", "salt"], path, buckets)
-    return EdgeStore(stored, hot)
+    salted = edges.join(F.broadcast(hot), "src", "left").select(
+        "src", salt.alias("salt"), *[c for c in edges.columns if c != "src"]
+    )
+    stored = bucketed_by_columns(salted, ["src", "salt"], f"{path}-salted", buckets)
+    return EdgeStore(stored, hot, True)

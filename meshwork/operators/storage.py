@@ -20,7 +20,7 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 def bucketed_by_columns(
     df: DataFrame, keys: list[str], path: str, buckets: int | None = None
 ) -> DataFrame:
-    """Store ``df`` once as Parquet bucketed (and sorted) by ``keys`` and return the stored table.
+    """Store ``df`` once as Parquet bucketed by ``keys`` and return the stored table.
 
     Loops join a changing, smaller table to the same large edge list every round.  Stored with
     its bucket layout, the edge list keeps its hash partitioning on ``keys``, so each round's
@@ -39,13 +39,12 @@ def bucketed_by_columns(
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
         spark.sql(
             f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({quoted}) "
-            f"SORTED BY ({quoted}) INTO {buckets} BUCKETS LOCATION '{location}'"
+            f"INTO {buckets} BUCKETS LOCATION '{location}'"
         )
     else:
         (
             df.write.mode("errorifexists")
             .bucketBy(buckets, *keys)
-            .sortBy(*keys)
             .option("path", new_attempt(folder))
             .saveAsTable(name)
         )
