@@ -160,8 +160,8 @@ def stream_hourly_edge_counts(spark: SparkSession, root: str, max_files: int | N
     """(window_start, window_end, n_edges, n_sources) per tumbling UTC hour of created_at.
 
     Each batch of deduplicated edges adds its edge count per hour and its sources not yet seen
-    in that hour (an anti-join against the (hour, src) pairs of earlier batches), both kept in
-    epoch logs; a late edge simply adds to its own hour.  Repeats are dropped within the
+    in that hour (an anti-join against the (hour, src) pairs of earlier batches, read only for
+    the batch's hour range, which Parquet statistics skip to), both kept in epoch logs; a late edge simply adds to its own hour.  Repeats are dropped within the
     ``HOURLY_LATENESS`` watermark, so rows later than that bound are not counted.
     """
     pairs = EpochLog(spark, fresh_dir(spark, "hour-sources"), HOUR_PAIR_SCHEMA)
@@ -169,11 +169,18 @@ def stream_hourly_edge_counts(spark: SparkSession, root: str, max_files: int | N
 
     def apply(batch: DataFrame, epoch: int) -> None:
         rows = batch.select(_hour("created_at").alias("hour"), "src")
-        seen = pairs.read(before=epoch).select("hour", "src")
+        span = rows.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).first()
+        if span["lo"] is None:
+            return
+        seen = (
+            pairs.read(before=epoch)
+            .filter(F.col("hour").between(F.lit(span["lo"]), F.lit(span["hi"])))
+            .select("hour", "src")
+        )
         new_pairs = (
             rows.filter(F.col("src").isNotNull()).distinct().join(seen, ["hour", "src"], "left_anti")
         )
-        pairs.write(new_pairs, epoch)
+        pairs.write(new_pairs.sortWithinPartitions("hour"), epoch)
         fresh = pairs.read().filter(F.col("_epoch") == epoch)
         edges = rows.groupBy("hour").agg(F.count(F.lit(1)).alias("n_edges"))
         sources = fresh.groupBy("hour").agg(F.count(F.lit(1)).alias("n_sources"))

@@ -1,7 +1,8 @@
 """The sparse product M x N maintained as matrix entries arrive on a stream.
 
-For a batch of new entries dM and dN the product changes by dM x (N + dN) + M x dN, where M and
-N are the entries of earlier batches.  Each batch stores its new entries and that change in
+Repeated deliveries are dropped by streaming state keyed by ``entry_id`` (matrix entries carry no
+event time, so the state keeps every id).  For a batch of new entries dM and dN the product
+changes by dM x (N + dN) + M x dN, where M and N are the entries of earlier batches.  Each batch stores its new entries and that change in
 epoch logs; the product is the per-cell sum of all changes, so arrival order and batch cuts do
 not matter, and zero sums stay.
 """
@@ -44,12 +45,7 @@ def stream_matrix_product(spark: SparkSession, root: str, max_files: int | None
 
     def apply(batch: DataFrame, epoch: int) -> None:
         earlier = entries.read(before=epoch).drop("_epoch")
-        new = (
-            batch.filter(F.col("v").isNotNull())
-            .dropDuplicates(["entry_id"])
-            .join(earlier.select("entry_id"), "entry_id", "left_anti")
-        )
-        entries.write(new, epoch)
+        entries.write(batch.filter(F.col("v").isNotNull()), epoch)
         fresh = entries.read().filter(F.col("_epoch") == epoch).drop("_epoch")
         m_old, n_old = mx.operands(earlier)
         dm, dn = mx.operands(fresh)
@@ -58,8 +54,9 @@ def stream_matrix_product(spark: SparkSession, root: str, max_files: int | None
         )
         changes.write(mx.sum_cells(products.select("i", "j", "v")), epoch)
 
+    arriving = table_stream(spark, root, "matrix_entries", max_files).dropDuplicates(["entry_id"])
     run_to_end(
-        table_stream(spark, root, "matrix_entries", max_files).writeStream.foreachBatch(apply),
+        arriving.writeStream.foreachBatch(apply),
         fresh_dir(spark, "stream-product-ck"),
     )
     return mx.sum_cells(changes.read().select("i", "j", "v"))
