@@ -185,3 +185,17 @@ def test_edge_store_join_keeps_stored_edges_in_place(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_approximate_summaries_are_within_bounds(spark):
+    from meshwork.operators import sketches
+
+    pairs = [(k % 997, (k * 31) % 5003) for k in range(20000)] + [(None, 1), (7, None)]
+    edges = edges_df(spark, pairs)
+    exact = len({v for pair in pairs for v in pair if v is not None})
+    estimate = sketches.approx_distinct_vertices(edges).first()["n_vertices"]
+    assert abs(estimate - exact) <= 0.02 * exact
+    heavy = {r["vertex"]: r["est_count"] for r in sketches.heavy_sources(edges_df(spark, [(1, 2)] * 50 + [(k, 0) for k in range(2, 200)])).collect()}
+    assert heavy == {1: 50}
+    quantiles = {r["q"]: r["degree"] for r in sketches.approx_degree_quantiles(edges).collect()}
+    assert set(quantiles) == {0.5, 0.9, 0.99, 0.999}
