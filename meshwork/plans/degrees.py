@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meshwork.operators import degrees as deg
 from meshwork.operators.combine import single_row
-from meshwork.runtime import fresh_dir, list_children, new_attempt, write_marker
+from meshwork.runtime import committed_attempt, fresh_dir, list_children, new_attempt, write_marker
 from meshwork.sources import catalog, sinks, tables
 from meshwork.sources.lines import read_edges_lenient, read_text_lines
 
@@ -247,14 +245,9 @@ def degree_distribution_catalog_job(spark: SparkSession, edges_path: str, table:
 # ----------------------------------------------------------------------------------------------
 
 
-def _day_bounds(day: dt.date) -> tuple[dt.datetime, dt.datetime]:
-    start = dt.datetime(day.year, day.month, day.day)
-    return start, start + dt.timedelta(days=1)
-
-
-def merge_degree_batch(current: DataFrame | None, batch_edges: DataFrame) -> DataFrame:
-    """Add a batch's per-source row counts to a (vertex, degree) table (NULL-safe keys)."""
-    delta = deg.out_degree(batch_edges.select("src")).withColumnRenamed("degree", "delta")
+def merge_degree_batch(current: DataFrame | None, delta: DataFrame) -> DataFrame:
+    """Add a batch's per-source row counts (``vertex``, ``delta``) to a (vertex, degree) table;
+    keys match NULL-safely, so NULL sources are one vertex."""
     if current is None:
         return delta.select("vertex", F.col("delta").alias("degree"))
     old = current.select(F.col("vertex").alias("v_old"), "degree")
@@ -272,30 +265,48 @@ def _commit_target(spark: SparkSession, commits_dir: str, tag: str) -> str:
     return spark.read.text(f"{commits_dir}/{tag}").first()["value"]
 
 
+def daily_deltas(spark: SparkSession, edges: DataFrame, table_root: str) -> str:
+    """Per (UTC day of created_at, src) row counts, computed in one pass over the edges and
+    written partitioned by day under ``table_root/_deltas`` (an already committed copy is
+    reused).  Returns the folder."""
+    folder = f"{table_root}/_deltas"
+    committed = committed_attempt(spark, folder)
+    if committed is not None:
+        return committed
+    location = new_attempt(folder)
+    (
+        edges.groupBy(F.to_date("created_at").alias("day"), F.col("src").alias("vertex"))
+        .agg(F.count(F.lit(1)).alias("delta"))
+        .write.mode("errorifexists")
+        .partitionBy("day")
+        .parquet(location)
+    )
+    return location
+
+
 def upsert_degrees_by_day(spark: SparkSession, edges: DataFrame, table_root: str) -> DataFrame:
     """Apply the edges day by day (UTC calendar days of created_at) to a degree table.
 
-    The table is a series of versions under ``table_root``; each applied day writes a new
-    version and then a commit record naming it under ``_commits``.  A rerun skips days that
-    already have a commit record, so re-applying a committed batch changes nothing, and a batch
-    that failed before its commit record is simply applied again.
+    The per-day, per-source counts come from one aggregation over the edges.  The table is a
+    series of versions under ``table_root``; each applied day merges its counts into the latest
+    version, writes a new version, and then a commit record naming it under ``_commits``.  A
+    rerun skips days that already have a commit record, so re-applying a committed batch changes
+    nothing, and a batch that failed before its commit record is simply applied again.
     """
     commits_dir = f"{table_root}/_commits"
     committed = sorted(list_children(spark, commits_dir))
-    days = [
-        r["day"]
-        for r in edges.select(F.to_date("created_at").alias("day")).distinct().orderBy("day").collect()
-        if r["day"] is not None
-    ]
+    deltas_root = daily_deltas(spark, edges, table_root)
+    days = sorted(
+        name.split("=", 1)[1] for name in list_children(spark, deltas_root) if name.startswith("day=")
+    )
     current = spark.read.parquet(_commit_target(spark, commits_dir, committed[-1])) if committed else None
     for day in days:
-        tag = f"day={day.isoformat()}"
+        tag = f"day={day}"
         if tag in committed:
             continue
-        start, end = _day_bounds(day)
-        batch = edges.filter((F.col("created_at") >= F.lit(start)) & (F.col("created_at") < F.lit(end)))
+        delta = spark.read.parquet(f"{deltas_root}/{tag}").select("vertex", "delta")
         version = new_attempt(f"{table_root}/{tag}")
-        merge_degree_batch(current, batch).write.mode("errorifexists").parquet(version)
+        merge_degree_batch(current, delta).write.mode("errorifexists").parquet(version)
         write_marker(spark, f"{commits_dir}/{tag}", version)
         current = spark.read.parquet(version)
     if current is None:
