@@ -24,8 +24,9 @@ from pyspark.sql import types as T
 
 Centre = tuple[int, float, float]
 
-# Centres compared with one Arrow batch of points at a time (bounds the batch x block matrix).
-CENTRE_BLOCK = 1024
+# Points x centres compared at a time; bounds each temporary matrix to 4096 x 256 doubles (8 MB).
+ROW_CHUNK = 4096
+CENTRE_BLOCK = 256
 
 
 def squared_distance(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
@@ -44,11 +45,19 @@ def nearest_centre(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Add ``cid``, ``distance`` and ``squared`` (the squared distance) of each point's nearest
     centre.  ``points`` needs non-NULL ``x`` and ``y``; ``centres`` must be sorted by cid.
 
-    Each Arrow batch is compared with the centres in blocks of ``CENTRE_BLOCK``, keeping the
-    running best; ``argmin`` returns the first minimum and a later block only wins when strictly
-    nearer, so a tie keeps the smallest cid.  The centre set travels with the task closure; it
-    is the model being fitted, one row per centre.
+    Each Arrow batch is compared in chunks of ``ROW_CHUNK`` points with blocks of
+    ``CENTRE_BLOCK`` centres, keeping the running best; ``argmin`` returns the first minimum and
+    a later block only wins when strictly nearer, so a tie keeps the smallest cid.  The centre
+    set travels with the task closure; it is the model being fitted, one row per centre.  With
+    no centres the three columns are NULL.
     """
+    if not centres:
+        return points.select(
+            *points.columns,
+            F.lit(None).cast("bigint").alias("cid"),
+            F.lit(None).cast("double").alias("distance"),
+            F.lit(None).cast("double").alias("squared"),
+        )
     ids = np.array([c for c, _, _ in centres], dtype=np.int64)
     cx = np.array([c[1] for c in centres], dtype=np.float64)
     cy = np.array([c[2] for c in centres], dtype=np.float64)
@@ -61,24 +70,35 @@ def nearest_centre(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
         ]
     )
 
+    def nearest_in(px: np.ndarray, py: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        rows = np.arange(len(px))
+        best_d = np.full(len(px), np.inf)
+        best_s = np.full(len(px), np.inf)
+        best_k = np.zeros(len(px), dtype=np.int64)
+        for start in range(0, len(ids), CENTRE_BLOCK):
+            dx = px[:, None] - cx[None, start:start + CENTRE_BLOCK]
+            dy = py[:, None] - cy[None, start:start + CENTRE_BLOCK]
+            sq = dx * dx + dy * dy
+            d = np.sqrt(sq)
+            k = np.argmin(d, axis=1)
+            better = d[rows, k] < best_d
+            best_d = np.where(better, d[rows, k], best_d)
+            best_s = np.where(better, sq[rows, k], best_s)
+            best_k = np.where(better, k + start, best_k)
+        return ids[best_k], best_d, best_s
+
     def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            px = batch["x"].to_numpy(dtype=np.float64)[:, None]
-            py = batch["y"].to_numpy(dtype=np.float64)[:, None]
-            best_d = np.full(len(batch), np.inf)
-            best_s = np.full(len(batch), np.inf)
-            best_k = np.zeros(len(batch), dtype=np.int64)
-            for start in range(0, len(ids), CENTRE_BLOCK):
-                dx = px - cx[start:start + CENTRE_BLOCK]
-                dy = py - cy[start:start + CENTRE_BLOCK]
-                sq = dx * dx + dy * dy
-                d = np.sqrt(sq)
-                k = np.argmin(d, axis=1)
-                rows = np.arange(len(batch))
-                better = d[rows, k] < best_d
-                best_d = np.where(better, d[rows, k], best_d)
-                best_s = np.where(better, sq[rows, k], best_s)
-                best_k = np.where(better, k + start, best_k)
-            yield batch.assign(cid=ids[best_k], distance=best_d, squared=best_s)
+            px = batch["x"].to_numpy(dtype=np.float64)
+            py = batch["y"].to_numpy(dtype=np.float64)
+            parts = [
+                nearest_in(px[i:i + ROW_CHUNK], py[i:i + ROW_CHUNK])
+                for i in range(0, len(px), ROW_CHUNK)
+            ]
+            if parts:
+                cid, distance, squared = (np.concatenate(p) for p in zip(*parts))
+            else:
+                cid, distance, squared = np.zeros(0, np.int64), np.zeros(0), np.zeros(0)
+            yield batch.assign(cid=cid, distance=distance, squared=squared)
 
     return points.mapInPandas(nearest, schema)

@@ -199,3 +199,23 @@ def test_approximate_summaries_are_within_bounds(spark):
     assert heavy == {1: 50}
     quantiles = {r["q"]: r["degree"] for r in sketches.approx_degree_quantiles(edges).collect()}
     assert set(quantiles) == {0.5, 0.9, 0.99, 0.999}
+
+
+def test_nearest_centre_matches_brute_force_across_blocks(spark):
+    import math
+    import random
+
+    rng = random.Random(7)
+    centres = [(cid, float(cid % 30), float(cid // 30)) for cid in range(600)]
+    centres.append((650, 5.0, 0.0))  # same position as cid 5, in a later block
+    points = [(k, rng.uniform(-2, 32), rng.uniform(-2, 22)) for k in range(3000)] + [(9999, 5.0, 0.0)]
+    df = spark.createDataFrame(points, "point_id bigint, x double, y double")
+    got = {r["point_id"]: (r["cid"], r["distance"]) for r in km.assign_nearest(df, centres).collect()}
+
+    def brute(x, y):
+        return min((math.sqrt((x - cx) * (x - cx) + (y - cy) * (y - cy)), cid) for cid, cx, cy in centres)
+
+    for pid, x, y in points:
+        distance, cid = brute(x, y)
+        assert got[pid] == (cid, distance)
+    assert got[9999] == (5, 0.0)
