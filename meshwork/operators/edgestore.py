@@ -34,6 +34,7 @@ class EdgeStore:
     edges: DataFrame
     hot: DataFrame
     has_hot: bool
+    buckets: int
 
     def out_edges(self, senders: DataFrame) -> DataFrame:
         """Join ``senders`` (``id`` plus payload) to their out-edges: rows of ``dst`` plus the
@@ -77,7 +78,7 @@ def build_edge_store(
     hot_rows = hot_sources(edges, buckets)
     hot = spark.createDataFrame(hot_rows, HOT_SCHEMA)
     if not hot_rows:
-        return EdgeStore(bucketed_by_columns(edges, ["src"], path, buckets), hot, False)
+        return EdgeStore(bucketed_by_columns(edges, ["src"], path, buckets), hot, False, buckets)
     salt = (
         F.when(F.col("fanout").isNull(), F.lit(0))
         .otherwise(F.pmod(F.xxhash64("dst"), F.col("fanout")))
@@ -87,4 +88,4 @@ def build_edge_store(
         "src", salt.alias("salt"), *[c for c in edges.columns if c != "src"]
     )
     stored = bucketed_by_columns(salted, ["src", "salt"], f"{path}-salted", buckets)
-    return EdgeStore(stored, hot, True)
+    return EdgeStore(stored, hot, True, buckets)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from meshwork.runtime import committed_attempt, new_attempt
 
@@ -17,6 +18,32 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _table_name() -> str:
+    return f"meshwork_bucketed_{uuid.uuid4().hex}"
+
+
+def write_bucketed(df: DataFrame, keys: list[str], location: str, buckets: int) -> DataFrame:
+    """Write ``df`` to the new folder ``location`` bucketed by ``keys`` and return it as a
+    table that keeps that layout."""
+    name = _table_name()
+    df.write.mode("errorifexists").bucketBy(buckets, *keys).option("path", location).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+def read_bucketed(
+    spark: SparkSession, schema: T.StructType, keys: list[str], location: str, buckets: int
+) -> DataFrame:
+    """Register committed bucketed files at ``location`` again, with their layout."""
+    name = _table_name()
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    quoted = ", ".join(f"`{k}`" for k in keys)
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({quoted}) "
+        f"INTO {buckets} BUCKETS LOCATION '{location}'"
+    )
+    return spark.table(name)
+
+
 def bucketed_by_columns(
     df: DataFrame, keys: list[str], path: str, buckets: int | None = None
 ) -> DataFrame:
@@ -32,20 +59,7 @@ def bucketed_by_columns(
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = f"{path}-b{buckets}"
-    name = f"meshwork_bucketed_{uuid.uuid4().hex}"
-    quoted = ", ".join(f"`{k}`" for k in keys)
     location = committed_attempt(spark, folder)
     if location is not None:
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-        spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({quoted}) "
-            f"INTO {buckets} BUCKETS LOCATION '{location}'"
-        )
-    else:
-        (
-            df.write.mode("errorifexists")
-            .bucketBy(buckets, *keys)
-            .option("path", new_attempt(folder))
-            .saveAsTable(name)
-        )
-    return spark.table(name)
+        return read_bucketed(spark, df.schema, keys, location, buckets)
+    return write_bucketed(df, keys, new_attempt(folder), buckets)

@@ -13,18 +13,35 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from meshwork.operators.storage import read_bucketed, write_bucketed
 from meshwork.runtime import committed_attempt, list_children, new_attempt
 
 
 class RoundSnapshots:
-    """Snapshots of one iterative job under one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
+    """Snapshots of one iterative job under one root folder.
+
+    With ``bucket_by`` every round is written bucketed by those columns into ``buckets``
+    buckets (the bucket count is part of the folder names), so a round joined on those columns
+    with another table of the same layout needs no shuffle.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        bucket_by: list[str] | None = None,
+        buckets: int | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.bucket_by = bucket_by
+        if bucket_by and buckets is None:
+            buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = buckets
 
     def folder(self, round_no: int) -> str:
-        return f"{self.root}/round={round_no:05d}"
+        suffix = f"-b{self.buckets}" if self.bucket_by else ""
+        return f"{self.root}/round={round_no:05d}{suffix}"
 
     def path(self, round_no: int) -> str:
         """The committed attempt of round ``round_no``."""
@@ -33,34 +50,41 @@ class RoundSnapshots:
             raise FileNotFoundError(f"round {round_no} has no complete snapshot under {self.root}")
         return committed
 
+    def _write(self, df: DataFrame, round_no: int) -> None:
+        location = new_attempt(self.folder(round_no))
+        if self.bucket_by:
+            write_bucketed(df, self.bucket_by, location, self.buckets)
+        else:
+            df.write.mode("errorifexists").parquet(location)
+
     def write(self, df: DataFrame, round_no: int) -> DataFrame:
         """Write round ``round_no`` and return it read back."""
-        df.write.mode("errorifexists").parquet(new_attempt(self.folder(round_no)))
+        self._write(df, round_no)
         return self.read(round_no)
 
     def write_counted(self, df: DataFrame, round_no: int) -> int:
         """Write round ``round_no`` and return its row count, observed during the write itself
         (no second pass over the data)."""
         observation = Observation(f"round_{uuid.uuid4().hex}")
-        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        observed.write.mode("errorifexists").parquet(new_attempt(self.folder(round_no)))
+        self._write(df.observe(observation, F.count(F.lit(1)).alias("rows")), round_no)
         return int(observation.get["rows"])
 
     def read(self, round_no: int) -> DataFrame:
-        return self.spark.read.parquet(self.path(round_no))
+        location = self.path(round_no)
+        plain = self.spark.read.parquet(location)
+        if not self.bucket_by:
+            return plain
+        return read_bucketed(self.spark, plain.schema, self.bucket_by, location, self.buckets)
 
     def is_complete(self, round_no: int) -> bool:
         return committed_attempt(self.spark, self.folder(round_no)) is not None
 
     def complete_rounds(self) -> list[int]:
         """Rounds 0..r that are all complete, for the largest such r."""
-        present = set()
-        for name in list_children(self.spark, self.root):
-            if name.startswith("round="):
-                present.add(int(name.split("=", 1)[1]))
+        present = set(list_children(self.spark, self.root))
         done = []
         r = 0
-        while r in present and self.is_complete(r):
+        while self.folder(r).rsplit("/", 1)[1] in present and self.is_complete(r):
             done.append(r)
             r += 1
         return done
