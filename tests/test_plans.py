@@ -50,3 +50,29 @@ def test_no_python_evaluation(spark, query):
     plan = plan_of(query(spark, data_root("sf0.001")))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "PythonMapInArrow" not in plan and "MapInPandas" not in plan
+
+
+def test_pruning_round_shuffles_only_the_messages(spark):
+    from pyspark.sql import functions as F
+
+    from meshwork.operators import graph as gr
+    from meshwork.operators import partition as pt
+    from meshwork.operators.edgestore import build_edge_store
+    from meshwork.runtime import fresh_dir
+    from meshwork.sources.snapshots import RoundSnapshots
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        adj = spark.read.parquet(data_root("sf0.001") + "/adjacency_lists.parquet")
+        store = build_edge_store(spark, pt.distinct_edges(gr.graph_edges_of(adj)), fresh_dir(spark, "s"))
+        assert not store.has_hot
+        snaps = RoundSnapshots(spark, fresh_dir(spark, "st"), bucket_by=["id"], buckets=store.buckets)
+        seeds = spark.createDataFrame([(1,)], "id bigint")
+        state = snaps.write(gr.initial_labels(gr.line_vertices(adj), seeds), 0)
+        messages = store.out_edges(state.select("id", "cluster")).select(F.col("dst").alias("id"), "cluster")
+        plan = plan_of(gr.adopt_labels(state, gr.merge_max_label(messages), "inner"))
+        assert plan.count("Exchange hashpartitioning") == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
