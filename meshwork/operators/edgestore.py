@@ -27,6 +27,11 @@ HOT_SCHEMA = T.StructType(
 )
 
 
+# Bytes per stored vertex-state row (an id and a label) used to judge whether a vertex table
+# stays under Spark's broadcast threshold.
+STATE_ROW_BYTES = 16
+
+
 @dataclass
 class EdgeStore:
     """Stored edges (``src``, ``salt``, ``dst`` and payload columns) and the hot-source table."""
@@ -35,6 +40,15 @@ class EdgeStore:
     hot: DataFrame
     has_hot: bool
     buckets: int
+    rows: int
+
+    def state_layout(self, spark: SparkSession) -> list[str] | None:
+        """``["id"]`` when vertex state joined to these edges should be stored bucketed like
+        them, else None.  Bucketing pays only when the state is too large to broadcast (the
+        edge count bounds the vertices that can send or receive) and no source is salted."""
+        threshold = int(spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+        large = threshold < 0 or self.rows * STATE_ROW_BYTES > threshold
+        return ["id"] if large and not self.has_hot else None
 
     def out_edges(self, senders: DataFrame) -> DataFrame:
         """Join ``senders`` (``id`` plus payload) to their out-edges: rows of ``dst`` plus the
@@ -49,8 +63,9 @@ class EdgeStore:
         return tagged.join(stored, ["id", "salt"]).drop("salt")
 
 
-def hot_sources(edges: DataFrame, buckets: int) -> list[tuple[int, int]]:
-    """(src, fanout) of the sources owning more than ``E / buckets`` of the ``E`` edges.
+def hot_sources(edges: DataFrame, buckets: int) -> tuple[int, list[tuple[int, int]]]:
+    """The edge count ``E`` and (src, fanout) of the sources owning more than ``E / buckets``
+    of the edges.
 
     One aggregation over the per-source counts (partially aggregated) gives the total and the
     largest count; only when some source is above the limit are those sources -- at most
@@ -59,12 +74,13 @@ def hot_sources(edges: DataFrame, buckets: int) -> list[tuple[int, int]]:
     degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
     stats = degrees.agg(F.sum("n").alias("total"), F.max("n").alias("largest")).first()
     if stats["total"] is None:
-        return []
-    limit = max(1, math.ceil(stats["total"] / buckets))
+        return 0, []
+    total = int(stats["total"])
+    limit = max(1, math.ceil(total / buckets))
     if stats["largest"] <= limit:
-        return []
+        return total, []
     rows = degrees.filter(F.col("n") > limit).collect()
-    return [(int(r["src"]), min(buckets, math.ceil(r["n"] / limit))) for r in rows]
+    return total, [(int(r["src"]), min(buckets, math.ceil(r["n"] / limit))) for r in rows]
 
 
 def build_edge_store(
@@ -75,10 +91,10 @@ def build_edge_store(
     table)."""
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot_rows = hot_sources(edges, buckets)
+    total, hot_rows = hot_sources(edges, buckets)
     hot = spark.createDataFrame(hot_rows, HOT_SCHEMA)
     if not hot_rows:
-        return EdgeStore(bucketed_by_columns(edges, ["src"], path, buckets), hot, False, buckets)
+        return EdgeStore(bucketed_by_columns(edges, ["src"], path, buckets), hot, False, buckets, total)
     salt = (
         F.when(F.col("fanout").isNull(), F.lit(0))
         .otherwise(F.pmod(F.xxhash64("dst"), F.col("fanout")))
@@ -88,4 +104,4 @@ def build_edge_store(
         "src", salt.alias("salt"), *[c for c in edges.columns if c != "src"]
     )
     stored = bucketed_by_columns(salted, ["src", "salt"], f"{path}-salted", buckets)
-    return EdgeStore(stored, hot, True, buckets)
+    return EdgeStore(stored, hot, True, buckets, total)

@@ -332,9 +332,9 @@ def pruning_from_adjacency(
 ) -> RoundSnapshots:
     """Run the pruning propagation; round ``r`` of the result is ``snapshots.read(r)``."""
     edges = _edges_once(spark, adj, f"{work_root}/edges")
-    # Without hot sources the edges are bucketed by src; state bucketed by id the same way joins
-    # them, and the merged messages, without a shuffle of the state.
-    layout = None if edges.has_hot else ["id"]
+    # Large state is stored bucketed like the edges, so a round joins it with the edges and with
+    # the merged messages without shuffling it.
+    layout = edges.state_layout(spark)
     snapshots = RoundSnapshots(spark, f"{work_root}/state", bucket_by=layout, buckets=edges.buckets)
     pt.pruning_partition(spark, gr.line_vertices(adj), edges, seeds, rounds, snapshots)
     return snapshots

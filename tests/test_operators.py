@@ -219,3 +219,14 @@ def test_nearest_centre_matches_brute_force_across_blocks(spark):
         distance, cid = brute(x, y)
         assert got[pid] == (cid, distance)
     assert got[9999] == (5, 0.0)
+
+
+def test_state_layout_follows_the_broadcast_threshold(spark):
+    edges = edges_df(spark, [(k, k + 1) for k in range(100)])
+    store = build_edge_store(spark, edges, fresh_dir(spark, "store"), buckets=4)
+    assert store.rows == 100 and store.state_layout(spark) is None
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1KB")
+    try:
+        assert store.state_layout(spark) == ["id"]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
