@@ -70,13 +70,6 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     stream.close()
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def new_attempt(folder: str) -> str:
     """A fresh attempt folder under ``folder`` for one write of a logical output."""
     return f"{folder.rstrip('/')}/attempt-{uuid.uuid4().hex}"

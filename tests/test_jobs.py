@@ -9,6 +9,7 @@ import pytest
 from meshwork.plans import kmeans as pk
 from meshwork.plans import matrix as pm
 from meshwork.plans import partition as pp
+from meshwork.sources import sinks
 
 
 def write(tmp_path, name, text, part="part-00000.csv"):
@@ -40,7 +41,7 @@ def test_kmeans_job(spark, tmp_path):
     got = {r["cid"]: (r["x"], r["y"], r["n"]) for r in pk.kmeans_job(spark, points, centroids, out).collect()}
     assert set(got) == {0, 1}
     assert got[0][0] == pytest.approx(7 / 3) and got[0][2] == 3 and got[1] == (9.0, 0.0, 2)
-    parsed = [tuple(map(float, ln.strip("()").split(","))) for ln in lines_in(out)]
+    parsed = sorted(map(tuple, sinks.parse_tuple_lines(spark, out, ["x", "y"]).collect()))
     assert parsed[0][0] == pytest.approx(7 / 3) and parsed[1] == (9.0, 0.0)
 
 

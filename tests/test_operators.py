@@ -230,3 +230,13 @@ def test_state_layout_follows_the_broadcast_threshold(spark):
         assert store.state_layout(spark) == ["id"]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_send_and_merge_nearest_labels(spark):
+    state = spark.createDataFrame([(1, 1, 0), (2, -1, None), (3, 3, 2)], "id bigint, cluster bigint, depth int")
+    edges = edges_df(spark, [(1, 4), (2, 4), (3, 4), (3, 5)])
+    sent = gr.send_labels(state, edges, labelled_only=True)
+    assert sorted(map(tuple, sent.collect())) == [(4, 1, 0), (4, 3, 2), (5, 3, 2)]
+    messages = spark.createDataFrame([(4, 1, 2), (4, 9, 2), (4, 7, 1), (5, 3, 3)], "id bigint, cluster bigint, depth int")
+    merged = sorted(map(tuple, gr.merge_nearest_label(messages).collect()))
+    assert merged == [(4, 7, 1), (5, 3, 3)]
