@@ -6,10 +6,15 @@ returns one compact row per input row.
 
 from __future__ import annotations
 
+import hashlib
+import os
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshwork.llm import licenses, mixing, pii, urlfilter
+from meshwork.llm import licenses, mixing, pii, simhash, urlfilter, wordbpe
 
 URL_RULES = [
     ("allow", "org", "/"),
@@ -25,6 +30,41 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    """JSON definition of a tokenizer in the folder named by ``TOKENIZER_DIR``."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def _token_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch.column("ids").to_pylist()
+        yield pa.record_batch(
+            {
+                "doc_id": batch.column("doc_id"),
+                "n_tokens": pa.array(map(len, ids), pa.int64()),
+                "ids_sha256": pa.array(hashlib.sha256(",".join(map(str, i)).encode()).hexdigest() for i in ids),
+                "decoded_sha256": pa.array(hashlib.sha256(t.as_py().encode()).hexdigest() for t in batch.column("text")),
+            }
+        )
+
+
+def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256): every text encoded with a byte-level
+    vocabulary and decoded again."""
+    definition = _tokenizer("byte_bpe_50k.json")
+    encoded = wordbpe.encode_documents(_table(spark, root, "documents"), definition)
+    return wordbpe.decode_documents(encoded, definition).mapInArrow(
+        _token_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    )
+
+
+def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
+    """(doc_id, fingerprint, component_id): near-duplicate groups by four-word SimHash."""
+    groups = simhash.near_duplicates(_table(spark, root, "documents"), words_per_shingle=4)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def judged_urls(spark: SparkSession, root: str) -> DataFrame:
     """(page_id, host, path, rule, verdict) for every page: rules first, then the list of
     addresses that only ever served thin pages."""
