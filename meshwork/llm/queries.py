@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,27 +36,26 @@ def _tokenizer(name: str) -> str:
         return file.read()
 
 
-def _token_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch.column("ids").to_pylist()
-        yield pa.record_batch(
-            {
-                "doc_id": batch.column("doc_id"),
-                "n_tokens": pa.array(map(len, ids), pa.int64()),
-                "ids_sha256": pa.array(hashlib.sha256(",".join(map(str, i)).encode()).hexdigest() for i in ids),
-                "decoded_sha256": pa.array(hashlib.sha256(t.as_py().encode()).hexdigest() for t in batch.column("text")),
-            }
-        )
-
-
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256): every text encoded with a byte-level
     vocabulary and decoded again."""
     definition = _tokenizer("byte_bpe_50k.json")
-    encoded = wordbpe.encode_documents(_table(spark, root, "documents"), definition)
-    return wordbpe.decode_documents(encoded, definition).mapInArrow(
-        _token_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    )
+    pieces = spark.sparkContext.broadcast(wordbpe.byte_pieces(definition))
+
+    def digests(doc_ids: pa.Array, encoded: list[np.ndarray]) -> pa.RecordBatch:
+        spelled = [",".join(map(str, ids.tolist())).encode() for ids in encoded]
+        decoded = [wordbpe.decode_ids(ids, pieces.value).encode() for ids in encoded]
+        return pa.record_batch(
+            {
+                "doc_id": doc_ids,
+                "n_tokens": pa.array(map(len, encoded), pa.int64()),
+                "ids_sha256": pa.array(hashlib.sha256(s).hexdigest() for s in spelled),
+                "decoded_sha256": pa.array(hashlib.sha256(d).hexdigest() for d in decoded),
+            }
+        )
+
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return wordbpe.map_encoded(_table(spark, root, "documents"), definition, digests, schema)
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:

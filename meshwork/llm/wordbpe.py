@@ -5,30 +5,32 @@ order.  Corpora repeat their words: the frequent ones are counted in Spark, enco
 sent to every task as a table; texts are then encoded by looking words up and joining their ids by
 position.  Words outside the table are encoded where they occur, once per task.
 
-The table holds words with at least ``1 / TABLE_WORDS`` of all occurrences, so it can never have
-more than ``TABLE_WORDS`` entries, whatever the corpus.
+The table holds the most frequent words, at most ``TABLE_WORDS`` of at most ``TABLE_WORD_CHARS``
+characters, so its size is bounded whatever the corpus.
 """
 
 from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-TABLE_WORDS = 1_000_000
-# Longer words stay out of the table, which bounds its size in bytes.
+TABLE_WORDS = 400_000
 TABLE_WORD_CHARS = 64
 # Rows handled at a time within an Arrow batch, and words a task remembers besides the table.
 SLICE_ROWS = 256
-CACHE_WORDS = 200_000
+CACHE_WORDS = 100_000
+
+# Ids are kept as packed 32-bit integers, which join by position as plain bytes.
+ID = np.dtype("<u4")
 
 _INNER_SPACE = regex.compile(r" (?=\S)")
 _OTHER_SPACE = regex.compile(r" (?!\S)")
@@ -53,32 +55,43 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def pack_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+    """Packed ids of words that follow a space, encoded as one text and cut at the words."""
+    packed: list[bytes] = []
+    for at in range(0, len(words), 1 << 14):
+        part = [" " + w for w in words[at : at + (1 << 14)]]
+        encoded = tokenizer.encode("".join(part), add_special_tokens=False)
+        ids = np.array(encoded.ids, ID)
+        begins = np.array([o[0] for o in encoded.offsets], np.int64)
+        ends = np.cumsum(np.fromiter(map(len, part), np.int64, len(part)))
+        cuts = [0, *(np.searchsorted(begins, ends) * ID.itemsize).tolist()]
+        data = ids.tobytes()
+        packed += [data[i:j] for i, j in zip(cuts, cuts[1:])]
+    return packed
+
+
 class WordEncoder:
     """Encodes texts word by word in a task, from the shared table or a cache of its own."""
 
-    def __init__(self, definition: str, table: dict[str, tuple[int, ...]]):
+    def __init__(self, definition: str, table: dict[str, bytes]):
         self.tokenizer = load_tokenizer(definition)
         self.table = table
-        self.cache: dict[str, tuple[int, ...]] = {}
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.cache) > CACHE_WORDS:
-            self.cache.clear()
-        missing = [w for w in words if w not in self.cache]
-        encoded = self.tokenizer.encode_batch([" " + w for w in missing], add_special_tokens=False)
-        self.cache.update((w, tuple(e.ids)) for w, e in zip(missing, encoded))
+        self.cache: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of every text, equal to encoding it whole without special tokens."""
-        table = self.table
-        for at in range(0, len(texts), SLICE_ROWS):
-            split = [split_words(t) for t in texts[at : at + SLICE_ROWS]]
-            self._learn({w for words in split for w in words[1:] if w not in table})
-            known = self.cache
-            firsts = self.tokenizer.encode_batch([words[0] for words in split], add_special_tokens=False)
-            for first, words in zip(firsts, split):
-                rest = [table.get(w) or known[w] for w in words[1:]]
-                yield first.ids + list(chain.from_iterable(rest))
+        split = [split_words(t) for t in texts]
+        table, cache = self.table, self.cache
+        if len(cache) > CACHE_WORDS:
+            cache.clear()
+        missing = list({w for words in split for w in words[1:] if w not in table and w not in cache})
+        cache.update(zip(missing, pack_words(self.tokenizer, missing)))
+        firsts = self.tokenizer.encode_batch([words[0] for words in split], add_special_tokens=False)
+        encoded = []
+        for first, words in zip(firsts, split):
+            parts = [table[w] if w in table else cache[w] for w in words[1:]]
+            encoded.append(np.frombuffer(np.array(first.ids, ID).tobytes() + b"".join(parts), ID))
+        return encoded
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,48 +99,60 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter[str] = Counter()
 
     def flush() -> pa.RecordBatch:
-        rows = [(w, n) for w, n in counts.items() if len(w) <= TABLE_WORD_CHARS]
+        kept = {w: n for w, n in counts.items() if n > 1 and len(w) <= TABLE_WORD_CHARS}
         counts.clear()
-        return pa.record_batch({"word": pa.array([r[0] for r in rows], pa.string()), "n": pa.array([r[1] for r in rows], pa.int64())})
+        return pa.record_batch(
+            {"word": pa.array(list(kept), pa.string()), "n": pa.array(list(kept.values()), pa.int64())}
+        )
 
     for batch in batches:
         for value in batch.column(0):
-            text = value.as_py()
-            if text:
-                counts.update(split_words(text)[1:])
-                if len(counts) > 2 * CACHE_WORDS:
-                    # Words seen once so far cannot matter much; their number is what grows.
-                    for word in [w for w, n in counts.items() if n == 1]:
-                        del counts[word]
-                    if len(counts) > CACHE_WORDS:
-                        yield flush()
+            counts.update(split_words(value.as_py() or "")[1:])
+            if len(counts) > 4 * CACHE_WORDS:
+                yield flush()
     yield flush()
 
 
-def word_table(documents: DataFrame, definition: str) -> dict[str, tuple[int, ...]]:
-    """Ids of the frequent words of ``documents.text``, each encoded once in Spark.
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows of ``counts`` with the highest ``n``: at most ``most``, cut between size classes
+    (each a tenth of an octave wide)."""
+    size_class = F.floor(F.log2("n") * 10)
+    classes = counts.groupBy(size_class.alias("c")).count().orderBy(F.desc("c")).collect()
+    total, lowest = 0, float("inf")
+    for row in classes:
+        total += row["count"]
+        if total > most:
+            break
+        lowest = row["c"]
+    return counts.filter(size_class >= lowest)
 
-    Which words are in the table only affects speed.
+
+def word_table(documents: DataFrame, definition: str) -> dict[str, bytes]:
+    """Packed ids of the frequent words of ``documents.text``, each encoded once in Spark.
+
+    Words that a task has seen only once are not counted: the table affects speed, never ids.
     """
-    counts = documents.select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(definition)
+    shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(shared.value)
         for batch in batches:
-            words = batch.column("word").to_pylist()
-            ids = [e.ids for e in tokenizer.encode_batch([" " + w for w in words], add_special_tokens=False)]
-            yield pa.record_batch({"word": batch.column("word"), "ids": pa.array(ids, pa.list_(pa.int32()))})
-
-    counts = counts.persist()
+            ids = pack_words(tokenizer, batch.column("word").to_pylist())
+            yield pa.record_batch({"word": batch.column("word"), "ids": pa.array(ids, pa.binary())})
+
+    counts = (
+        documents.select("text")
+        .mapInArrow(_count_words, "word string, n long")
+        .groupBy("word")
+        .agg(F.sum("n").alias("n"))
+        .persist()
+    )
     try:
-        total = counts.agg(F.sum("n")).first()[0] or 0
-        frequent = counts.filter(F.col("n") * TABLE_WORDS >= total).select("word")
-        encoded = frequent.mapInArrow(encode, "word string, ids array<int>").toArrow()
+        frequent = most_frequent(counts, TABLE_WORDS).select("word")
+        encoded = frequent.mapInArrow(encode, "word string, ids binary").toArrow()
     finally:
         counts.unpersist()
-    return dict(zip(encoded.column("word").to_pylist(), map(tuple, encoded.column("ids").to_pylist())))
+    return dict(zip(encoded.column("word").to_pylist(), encoded.column("ids").to_pylist()))
 
 
 def byte_pieces(definition: str) -> list[bytes]:
@@ -146,39 +171,48 @@ def byte_pieces(definition: str) -> list[bytes]:
     return pieces
 
 
-def decode_ids(ids: list[int], pieces: list[bytes]) -> str:
+def decode_ids(ids: np.ndarray, pieces: list[bytes]) -> str:
     """Text of ``ids``; bytes that form no character become U+FFFD."""
-    return b"".join(map(pieces.__getitem__, ids)).decode("utf-8", "replace")
+    return b"".join(map(pieces.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
-def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
-    """(doc_id, ids): the token ids of every whole text; NULL texts encode as empty."""
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast((definition, word_table(documents, definition)))
+def map_encoded(
+    documents: DataFrame,
+    definition: str,
+    function: Callable[[pa.Array, list[np.ndarray]], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Encode every whole text of ``documents`` and hand (doc_ids, ids per text) to ``function``
+    in the same task, some rows at a time.  NULL texts encode as empty."""
+    shared = documents.sparkSession.sparkContext.broadcast((definition, word_table(documents, definition)))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(*shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(at, SLICE_ROWS)
                 texts = [t or "" for t in part.column("text").to_pylist()]
-                ids = pa.array(list(encoder.encode(texts)), pa.list_(pa.int32()))
-                yield pa.record_batch({"doc_id": part.column("doc_id"), "ids": ids})
+                yield function(part.column("doc_id"), encoder.encode(texts))
+
+    return documents.select("doc_id", "text").mapInArrow(run, schema)
+
+
+def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
+    """(doc_id, ids): the token ids of every whole text."""
+
+    def rows(doc_ids: pa.Array, ids: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.record_batch({"doc_id": doc_ids, "ids": pa.array(ids, pa.list_(pa.int32()))})
 
-    return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
+    return map_encoded(documents, definition, rows, "doc_id long, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, definition: str) -> DataFrame:
-    """(doc_id, ids, text): ``encoded`` with the text of its ids; NULL ids decode as empty."""
+    """(doc_id, text): the text of each row's ``ids``; NULL ids decode as empty."""
     shared = encoded.sparkSession.sparkContext.broadcast(byte_pieces(definition))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(at, SLICE_ROWS)
-                texts = [decode_ids(ids or [], shared.value) for ids in part.column("ids").to_pylist()]
-                yield pa.record_batch(
-                    {"doc_id": part.column("doc_id"), "ids": part.column("ids"), "text": pa.array(texts, pa.string())}
-                )
+            texts = [decode_ids(np.array(i.as_py() or [], ID), shared.value) for i in batch.column("ids")]
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "text": pa.array(texts, pa.string())})
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, text string")
