@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshwork.llm import licenses, mixing, pii, simhash, urlfilter, wordbpe
+from meshwork.llm import embedlink, licenses, mixing, mixlm, pii, quality, simhash, urlfilter, wordbpe
 
 URL_RULES = [
     ("allow", "org", "/"),
@@ -58,6 +58,13 @@ def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return wordbpe.map_encoded(_table(spark, root, "documents"), definition, digests, schema)
 
 
+def quality_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept,
+    probability) of every document."""
+    documents = _table(spark, root, "documents")
+    return quality.rate_quality(documents, quality.train_quality(documents, _table(spark, root, "labels")))
+
+
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """(doc_id, fingerprint, component_id): near-duplicate groups by four-word SimHash."""
     groups = simhash.near_duplicates(_table(spark, root, "documents"), words_per_shingle=4)
@@ -104,3 +111,18 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(spelled(base), 256).alias("base_sha256"), spelled(F.col("pii")).alias("spans")
     )
+
+
+def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """(vec_id, n_links, component_id, kept): vectors with cosine 0.9 or more are linked and the
+    smallest id of each group is kept."""
+    linked = embedlink.link_embeddings(_table(spark, root, "embeddings"), cosine=0.9)
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score): every text under a
+    model of six sevenths of the documents, chosen by checksum of their id."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scores = mixlm.score_documents(_table(spark, root, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
