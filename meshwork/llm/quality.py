@@ -257,14 +257,30 @@ def rate_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
-                found = measure(part.column("text").to_pylist(), shared.value)
-                columns = {name: pa.array(found[name], kind) for name, kind in MEASURES.items()}
-                yield pa.record_batch({"doc_id": part.column("doc_id")} | columns)
+        for part in _parts(batches):
+            found = measure(part.column("text").to_pylist(), shared.value)
+            columns = {name: pa.array(found[name], kind) for name, kind in MEASURES.items()}
+            yield pa.record_batch({"doc_id": part.column("doc_id")} | columns)
 
     schema = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
     return documents.select("doc_id", "text").mapInArrow(
         rate, schema + ", base_failed boolean, kept boolean, probability double"
     )
+
+
+def keep_good(documents: DataFrame, model: QualityModel) -> DataFrame:
+    """The rows of ``documents`` that pass the rules and the classifier, all columns unchanged."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    text = documents.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            yield part.filter(pa.array(measure(part.column(text).to_pylist(), shared.value)["kept"]))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1024):
+            yield batch.slice(at, 1024)

@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import hashlib
 import os
+import zlib
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshwork.llm import embedlink, licenses, mixing, mixlm, pii, quality, simhash, urlfilter, wordbpe
+from meshwork.llm import embedlink, licenses, mixing, mixlm, pii, quality, simhash, tokenfile, urlfilter, wordbpe
+from meshwork.runtime import fresh_dir
 
 URL_RULES = [
     ("allow", "org", "/"),
@@ -30,7 +32,7 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
+def read_tokenizer(name: str) -> str:
     """JSON definition of a tokenizer in the folder named by ``TOKENIZER_DIR``."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
@@ -39,7 +41,7 @@ def _tokenizer(name: str) -> str:
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256): every text encoded with a byte-level
     vocabulary and decoded again."""
-    definition = _tokenizer("byte_bpe_50k.json")
+    definition = read_tokenizer("byte_bpe_50k.json")
     pieces = spark.sparkContext.broadcast(wordbpe.byte_pieces(definition))
 
     def digests(doc_ids: pa.Array, encoded: list[np.ndarray]) -> pa.RecordBatch:
@@ -126,3 +128,12 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     scores = mixlm.score_documents(_table(spark, root, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """(doc_id, start, n_tokens, ids_crc32): all texts written as compressed token files, each
+    document ended by id 2, and read back."""
+    path = fresh_dir(spark, "tokens")
+    tokenfile.write_tokens(_table(spark, root, "documents"), read_tokenizer("word_bpe_49k.json"), 2, path)
+    found = tokenfile.read_tokens(spark, path, lambda ids: zlib.crc32(ids.astype("<u4").tobytes()))
+    return found.withColumnRenamed("value", "ids_crc32")
