@@ -13,6 +13,7 @@ checkpoint folder after every step, which cuts the lineage.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -55,7 +56,7 @@ def _write_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
 
 
 def connected_components(
-    spark: SparkSession, edges: DataFrame, vertices: DataFrame, workdir: str, max_steps: int = 200
+    spark: SparkSession, edges: DataFrame, vertices: DataFrame, workdir: str
 ) -> DataFrame:
     """(id, component): the smallest id of each vertex's weakly connected component.
 
@@ -66,15 +67,13 @@ def connected_components(
         F.col("src").alias("a"), F.col("dst").alias("b")
     )
     current, size = _write_counted(_normalise(pairs), f"{workdir}/step-0")
-    for step in range(1, max_steps + 1):
+    for step in itertools.count(1):
         large = materialize(_large_star(current), f"{workdir}/step-{step}-large")
         small, small_size = _write_counted(_small_star(large), f"{workdir}/step-{step}-small")
         unchanged = small_size == size and small.join(current, ["u", "v"], "left_anti").isEmpty()
         current, size = small, small_size
         if unchanged:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_steps} steps")
     return vertices.join(current.select(F.col("u").alias("id"), F.col("v").alias("c")), "id", "left").select(
         "id", F.coalesce(F.col("c"), F.col("id")).alias("component")
     )

@@ -24,9 +24,10 @@ def _table_name() -> str:
 
 def write_bucketed(df: DataFrame, keys: list[str], location: str, buckets: int) -> DataFrame:
     """Write ``df`` to the new folder ``location`` bucketed by ``keys`` and return it as a
-    table that keeps that layout."""
+    table that keeps that layout.  Rows are dealt by the same keys first, so each bucket is one
+    file however many tasks write."""
     name = _table_name()
-    df.write.mode("errorifexists").bucketBy(buckets, *keys).option("path", location).saveAsTable(name)
+    df.repartition(buckets, *keys).write.mode("errorifexists").bucketBy(buckets, *keys).option("path", location).saveAsTable(name)
     return df.sparkSession.table(name)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from meshwork.operators import degrees as deg
 from meshwork.operators.combine import single_row
-from meshwork.runtime import committed_attempt, fresh_dir, list_children, new_attempt, write_marker
+from meshwork.runtime import fresh_dir, list_children, new_attempt, write_marker
 from meshwork.sources import catalog, sinks, tables
 from meshwork.sources.lines import read_edges_lenient, read_text_lines
 
@@ -260,58 +260,30 @@ def merge_degree_batch(current: DataFrame | None, delta: DataFrame) -> DataFrame
     )
 
 
-def _commit_target(spark: SparkSession, commits_dir: str, tag: str) -> str:
-    """The version folder named by a commit record."""
-    return spark.read.text(f"{commits_dir}/{tag}").first()["value"]
-
-
-def daily_deltas(spark: SparkSession, edges: DataFrame, table_root: str) -> str:
-    """Per (UTC day of created_at, src) row counts, computed in one pass over the edges and
-    written partitioned by day under ``table_root/_deltas`` (an already committed copy is
-    reused).  Returns the folder."""
-    folder = f"{table_root}/_deltas"
-    committed = committed_attempt(spark, folder)
-    if committed is not None:
-        return committed
-    location = new_attempt(folder)
-    (
-        edges.groupBy(F.to_date("created_at").alias("day"), F.col("src").alias("vertex"))
-        .agg(F.count(F.lit(1)).alias("delta"))
-        .write.mode("errorifexists")
-        .partitionBy("day")
-        .parquet(location)
-    )
-    return location
-
-
 def upsert_degrees_by_day(spark: SparkSession, edges: DataFrame, table_root: str) -> DataFrame:
-    """Apply the edges day by day (UTC calendar days of created_at) to a degree table.
+    """Add the edges of every day (UTC calendar day of created_at) not yet in a degree table.
 
-    The per-day, per-source counts come from one aggregation over the edges.  The table is a
-    series of versions under ``table_root``; each applied day merges its counts into the latest
-    version, writes a new version, and then a commit record naming it under ``_commits``.  A
-    rerun skips days that already have a commit record, so re-applying a committed batch changes
-    nothing, and a batch that failed before its commit record is simply applied again.
+    The table is a series of versions under ``table_root``.  A call merges the counts of all
+    pending days into the latest version with one write, then adds one commit record naming the
+    new version and its days.  Days that have a record are skipped, so re-applying a committed
+    batch changes nothing, and a batch that failed before its record is simply applied again.
     """
     commits_dir = f"{table_root}/_commits"
-    committed = sorted(list_children(spark, commits_dir))
-    deltas_root = daily_deltas(spark, edges, table_root)
-    days = sorted(
-        name.split("=", 1)[1] for name in list_children(spark, deltas_root) if name.startswith("day=")
-    )
-    current = spark.read.parquet(_commit_target(spark, commits_dir, committed[-1])) if committed else None
-    for day in days:
-        tag = f"day={day}"
-        if tag in committed:
-            continue
-        delta = spark.read.parquet(f"{deltas_root}/{tag}").select("vertex", "delta")
-        version = new_attempt(f"{table_root}/{tag}")
+    commits = len(list_children(spark, commits_dir))
+    # One short line per day: commit number, day, version.
+    records = [r["value"].split("\t") for r in spark.read.text(commits_dir).collect()] if commits else []
+    current = spark.read.parquet(max((int(n), version) for n, _, version in records)[1]) if records else None
+    day = F.coalesce(F.to_date("created_at").cast("string"), F.lit("none"))
+    dated = edges.select(day.alias("day"), F.col("src").alias("vertex"))
+    pending = sorted({r["day"] for r in dated.select("day").distinct().collect()} - {d for _, d, _ in records})
+    if pending:
+        delta = dated.filter(F.col("day").isin(pending)).groupBy("vertex").agg(F.count(F.lit(1)).alias("delta"))
+        version = new_attempt(f"{table_root}/versions")
         merge_degree_batch(current, delta).write.mode("errorifexists").parquet(version)
-        write_marker(spark, f"{commits_dir}/{tag}", version)
+        lines = "".join(f"{commits}\t{d}\t{version}\n" for d in pending)
+        write_marker(spark, f"{commits_dir}/commit-{commits:09d}", lines)
         current = spark.read.parquet(version)
-    if current is None:
-        return spark.createDataFrame([], DEGREE_TABLE_SCHEMA)
-    return current
+    return spark.createDataFrame([], DEGREE_TABLE_SCHEMA) if current is None else current
 
 
 EDGE_DEGREE_TABLE_UPSERT_SQL = OUT_DEGREE_SQL

@@ -19,7 +19,9 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files: int | Non
     reader = spark.readStream.schema(schema)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(root, name) + "*")
+    # The source takes folders or patterns; this pattern matches the table's own name only.
+    path = table_path(root, name)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def with_event_time(stream: DataFrame, column: str, delay: str) -> DataFrame:

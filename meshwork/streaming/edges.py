@@ -6,8 +6,8 @@ identical row.  By default repeats are dropped with ``dropDuplicates`` on ``edge
 (spread over the state-store partitions) remembers every id, so the result does not depend on
 arrival order at all.  Passing ``lateness`` bounds that state instead: repeats are dropped with
 ``dropDuplicatesWithinWatermark`` on a ``created_at`` watermark, which is exact as long as no row
-arrives more than ``lateness`` after a later-created row.  The hourly counts use the stated bound
-of four days (``HOURLY_LATENESS``).
+arrives more than ``lateness`` after a later-created row.  The hourly counts keep their edges in a
+log by hour instead, so they accept edges however late.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from meshwork.runtime import fresh_dir
 from meshwork.sources import tables
 from meshwork.streaming.common import EpochLog, run_to_end, table_stream, with_event_time
 
-HOURLY_LATENESS = "4 days"
 
 
 def deduplicated_edges(
@@ -133,14 +132,11 @@ def stream_first_seen_vertices(spark: SparkSession, root: str, max_files: int |
 
 # ----------------------------------------------------------------------------------------------
 
-HOUR_PAIR_SCHEMA = T.StructType(
-    [T.StructField("hour", T.TimestampNTZType()), T.StructField("src", T.LongType())]
-)
-HOUR_COUNT_SCHEMA = T.StructType(
+HOUR_EDGE_SCHEMA = T.StructType(
     [
         T.StructField("hour", T.TimestampNTZType()),
-        T.StructField("n_edges", T.LongType()),
-        T.StructField("n_sources", T.LongType()),
+        T.StructField("edge_id", T.LongType()),
+        T.StructField("src", T.LongType()),
     ]
 )
 
@@ -152,54 +148,42 @@ FROM graph_edges GROUP BY 1, 2
 """
 
 
-def _hour(col: str) -> F.Column:
-    return F.date_trunc("hour", F.col(col)).cast("timestamp_ntz")
-
-
-def stream_hourly_edge_counts(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """(window_start, window_end, n_edges, n_sources) per tumbling UTC hour of created_at.
+def maintain_hourly_edge_counts(
+    spark: SparkSession, root: str, log_path: str, checkpoint: str, max_files: int | None = None
+) -> DataFrame:
+    """Bring the hourly counts under ``log_path`` up to date with the edge stream and return them.
 
-    Each batch of deduplicated edges adds its edge count per hour and its sources not yet seen
-    in that hour (an anti-join against the (hour, src) pairs of earlier batches, read only for
-    the batch's hour range, which Parquet statistics skip to), both kept in epoch logs; a late edge simply adds to its own hour.  Repeats are dropped within the
-    ``HOURLY_LATENESS`` watermark, so rows later than that bound are not counted.
+    Each batch logs the edges not logged before, by hour; copies of an edge share their
+    created_at, so only the batch's own hours are read back.  Every edge counts once in its hour,
+    however late or in whatever order files arrive.  Calling again with the same two folders goes
+    on where the last call stopped.
     """
-    pairs = EpochLog(spark, fresh_dir(spark, "hour-sources"), HOUR_PAIR_SCHEMA)
-    increments = EpochLog(spark, fresh_dir(spark, "hour-counts"), HOUR_COUNT_SCHEMA)
+    log = EpochLog(spark, log_path, HOUR_EDGE_SCHEMA)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        rows = batch.select(_hour("created_at").alias("hour"), "src")
+        hour = F.date_trunc("hour", F.col("created_at")).cast("timestamp_ntz")
+        rows = batch.select(hour.alias("hour"), "edge_id", "src").dropDuplicates(["hour", "edge_id"])
         span = rows.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).first()
         if span["lo"] is None:
             return
-        seen = (
-            pairs.read(before=epoch)
-            .filter(F.col("hour").between(F.lit(span["lo"]), F.lit(span["hi"])))
-            .select("hour", "src")
-        )
-        new_pairs = (
-            rows.filter(F.col("src").isNotNull()).distinct().join(seen, ["hour", "src"], "left_anti")
-        )
-        pairs.write(new_pairs.sortWithinPartitions("hour"), epoch)
-        fresh = pairs.read().filter(F.col("_epoch") == epoch)
-        edges = rows.groupBy("hour").agg(F.count(F.lit(1)).alias("n_edges"))
-        sources = fresh.groupBy("hour").agg(F.count(F.lit(1)).alias("n_sources"))
-        increments.write(edges.join(sources, "hour", "full").fillna(0), epoch)
+        hours = F.col("hour").between(F.lit(span["lo"]), F.lit(span["hi"]))
+        seen = log.read(before=epoch).filter(hours).select("hour", "edge_id")
+        log.write(rows.join(seen, ["hour", "edge_id"], "left_anti").sortWithinPartitions("hour"), epoch)
 
-    run_to_end(
-        deduplicated_edges(spark, root, HOURLY_LATENESS, max_files)
-        .select("src", "created_at")
-        .writeStream.foreachBatch(apply),
-        fresh_dir(spark, "hour-counts-ck"),
-    )
-    totals = increments.read().groupBy("hour").agg(
-        F.sum("n_edges").alias("n_edges"), F.sum("n_sources").alias("n_sources")
+    stream = table_stream(spark, root, "graph_edges", max_files)
+    run_to_end(stream.select("edge_id", "src", "created_at").writeStream.foreachBatch(apply), checkpoint)
+    return (
+        log.read()
+        .groupBy(F.col("hour").alias("window_start"))
+        .agg(F.count(F.lit(1)).alias("n_edges"), F.countDistinct("src").alias("n_sources"))
+        .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "n_edges", "n_sources")
     )
-    return totals.select(
-        F.col("hour").alias("window_start"),
-        (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-        "n_edges",
-        "n_sources",
+
+
+def stream_hourly_edge_counts(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """(window_start, window_end, n_edges, n_sources) per tumbling UTC hour of created_at."""
+    return maintain_hourly_edge_counts(
+        spark, root, fresh_dir(spark, "hour-edges"), fresh_dir(spark, "hour-edges-ck"), max_files
     )
 
 
@@ -242,14 +226,11 @@ def late_edges(edges: DataFrame, tolerance_seconds: int = 3600, block: int = ID_
     joined = running.join(blocks, "blk").withColumn(
         "seen_before", F.greatest("in_block", "before_block")
     )
-    lag_us = F.unix_micros(F.col("seen_before").cast("timestamp")) - F.unix_micros(
-        F.col("created_at").cast("timestamp")
-    )
-    return joined.filter(lag_us > tolerance_seconds * 1_000_000).select(
-        "edge_id",
-        "created_at",
-        "seen_before",
-        F.floor(lag_us / 1_000_000).cast("bigint").alias("lag_seconds"),
+    # Wall-clock difference, independent of the session's time zone.
+    lag = F.col("seen_before") - F.col("created_at")
+    seconds = sum(F.extract(F.lit(part), lag) * size for part, size in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1)))
+    return joined.filter(seconds > tolerance_seconds).select(
+        "edge_id", "created_at", "seen_before", F.floor(seconds).cast("bigint").alias("lag_seconds")
     )
 
 

@@ -46,6 +46,11 @@ def test_strict_edges_accept_extra_fields(spark):
     assert sorted(map(tuple, got)) == [(1, 3), (2, 4)]
 
 
+def test_strict_edges_deliver_no_row_of_a_bad_input(spark):
+    with pytest.raises(Exception, match="invalid line"):
+        read_edges_strict(lines_df(spark, ["1,3", "2,4", "5,12\r"])).take(1)
+
+
 @pytest.mark.parametrize("bad", ["x,4", "5", "", "1,2.0", "1;2"])
 def test_strict_edges_fail_even_when_columns_are_unused(spark, bad):
     lines = lines_df(spark, ["1,2", bad])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -40,14 +42,46 @@ def test_edge_streams_in_many_batches(spark, oracles, tmp_path, reverse):
     )
 
 
-def test_hourly_counts_in_many_batches(spark, oracles, tmp_path):
-    # Files in their natural order keep every row within the four-day lateness bound.
+@pytest.mark.parametrize("order", [[0, 1, 2, 3, 4], [3, 0, 4, 2, 1]])
+def test_hourly_counts_in_any_file_order(spark, oracles, tmp_path, order):
     root = str(tmp_path)
-    split_table(data_root("sf0.001"), root, "graph_edges", 5)
+    folder = split_table(data_root("sf0.001"), root, "graph_edges", 5)
+    for age, k in enumerate(order):  # files are read by modification time
+        os.utime(os.path.join(folder, f"part-{k:03d}.parquet"), (1_700_000_000 + age, 1_700_000_000 + age))
     got = rows_of(se.stream_hourly_edge_counts(spark, root, max_files=1).collect())
     assert got == oracle_for(oracles, "sf0.001").rows(se.STREAM_HOURLY_EDGE_COUNTS_SQL)
 
 
+def test_hourly_counts_go_on_after_a_restart(spark, oracles, tmp_path):
+    source, root = tmp_path / "all", tmp_path / "landing"
+    folder = split_table(data_root("sf0.001"), str(source), "graph_edges", 3)
+    os.makedirs(root / "graph_edges.parquet")
+    for k in range(3):
+        shutil.copy(os.path.join(folder, f"part-{k:03d}.parquet"), root / "graph_edges.parquet")
+        got = se.maintain_hourly_edge_counts(spark, str(root), str(tmp_path / "log"), str(tmp_path / "checkpoint"))
+    assert rows_of(got.collect()) == oracle_for(oracles, "sf0.001").rows(se.STREAM_HOURLY_EDGE_COUNTS_SQL)
+
+
+def test_degree_table_takes_later_days(spark, tmp_path):
+    day = lambda d, src: (src, datetime.datetime(2026, 3, d))
+    edges = lambda rows: spark.createDataFrame(rows, "src long, created_at timestamp_ntz")
+    first = [day(1, 5), day(1, 5), day(1, None)]
+    pd.upsert_degrees_by_day(spark, edges(first), str(tmp_path)).collect()
+    got = pd.upsert_degrees_by_day(spark, edges([*first, day(2, 5), day(3, 8)]), str(tmp_path))
+    assert rows_of(got.collect()) == rows_of([(5, 3), (8, 1), (None, 1)])
+
+
+def test_late_edges_do_not_depend_on_the_time_zone(spark):
+    # A clock change in New York lies between the two times.
+    rows = [(1, datetime.datetime(2026, 3, 8, 3, 30)), (2, datetime.datetime(2026, 3, 8, 1, 40))]
+    edges = spark.createDataFrame(rows, "edge_id long, created_at timestamp_ntz")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert [(r["edge_id"], r["lag_seconds"]) for r in se.late_edges(edges).collect()] == [(2, 6600)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_out_degree_restart_neither_loses_nor_double_counts(spark, oracles, tmp_path):
     root = str(tmp_path / "landing")
     folder = split_table(data_root("sf0.001"), root, "graph_edges", 4)
