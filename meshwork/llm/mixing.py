@@ -75,7 +75,8 @@ def solve_tilts(histogram: DataFrame, targets: DataFrame, most: float, workdir:
     )
     documents = histogram.groupBy("source_key").agg(F.sum("n").alias("documents"))
     least_z = F.col("smallest") / F.col("mean")
-    share = F.col("target") / F.col("source_size")
+    # NULL for a source without words, which has nothing to solve.
+    share = F.try_divide("target", "source_size")
     state = (
         targets.join(stats, "source_key", "left")
         .join(documents, "source_key", "left")

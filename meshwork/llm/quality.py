@@ -207,7 +207,7 @@ def train_quality(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_
     target = sample.column("quality").to_numpy().astype(float)
     data = [(np.asarray(f.values), np.asarray(v.values)) for f, v in zip(sample.column("feature"), sample.column("value"))]
     data = [(f, v) if len(f) else (np.zeros(1, np.int32), np.zeros(1, np.float32)) for f, v in data]
-    held_out = np.arange(len(data)) % 4 == 0
+    held_out = np.random.default_rng(7).random(len(data)) < 0.25
     if len(set(target[~held_out])) < 2 or len(set(target[held_out])) < 2:
         return QualityModel()
     weights = _fit([d for d, h in zip(data, held_out) if not h], target[~held_out])
