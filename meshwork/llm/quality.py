@@ -24,7 +24,7 @@ MOST_REPEATED_PERCENT = 20
 LEAST_PROBABILITY = 0.15
 
 # Labelled documents used for training and calibration, at most (chosen by hash of doc_id).
-TRAINING_ROWS = 3_000
+TRAINING_ROWS = 2_000
 BUCKETS = 1 << 16
 
 # Bytes handled at a time; a longer text is a block of its own.
@@ -136,17 +136,19 @@ class QualityModel:
 def _fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> np.ndarray:
     """Logistic regression by Adam over all rows, on features scaled to unit root mean square."""
     index = np.concatenate([r[0] for r in rows])
-    value = np.concatenate([r[1] for r in rows]).astype(np.float64)
+    value = np.concatenate([r[1] for r in rows]).astype(np.float32)
     starts = np.cumsum([0, *(len(r[0]) for r in rows[:-1])])
-    row = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
-    used, column = np.unique(index, return_inverse=True)
-    scale = 1 / np.sqrt(np.bincount(column, weights=value**2) / len(rows) + 1e-8)
+    row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r[0]) for r in rows])
+    used = np.unique(index)
+    column = np.searchsorted(used, index).astype(np.int32)
+    scale = (1 / np.sqrt(np.bincount(column, weights=value**2) / len(rows) + 1e-8)).astype(np.float32)
     value *= scale[column]
-    w, m, v, bias = np.zeros(len(used)), np.zeros(len(used)), np.zeros(len(used)), 0.0
+    w, m, v = (np.zeros(len(used), np.float32) for _ in range(3))
+    bias = 0.0
     for step in range(1, 61):
         p = 1 / (1 + np.exp(-np.clip(np.add.reduceat(value * w[column], starts) + bias, -30, 30)))
         error = (p - labels) / len(rows)
-        slope = np.bincount(column, weights=value * error[row]) + 1e-4 * w
+        slope = np.bincount(column, weights=value * error[row].astype(np.float32)).astype(np.float32) + 1e-4 * w
         bias -= 2 * error.sum()
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope**2
         w -= 0.01 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
