@@ -7,8 +7,10 @@ components and shrink their diameter, and the pair converges to one star per com
 on its smallest id (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014),
 in O(log^2 n) rounds rather than one round per hop of the diameter.
 
-Each step is a ``groupBy`` (with partial aggregation) and a join; the edge set is written to the
-checkpoint folder after every step, which cuts the lineage.
+Each step is a ``groupBy`` (with partial aggregation) and a join.  The grouped table is written
+first: a join of two plain scans is one that adaptive execution can split, so a hub, whose rows
+grow towards the size of its component, is spread over several tasks.  The edge set is written to
+the checkpoint folder after every step, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -31,17 +33,17 @@ def _normalise(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, path: str) -> DataFrame:
     both = edges.select(F.col("u").alias("x"), F.col("v").alias("y")).unionByName(
         edges.select(F.col("v").alias("x"), F.col("u").alias("y"))
     )
-    smallest = both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m"))
+    smallest = materialize(both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m")), path)
     larger = both.filter(F.col("y") > F.col("x"))
     return _normalise(larger.join(smallest, "x").select(F.col("y").alias("a"), F.col("m").alias("b")))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+def _small_star(edges: DataFrame, path: str) -> DataFrame:
+    smallest = materialize(edges.groupBy("u").agg(F.min("v").alias("m")), path)
     linked = edges.join(smallest, "u")
     neighbours = linked.select(F.col("v").alias("a"), F.col("m").alias("b"))
     centre = smallest.select(F.col("u").alias("a"), F.col("m").alias("b"))
@@ -68,8 +70,9 @@ def connected_components(
     )
     current, size = _write_counted(_normalise(pairs), f"{workdir}/step-0")
     for step in itertools.count(1):
-        large = materialize(_large_star(current), f"{workdir}/step-{step}-large")
-        small, small_size = _write_counted(_small_star(large), f"{workdir}/step-{step}-small")
+        at = f"{workdir}/step-{step}"
+        large = materialize(_large_star(current, f"{at}-large-min"), f"{at}-large")
+        small, small_size = _write_counted(_small_star(large, f"{at}-small-min"), f"{at}-small")
         unchanged = small_size == size and small.join(current, ["u", "v"], "left_anti").isEmpty()
         current, size = small, small_size
         if unchanged:

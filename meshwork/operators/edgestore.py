@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meshwork.operators.storage import bucketed_by_columns
-
+from meshwork.operators.storage import bucketed_by_columns, materialize
+from meshwork.runtime import committed_attempt, new_attempt
 
 HOT_SCHEMA = T.StructType(
     [T.StructField("src", T.LongType()), T.StructField("fanout", T.IntegerType())]
@@ -87,8 +87,14 @@ def build_edge_store(
     spark: SparkSession, edges: DataFrame, path: str, buckets: int | None = None
 ) -> EdgeStore:
     """Store ``edges`` (``src``, ``dst`` and payload) under ``path``; an already committed store
-    there is reused (its hot sources are recomputed from ``edges``, which gives the same
-    table)."""
+    there is reused.
+
+    The edges are computed once, into a plain copy; the hot sources and the bucketed layout are
+    derived from that copy.
+    """
+    plain = f"{path}-plain"
+    location = committed_attempt(spark, plain)
+    edges = materialize(edges, new_attempt(plain)) if location is None else spark.read.parquet(location)
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     total, hot_rows = hot_sources(edges, buckets)

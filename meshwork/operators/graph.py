@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNASSIGNED = -1
@@ -31,9 +31,11 @@ def graph_edges_of(adj: DataFrame) -> DataFrame:
 
 def add_self_loops(adj: DataFrame, edges: DataFrame) -> DataFrame:
     """Edges plus one ``id -> id`` edge per adjacency line, so a vertex without neighbours still
-    appears in the edge list (duplicates kept)."""
-    loops = adj.select(F.col("vertex_id").alias("src"), F.col("vertex_id").alias("dst"))
-    return edges.select("src", "dst").unionByName(loops)
+    appears in the edge list (duplicates kept).  Line columns that ``edges`` carries, such as
+    ``line_id``, are filled for the loops too."""
+    kept = [c for c in edges.columns if c not in ("src", "dst")]
+    loops = adj.select(F.col("vertex_id").alias("src"), F.col("vertex_id").alias("dst"), *kept)
+    return edges.select("src", "dst", *kept).unionByName(loops)
 
 
 def line_vertices(adj: DataFrame) -> DataFrame:
@@ -116,13 +118,18 @@ def initial_labels(vertices: DataFrame, seeds: DataFrame) -> DataFrame:
     )
 
 
-def send_labels(state: DataFrame, edges: DataFrame, labelled_only: bool = False) -> DataFrame:
-    """Messages (id, cluster[, depth]) carrying each vertex's label along its out-edges."""
-    if labelled_only:
-        state = state.filter(F.col("cluster") != UNASSIGNED)
-    payload = [c for c in state.columns if c != "id"]
-    return state.join(edges.select(F.col("src").alias("id"), "dst"), "id").select(
-        F.col("dst").alias("id"), *payload
+def send_labels(state: DataFrame, adj: DataFrame) -> DataFrame:
+    """Messages (id, cluster, depth) of one hop: every labelled vertex offers its label, one hop
+    deeper, once per neighbour entry of its lines.
+
+    Lines are joined whole and unfolded afterwards, so a vertex with very many neighbours is a
+    few rows in the shuffle.
+    """
+    senders = state.filter(F.col("cluster") != UNASSIGNED).select(
+        F.col("id").alias("vertex_id"), "cluster", (F.col("depth") + 1).alias("depth")
+    )
+    return adj.select("vertex_id", "adjacent").join(senders, "vertex_id").select(
+        F.explode("adjacent").alias("id"), "cluster", "depth"
     )
 
 
@@ -142,18 +149,19 @@ def merge_nearest_label(messages: DataFrame) -> DataFrame:
 
 
 def adopt_labels(state: DataFrame, merged: DataFrame, how: str = "left") -> DataFrame:
-    """Keep an existing label, otherwise take the merged message.
+    """Keep an existing label, otherwise take the merged message; ``depth`` goes with the label
+    when ``state`` has it.
 
     ``inner`` drops vertices with no message, ``left`` keeps them unchanged, ``full`` also adds
     vertices that only appear in ``merged``.
     """
-    old = state.select("id", F.col("cluster").alias("_old"))
-    new = merged.select("id", F.col("cluster").alias("_msg"))
-    keep_old = F.col("_old").isNotNull() & (F.col("_old") != UNASSIGNED)
-    label: Column = F.when(keep_old, F.col("_old")).otherwise(
-        F.coalesce(F.col("_msg"), F.col("_old"), F.lit(UNASSIGNED))
+    payload = ["cluster", "depth"] if "depth" in state.columns else ["cluster"]
+    old = state.select("id", F.struct(*payload).alias("_old"))
+    new = merged.select("id", F.struct(*payload).alias("_msg"))
+    label = F.when(F.col("_old.cluster") != UNASSIGNED, F.col("_old")).otherwise(
+        F.coalesce(F.col("_msg"), F.col("_old"))
     )
-    return old.join(new, "id", how).select("id", label.cast("bigint").alias("cluster"))
+    return old.join(new, "id", how).select("id", *[label[c].alias(c) for c in payload])
 
 
 def cluster_sizes(state: DataFrame) -> DataFrame:

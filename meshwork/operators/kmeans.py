@@ -10,6 +10,7 @@ kept from round to round.
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,14 +85,23 @@ def lloyd_round(points: DataFrame, centres: list[Centre], round_no: int) -> Roun
     )
 
 
+def moved_centres(before: list[Centre], after: list[Centre], tolerance: float) -> list[int]:
+    """cids in ``after`` that lie more than ``tolerance`` from their place in ``before``, in x or y."""
+    old = {cid: (x, y) for cid, x, y in before}
+    return [
+        cid for cid, x, y in after
+        if abs(x - old[cid][0]) > tolerance or abs(y - old[cid][1]) > tolerance
+    ]
+
+
 def run_kmeans(
     points: DataFrame,
     centres: list[Centre],
-    rounds: int = 5,
+    rounds: int | None = 5,
     tolerance: float | None = None,
 ) -> KMeansRun:
     """Run Lloyd rounds; with ``tolerance`` stop after the first round that moves no centroid
-    by more than ``tolerance`` in either coordinate (``rounds`` is then the cap).
+    by more than ``tolerance`` in either coordinate (``rounds`` is then the cap, None for none).
 
     The points are persisted for the loop (memory and disk) and released afterwards.
     """
@@ -99,17 +109,11 @@ def run_kmeans(
     try:
         run = KMeansRun()
         current = centres
-        for r in range(1, rounds + 1):
+        for r in itertools.count(1) if rounds is None else range(1, rounds + 1):
             result = lloyd_round(usable, current, r)
             run.rounds.append(result)
-            if tolerance is not None:
-                before = {cid: (x, y) for cid, x, y in current}
-                moved = any(
-                    abs(x - before[cid][0]) > tolerance or abs(y - before[cid][1]) > tolerance
-                    for cid, x, y in result.centres
-                )
-                if not moved:
-                    break
+            if tolerance is not None and not moved_centres(current, result.centres, tolerance):
+                break
             current = result.centres
             if not current:
                 break

@@ -22,11 +22,52 @@ def operands(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return m, n
 
 
+def products_per_index(m: DataFrame, n: DataFrame) -> DataFrame:
+    """(k, cm, cn): entries of M and of N on every inner index that both have; they form
+    ``cm * cn`` products."""
+    m_keys = m.groupBy(F.col("j").alias("k")).agg(F.count(F.lit(1)).alias("cm"))
+    n_keys = n.groupBy(F.col("i").alias("k")).agg(F.count(F.lit(1)).alias("cn"))
+    return m_keys.join(n_keys, "k")
+
+
+def hot_indices(m: DataFrame, n: DataFrame, parts: int) -> DataFrame:
+    """(k, rows, cols): inner indices that form more than one ``parts``-th of all products, with
+    the grid of ``rows x cols`` blocks to cut their products into.
+
+    There are fewer than ``parts`` such indices, which bounds the table.  The grid gives every
+    block about ``total / parts`` products and cuts the longer side more often.
+    """
+    counts = products_per_index(m, n).withColumn("products", F.col("cm").cast("double") * F.col("cn"))
+    share = counts.agg(F.sum("products") / F.lit(parts)).scalar()
+    blocks = F.ceil(F.col("products") / share)
+    rows = F.least(F.col("cm"), F.greatest(F.lit(1), F.ceil(F.sqrt(blocks * F.col("cm") / F.col("cn")))))
+    hot = counts.filter(F.col("products") > share).select("k", "cn", blocks.alias("b"), rows.alias("rows"))
+    cols = F.least(F.col("cn"), F.ceil(F.col("b") / F.col("rows")))
+    return hot.select("k", F.col("rows").cast("int").alias("rows"), cols.cast("int").alias("cols"))
+
+
 def partial_products(m: DataFrame, n: DataFrame) -> DataFrame:
-    """(i, k, j, v): one row per M entry (i, k, a) and N entry (k, j, b), with v = a * b."""
-    left = m.select(F.col("i"), F.col("j").alias("k"), F.col("v").alias("a"))
-    right = n.select(F.col("i").alias("k"), F.col("j"), F.col("v").alias("b"))
-    return left.join(right, "k").select("i", "k", "j", (F.col("a") * F.col("b")).alias("v"))
+    """(i, k, j, v): one row per M entry (i, k, a) and N entry (k, j, b), with v = a * b.
+
+    A hot inner index is cut into a grid of blocks (see :func:`hot_indices`): an M entry has one
+    grid row and is repeated for every grid column, an N entry the other way round, so each pair
+    meets in exactly one block and the index's products are formed by many tasks.
+    """
+    parts = int(m.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = F.broadcast(hot_indices(m, n, parts))
+
+    def blocks(entries: DataFrame, other: str, own: str, fixed: str, spread: str) -> DataFrame:
+        every = F.sequence(F.lit(0), F.coalesce(F.col(spread), F.lit(1)) - 1)
+        mine = F.coalesce(F.pmod(F.xxhash64(other), F.col(fixed)), F.lit(0)).cast("int")
+        return entries.join(hot, "k", "left").select(
+            "k", other, own, mine.alias(f"_{fixed}"), F.explode(every).alias(f"_{spread}")
+        )
+
+    left = blocks(m.select("i", F.col("j").alias("k"), F.col("v").alias("a")), "i", "a", "rows", "cols")
+    right = blocks(n.select(F.col("i").alias("k"), "j", F.col("v").alias("b")), "j", "b", "cols", "rows")
+    return left.join(right, ["k", "_rows", "_cols"]).select(
+        "i", "k", "j", (F.col("a") * F.col("b")).alias("v")
+    )
 
 
 def sum_cells(entries: DataFrame, keys: tuple[str, ...] = ("i", "j")) -> DataFrame:
@@ -45,9 +86,7 @@ def product_summary(m: DataFrame, n: DataFrame) -> DataFrame:
     The per-index counts of both sides are joined once; products per shared index is the
     product of the two counts, so the full product is never formed for the count.
     """
-    m_keys = m.groupBy(F.col("j").alias("k")).agg(F.count(F.lit(1)).alias("cm"))
-    n_keys = n.groupBy(F.col("i").alias("k")).agg(F.count(F.lit(1)).alias("cn"))
-    shared = m_keys.join(n_keys, "k")
+    shared = products_per_index(m, n)
     cells = matmul(m, n)
     return single_row(
         [

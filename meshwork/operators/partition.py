@@ -67,7 +67,7 @@ def grow_from_seeds(
 
     Round 0 holds the distinct seeds labelled with their own id.  With ``max_rounds=None`` the
     loop runs until a round reaches no new vertex.  If complete snapshots already exist under
-    ``snapshots`` the loop resumes after the latest one.  ``stop_after`` ends the run once that
+    ``snapshots`` the loop resumes after the latest one; rounds beyond ``max_rounds`` are unused.  ``stop_after`` ends the run once that
     round is durable (used to stop a job part-way).
     """
     latest = snapshots.latest()
@@ -78,6 +78,7 @@ def grow_from_seeds(
         size = snapshots.write_counted(start, 0)
         latest = 0
     else:
+        latest = latest if max_rounds is None else min(latest, max_rounds)
         size = 0 if snapshots.read(latest).isEmpty() else 1
     r = latest
     while (max_rounds is None or r < max_rounds) and (stop_after is None or r < stop_after):
@@ -153,20 +154,25 @@ def propagate(
     update: Callable[[Column, Column], Column],
     rounds: int,
     snapshots: RoundSnapshots | None = None,
+    initial_message: Column | None = None,
 ) -> DataFrame:
     """Repeated neighbour aggregation over a vertex table.
 
-    ``vertices`` has an ``id`` column; ``initial`` gives each vertex its starting ``value``.
-    Each round every vertex sends ``send()`` (an expression over its ``id`` and ``value``) along
-    its out-edges, each receiver folds its messages with the aggregate ``merge(msg)``, and
+    ``vertices`` has an ``id`` column; ``initial`` gives each vertex its starting ``value``.  An
+    ``initial_message`` passes through ``update`` at every vertex before round 1.
+    Each round every vertex sends ``send()`` (an expression over its ``id`` and ``value``, and the
+    payload of the edge) along its out-edges, each receiver folds its messages with the aggregate ``merge(msg)``, and
     ``update(value, merged)`` gives its new value.  A vertex without messages keeps its value.
     Every round is written to a snapshot, so the plan does not grow with the round count.
     """
     if snapshots is None:
         snapshots = RoundSnapshots(spark, fresh_dir(spark, "propagate"))
     if not isinstance(edges, EdgeStore):
-        edges = build_edge_store(spark, edges.select("src", "dst"), snapshots.root + "/edges")
-    state = snapshots.write(vertices.select("id", initial.alias("value")), 0)
+        edges = build_edge_store(spark, edges, snapshots.root + "/edges")
+    start = vertices.select("id", initial.alias("value"))
+    if initial_message is not None:
+        start = start.select("id", update(F.col("value"), initial_message).alias("value"))
+    state = snapshots.write(start, 0)
     for r in range(1, rounds + 1):
         messages = edges.out_edges(state).select(F.col("dst").alias("id"), send().alias("msg"))
         merged = messages.groupBy("id").agg(merge(F.col("msg")).alias("merged"))

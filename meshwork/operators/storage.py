@@ -22,13 +22,22 @@ def _table_name() -> str:
     return f"meshwork_bucketed_{uuid.uuid4().hex}"
 
 
+def _detached(spark: SparkSession, name: str) -> DataFrame:
+    """The registered table ``name`` as a DataFrame that keeps its layout, with the catalog entry
+    removed again (the table is external, so its files stay)."""
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def write_bucketed(df: DataFrame, keys: list[str], location: str, buckets: int) -> DataFrame:
     """Write ``df`` to the new folder ``location`` bucketed by ``keys`` and return it as a
     table that keeps that layout.  Rows are dealt by the same keys first, so each bucket is one
     file however many tasks write."""
     name = _table_name()
-    df.repartition(buckets, *keys).write.mode("errorifexists").bucketBy(buckets, *keys).option("path", location).saveAsTable(name)
-    return df.sparkSession.table(name)
+    dealt = df.repartition(buckets, *keys).write.mode("errorifexists")
+    dealt.bucketBy(buckets, *keys).option("path", location).saveAsTable(name)
+    return _detached(df.sparkSession, name)
 
 
 def read_bucketed(
@@ -42,7 +51,7 @@ def read_bucketed(
         f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({quoted}) "
         f"INTO {buckets} BUCKETS LOCATION '{location}'"
     )
-    return spark.table(name)
+    return _detached(spark, name)
 
 
 def bucketed_by_columns(

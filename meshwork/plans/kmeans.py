@@ -116,6 +116,36 @@ def kmeans_until_converged(
     )
 
 
+CONVERGENCE_SCHEMA = "round int, k bigint, cost double, n_moved bigint, vanished array<bigint>"
+
+
+def convergence_report(points: DataFrame, centres: list, tolerance: float = 1e-9) -> DataFrame:
+    """(round, k, cost, n_moved, vanished): one row per round of k-means run until no centroid
+    moves by more than ``tolerance`` in x or y, with no limit on the rounds.
+
+    ``k`` counts the centroids entering the round, ``cost`` the squared distances to them, and
+    ``vanished`` the centroids that got no point.
+    """
+    run = km.run_kmeans(points, centres, rounds=None, tolerance=tolerance)
+    rows = []
+    for result in run.rounds:
+        gone = sorted({cid for cid, _, _ in centres} - set(result.counts))
+        moved = km.moved_centres(centres, result.centres, tolerance)
+        rows.append((result.round, result.k, result.cost, len(moved), gone))
+        centres = result.centres
+    return points.sparkSession.createDataFrame(rows, CONVERGENCE_SCHEMA)
+
+
+def kmeans_cost_convergence_report(spark: SparkSession, root: str) -> DataFrame:
+    """The convergence report of the stored points (those with finite x and y) from the stored
+    centroids."""
+    infinite = F.array(F.lit(float("inf")), F.lit(float("-inf")), F.lit(float("nan")))
+    finite = _points(spark, root).filter(
+        ~F.array_contains(infinite, F.col("x")) & ~F.array_contains(infinite, F.col("y"))
+    )
+    return convergence_report(finite, _centres(spark, root))
+
+
 def centroid_lines(centroids: DataFrame) -> DataFrame:
     """(cid, line): ``(x,y)`` text of each centroid."""
     return centroids.select("cid", sinks.tuple_text(F.col("x"), F.col("y")).alias("line"))

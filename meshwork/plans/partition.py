@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from meshwork.operators import graph as gr
 from meshwork.operators import partition as pt
 from meshwork.operators.edgestore import EdgeStore, build_edge_store
+from meshwork.operators.storage import materialize
 from meshwork.runtime import fresh_dir
 from meshwork.sources import sinks, tables
 from meshwork.sources.lines import parse_adjacency_lines, read_text_lines, split_valid
@@ -83,6 +84,39 @@ SELECT coalesce(l.id, lab.id) AS id, coalesce(lab.cluster, -1) AS cluster,
 FROM lines l FULL JOIN lab ON l.id = lab.id"""
 )
 
+_FIRST_HOP_SQL = (
+    _graph_sql(BFS_SEEDS_PER_FILE)
+    + _walk_sql(1)
+    + """,
+state AS (SELECT coalesce(l.id, lab.id) AS id, coalesce(lab.cluster, -1) AS cluster, lab.depth
+          FROM lines l FULL JOIN lab ON l.id = lab.id),
+sent AS (SELECT unnest(a.adjacent) AS id, s.cluster, s.depth + 1 AS depth
+         FROM adjacency_lists a JOIN state s ON s.id = a.vertex_id WHERE s.cluster <> -1),
+merged AS (SELECT id, max(cluster) AS cluster, depth FROM sent
+           WHERE (id, depth) IN (SELECT (id, min(depth)) FROM sent GROUP BY id) GROUP BY id, depth),
+adopted AS (SELECT coalesce(s.id, m.id) AS id, s.id IS NOT NULL AS known, m.id IS NOT NULL AS offered,
+                   CASE WHEN s.cluster <> -1 THEN s.cluster ELSE coalesce(m.cluster, -1) END AS cluster,
+                   CASE WHEN s.cluster <> -1 THEN s.depth ELSE m.depth END AS depth
+            FROM state s FULL JOIN merged m ON m.id = s.id)"""
+)
+SEND_LABELS_SQL = _FIRST_HOP_SQL + "\nSELECT id, cluster, depth FROM sent"
+MERGE_NEAREST_LABEL_SQL = _FIRST_HOP_SQL + "\nSELECT id, cluster, depth FROM merged"
+ADOPT_LABELS_SQL = _FIRST_HOP_SQL + """
+SELECT 'inner' AS mode, id, cluster, depth FROM adopted WHERE known AND offered
+UNION ALL SELECT 'left', id, cluster, depth FROM adopted WHERE known
+UNION ALL SELECT 'full', id, cluster, depth FROM adopted
+"""
+
+INBOUND_WALK_COUNTS_SQL = """
+WITH e AS (SELECT vertex_id AS src, unnest(adjacent) AS dst FROM adjacency_lists),
+w0 AS (SELECT vertex_id AS id, 1 AS n FROM adjacency_lists UNION SELECT dst, 1 FROM e)""" + "".join(
+    f""",
+w{r} AS (SELECT id, 1 + coalesce(got, 0) AS n FROM w0 LEFT JOIN
+        (SELECT e.dst AS id, sum(w.n) AS got FROM e JOIN w{r - 1} w ON w.id = e.src GROUP BY e.dst)
+        USING (id))"""
+    for r in (1, 2, 3)
+) + "\nSELECT id, CAST(n AS BIGINT) AS n_walks FROM w3"
+
 BFS_CLUSTER_SIZES_SQL = (
     f"SELECT cluster, count(*) AS size FROM ({BFS_PARTITION_SQL}) GROUP BY cluster"
 )
@@ -156,6 +190,11 @@ ADJACENCY_TO_EDGE_LIST_SQL = """
 SELECT vertex_id AS src, unnest(adjacent) AS dst, line_id FROM adjacency_lists
 """
 
+ADD_SELF_LOOPS_SQL = f"""
+{ADJACENCY_TO_EDGE_LIST_SQL}
+UNION ALL SELECT vertex_id, vertex_id, line_id FROM adjacency_lists
+"""
+
 ADJACENCY_VERTEX_SET_SQL = """
 SELECT id, sum(n_lines) > 0 AS has_line, sum(n_lines) AS n_lines,
        sum(out_edges) AS out_edges, sum(in_edges) AS in_edges
@@ -177,6 +216,12 @@ def adjacency_to_edge_list(spark: SparkSession, root: str) -> DataFrame:
     return gr.adjacency_to_edges(_adjacency(spark, root), keep=("line_id",))
 
 
+def add_self_loops(spark: SparkSession, root: str) -> DataFrame:
+    """(src, dst, line_id): the edge list with one loop added per line."""
+    adj = _adjacency(spark, root)
+    return gr.add_self_loops(adj, gr.adjacency_to_edges(adj, keep=("line_id",)))
+
+
 def adjacency_vertex_set(spark: SparkSession, root: str) -> DataFrame:
     """(id, has_line, n_lines, out_edges, in_edges) for every vertex."""
     return gr.adjacency_vertex_set(_adjacency(spark, root))
@@ -235,14 +280,71 @@ def bfs_depth_histogram(spark: SparkSession, root: str) -> DataFrame:
     return bfs_partition(spark, root).groupBy("depth").agg(F.count(F.lit(1)).alias("n_vertices"))
 
 
+def _first_hop(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The adjacency lines and the breadth-first labels after one round."""
+    adj = _adjacency(spark, root)
+    seeds = _seeds(adj, BFS_SEEDS_PER_FILE)
+    return adj, bfs_from_adjacency(spark, adj, seeds, fresh_dir(spark, "bfs"), rounds=1)
+
+
+def send_labels(spark: SparkSession, root: str) -> DataFrame:
+    """(id, cluster, depth): the labels offered in the second round of the breadth-first
+    partition, one row per neighbour entry of a labelled vertex."""
+    adj, state = _first_hop(spark, root)
+    return gr.send_labels(state, adj)
+
+
+def merge_nearest_label(spark: SparkSession, root: str) -> DataFrame:
+    """(id, cluster, depth): the offer from the nearest seed, for every vertex offered a label."""
+    return gr.merge_nearest_label(send_labels(spark, root))
+
+
+def adopt_labels(spark: SparkSession, root: str) -> DataFrame:
+    """(mode, id, cluster, depth): the labels after the offers are taken, under each rule for
+    which vertices remain: those offered a label, all known ones, or also newly named ones."""
+    adj, state = _first_hop(spark, root)
+    merged = materialize(
+        gr.merge_nearest_label(gr.send_labels(state, adj)), fresh_dir(spark, "merged-labels")
+    )
+    modes = [
+        gr.adopt_labels(state, merged, how).select(F.lit(how).alias("mode"), "id", "cluster", "depth")
+        for how in ("inner", "left", "full")
+    ]
+    return reduce(DataFrame.unionByName, modes)
+
+
+def input_fingerprint(adj: DataFrame, seeds: DataFrame) -> str:
+    """A value that depends on the graph's lines and the seeds, but not on their order."""
+    def digest(df: DataFrame, *columns: str) -> str:
+        hashed = F.xxhash64(*columns).cast("decimal(38,0)")
+        row = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(hashed), F.lit(0)).cast("string")).first()
+        return f"{row[0]}.{row[1]}"
+
+    return f"{digest(adj, 'vertex_id', 'adjacent')}_{digest(seeds.select('id').distinct(), 'id')}"
+
+
+def resumable_bfs(
+    spark: SparkSession,
+    adj: DataFrame,
+    seeds: DataFrame,
+    work_root: str,
+    rounds: int = BFS_ROUNDS,
+    stop_after: int | None = None,
+) -> DataFrame:
+    """:func:`bfs_from_adjacency` in a folder that outlives the run.  A rerun resumes from the
+    latest complete round; one with another graph or other seeds raises ValueError."""
+    RoundSnapshots(spark, f"{work_root}/state").claim(input_fingerprint(adj, seeds))
+    return bfs_from_adjacency(spark, adj, seeds, work_root, rounds, stop_after)
+
+
 def bfs_partition_resume(spark: SparkSession, root: str, stop_round: int = 3) -> DataFrame:
     """The BFS job stopped once round ``stop_round`` is durable, then started again on the same
     snapshots; the restart runs only the remaining rounds."""
     adj = _adjacency(spark, root)
     seeds = _seeds(adj, BFS_SEEDS_PER_FILE)
     work_root = fresh_dir(spark, "bfs-resume")
-    bfs_from_adjacency(spark, adj, seeds, work_root, stop_after=stop_round)
-    return bfs_from_adjacency(spark, adj, seeds, work_root)
+    resumable_bfs(spark, adj, seeds, work_root, stop_after=stop_round)
+    return resumable_bfs(spark, adj, seeds, work_root)
 
 
 # ----------------------------------------------------------------------------------------------
@@ -284,17 +386,53 @@ def seed_partition_until_stable(spark: SparkSession, root: str) -> DataFrame:
 
 def partition_cut_edges(spark: SparkSession, root: str) -> DataFrame:
     """(src_cluster, dst_cluster, n_edges) over every adjacency edge, repeats included."""
-    adj = _adjacency(spark, root)
-    labels = pregel_partition(spark, root)
-    edges = gr.graph_edges_of(adj)
-    src = labels.select(F.col("id").alias("src"), F.col("cluster").alias("src_cluster"))
+    return cut_edges(_adjacency(spark, root), pregel_partition(spark, root))
+
+
+def cut_edges(adj: DataFrame, labels: DataFrame) -> DataFrame:
+    """(src_cluster, dst_cluster, n_edges) of the adjacency lines under the (id, cluster) labels.
+
+    Lines take their cluster before they are unfolded, and edges are counted per cluster and
+    target before targets are looked up, so neither a hub nor a popular target is a hot join key.
+    """
+    src = labels.select(F.col("id").alias("vertex_id"), F.col("cluster").alias("src_cluster"))
     dst = labels.select(F.col("id").alias("dst"), F.col("cluster").alias("dst_cluster"))
+    per_target = (
+        adj.join(src, "vertex_id")
+        .select("src_cluster", F.explode("adjacent").alias("dst"))
+        .groupBy("src_cluster", "dst")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     return (
-        edges.join(src, "src")
-        .join(dst, "dst")
+        per_target.join(dst, "dst")
         .groupBy("src_cluster", "dst_cluster")
-        .agg(F.count(F.lit(1)).alias("n_edges"))
+        .agg(F.sum("n").alias("n_edges"))
+    )
+
+
+def inbound_walk_counts(spark: SparkSession, root: str, max_edges: int = 3) -> DataFrame:
+    """(id, n_walks): walks of at most ``max_edges`` edges that end in each vertex, the walk of no
+    edge included; parallel edges give different walks."""
+    return walk_counts(spark, _adjacency(spark, root), fresh_dir(spark, "walks"), max_edges)
+
+
+def walk_counts(spark: SparkSession, adj: DataFrame, work_root: str, max_edges: int) -> DataFrame:
+    """(id, n_walks) by neighbour aggregation: the initial message 0 sets every vertex to 1, and
+    each round sets it to 1 plus the counts at the sources of its in-edges."""
+    links = gr.graph_edges_of(adj).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
+    state = pt.propagate(
+        spark,
+        gr.all_vertices(adj),
+        build_edge_store(spark, links, f"{work_root}/links"),
+        initial=F.lit(0).cast("bigint"),
+        send=lambda: F.col("value") * F.col("m"),
+        merge=F.sum,
+        update=lambda value, merged: F.lit(1) + merged,
+        rounds=max_edges,
+        snapshots=RoundSnapshots(spark, f"{work_root}/state"),
+        initial_message=F.lit(0).cast("bigint"),
     )
+    return state.select("id", F.col("value").alias("n_walks"))
 
 
 def propagate_labels(spark: SparkSession, root: str, rounds: int = PREGEL_ROUNDS) -> DataFrame:
@@ -406,7 +544,7 @@ def bfs_partition_job(
     """BFS partition of adjacency text files: snapshots every round under ``snapshot_path``
     (a rerun resumes from the latest complete one) and writes ``cluster<TAB>size`` lines."""
     adj = adjacency_from_lines(read_text_lines(spark, graph_path))
-    result = bfs_from_adjacency(spark, adj, _seeds(adj, seeds_per_file), snapshot_path, rounds)
+    result = resumable_bfs(spark, adj, _seeds(adj, seeds_per_file), snapshot_path, rounds)
     sinks.write_delimited(gr.cluster_sizes(result), output_path, "\t", order_by=["cluster"])
     return result
 

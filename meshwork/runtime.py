@@ -70,9 +70,10 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     stream.close()
 
 
-def new_attempt(folder: str) -> str:
-    """A fresh attempt folder under ``folder`` for one write of a logical output."""
-    return f"{folder.rstrip('/')}/attempt-{uuid.uuid4().hex}"
+def new_attempt(folder: str, tag: str = "") -> str:
+    """A fresh attempt folder under ``folder`` for one write of a logical output; ``tag`` names
+    its layout."""
+    return f"{folder.rstrip('/')}/attempt-{tag}{uuid.uuid4().hex}"
 
 
 def committed_attempt(spark: SparkSession, folder: str) -> str | None:

@@ -14,15 +14,18 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meshwork.operators.storage import read_bucketed, write_bucketed
-from meshwork.runtime import committed_attempt, list_children, new_attempt
+from meshwork.runtime import committed_attempt, list_children, new_attempt, write_marker
+
+_CLAIM = "input-"
 
 
 class RoundSnapshots:
     """Snapshots of one iterative job under one root folder.
 
     With ``bucket_by`` every round is written bucketed by those columns into ``buckets``
-    buckets (the bucket count is part of the folder names), so a round joined on those columns
-    with another table of the same layout needs no shuffle.
+    buckets, so a round joined on those columns with another table of the same layout needs no
+    shuffle.  The bucket count is part of the attempt's name only: a restart with another layout
+    still finds every finished round.
     """
 
     def __init__(
@@ -40,8 +43,16 @@ class RoundSnapshots:
         self.buckets = buckets
 
     def folder(self, round_no: int) -> str:
-        suffix = f"-b{self.buckets}" if self.bucket_by else ""
-        return f"{self.root}/round={round_no:05d}{suffix}"
+        return f"{self.root}/round={round_no:05d}"
+
+    def claim(self, fingerprint: str) -> None:
+        """Tie this folder to one input: the first call records ``fingerprint``, and a later call
+        with another one raises ValueError instead of resuming from a different input's rounds."""
+        names = [n for n in list_children(self.spark, self.root) if n.startswith(_CLAIM)]
+        if not names and self.latest() is None:
+            write_marker(self.spark, f"{self.root}/{_CLAIM}{fingerprint}")
+        elif names != [f"{_CLAIM}{fingerprint}"]:
+            raise ValueError(f"{self.root} holds the rounds of another input")
 
     def path(self, round_no: int) -> str:
         """The committed attempt of round ``round_no``."""
@@ -51,11 +62,11 @@ class RoundSnapshots:
         return committed
 
     def _write(self, df: DataFrame, round_no: int) -> None:
-        location = new_attempt(self.folder(round_no))
+        folder = self.folder(round_no)
         if self.bucket_by:
-            write_bucketed(df, self.bucket_by, location, self.buckets)
+            write_bucketed(df, self.bucket_by, new_attempt(folder, f"b{self.buckets}-"), self.buckets)
         else:
-            df.write.mode("errorifexists").parquet(location)
+            df.write.mode("errorifexists").parquet(new_attempt(folder))
 
     def write(self, df: DataFrame, round_no: int) -> DataFrame:
         """Write round ``round_no`` and return it read back."""
@@ -72,7 +83,7 @@ class RoundSnapshots:
     def read(self, round_no: int) -> DataFrame:
         location = self.path(round_no)
         plain = self.spark.read.parquet(location)
-        if not self.bucket_by:
+        if not self.bucket_by or f"/attempt-b{self.buckets}-" not in location:
             return plain
         return read_bucketed(self.spark, plain.schema, self.bucket_by, location, self.buckets)
 

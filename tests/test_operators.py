@@ -234,9 +234,83 @@ def test_state_layout_follows_the_broadcast_threshold(spark):
 
 def test_send_and_merge_nearest_labels(spark):
     state = spark.createDataFrame([(1, 1, 0), (2, -1, None), (3, 3, 2)], "id bigint, cluster bigint, depth int")
-    edges = edges_df(spark, [(1, 4), (2, 4), (3, 4), (3, 5)])
-    sent = gr.send_labels(state, edges, labelled_only=True)
-    assert sorted(map(tuple, sent.collect())) == [(4, 1, 0), (4, 3, 2), (5, 3, 2)]
+    adj = spark.createDataFrame([(1, [4]), (2, [4]), (3, [4, 5]), (3, [5])], "vertex_id bigint, adjacent array<bigint>")
+    sent = gr.send_labels(state, adj)
+    assert sorted(map(tuple, sent.collect())) == [(4, 1, 1), (4, 3, 3), (5, 3, 3), (5, 3, 3)]
     messages = spark.createDataFrame([(4, 1, 2), (4, 9, 2), (4, 7, 1), (5, 3, 3)], "id bigint, cluster bigint, depth int")
     merged = sorted(map(tuple, gr.merge_nearest_label(messages).collect()))
     assert merged == [(4, 7, 1), (5, 3, 3)]
+
+
+def test_adopt_labels_takes_depth_with_the_label(spark):
+    columns = "id bigint, cluster bigint, depth int"
+    state = spark.createDataFrame([(0, 0, 0), (1, -1, None), (2, -1, None), (3, 7, 1)], columns)
+    merged = spark.createDataFrame([(0, 9, 2), (1, 7, 2), (8, 0, 1)], columns)
+    inner = {(0, 0, 0), (1, 7, 2)}
+    left = inner | {(2, -1, None), (3, 7, 1)}
+    expected = {"inner": inner, "left": left, "full": left | {(8, 0, 1)}}
+    for how, rows in expected.items():
+        assert set(map(tuple, gr.adopt_labels(state, merged, how).collect())) == rows
+
+
+def test_walk_counts_pass_the_initial_message_through_update(spark):
+    adj = spark.createDataFrame([(1, [2, 2]), (2, [3]), (3, []), (4, [4])], "vertex_id bigint, adjacent array<bigint>")
+    got = dict(map(tuple, pp.walk_counts(spark, adj, fresh_dir(spark, "w"), 3).collect()))
+    assert got == {1: 1, 2: 3, 3: 4, 4: 4}
+
+
+def test_resumed_bfs_refuses_another_graph_and_honours_fewer_rounds(spark):
+    columns = "vertex_id bigint, adjacent array<bigint>"
+    chain = spark.createDataFrame([(1, [2]), (2, [3]), (3, [])], columns)
+    seeds = spark.createDataFrame([(1,)], "id bigint")
+    folder = fresh_dir(spark, "resume")
+    full = sorted(map(tuple, pp.resumable_bfs(spark, chain, seeds, folder).collect()))
+    assert full == [(1, 1, 0), (2, 1, 1), (3, 1, 2)]
+    short = pp.resumable_bfs(spark, chain, seeds, folder, rounds=1)
+    assert sorted(map(tuple, short.collect())) == [(1, 1, 0), (2, 1, 1), (3, -1, None)]
+    other = spark.createDataFrame([(1, [3]), (2, [3]), (3, [])], columns)
+    with pytest.raises(ValueError, match="another input"):
+        pp.resumable_bfs(spark, other, seeds, folder)
+
+
+def test_edge_store_computes_the_edges_once_and_writes_one_file_per_bucket(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(rows):
+        for batch in rows:
+            seen.add(batch.num_rows)
+            yield batch
+
+    edges = edges_df(spark, [(k % 31, k) for k in range(400)]).repartition(4).mapInArrow(count, "src bigint, dst bigint")
+    store = build_edge_store(spark, edges, fresh_dir(spark, "once"), buckets=8)
+    assert seen.value == 400 and store.edges.count() == 400
+    assert len(store.edges.inputFiles()) <= 8
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("meshwork_bucketed")]
+
+
+def test_hot_inner_index_is_cut_into_blocks(spark):
+    # Index 0 forms 60 * 40 of the products, the others one each.
+    m = spark.createDataFrame([(i, 0, 1.0) for i in range(60)] + [(5, k, 2.0) for k in range(1, 9)], "i bigint, j bigint, v double")
+    n = spark.createDataFrame([(0, j, 1.0) for j in range(40)] + [(k, 3, 2.0) for k in range(1, 9)], "i bigint, j bigint, v double")
+    hot = mx.hot_indices(m, n, 8).collect()
+    assert [r["k"] for r in hot] == [0] and hot[0]["rows"] * hot[0]["cols"] >= 8
+    got = {(r["i"], r["j"]): r["v"] for r in mx.matmul(m, n).collect()}
+    assert len(got) == 2400 and got[5, 3] == 33.0 and got[0, 0] == 1.0
+    assert mx.partial_products(m, n).count() == 2408
+
+
+def test_pagerank_restarts_at_the_seeds(spark):
+    from meshwork.operators.pagerank import pagerank
+
+    edges = edges_df(spark, [(1, 2), (1, 2), (1, 3), (4, 1)])
+    seeds = spark.createDataFrame([(1,)], "id bigint")
+    got = dict(map(tuple, pagerank(spark, edges, fresh_dir(spark, "pr"), 1, 0.85, seeds).collect()))
+    assert got == pytest.approx({1: 0.15, 2: 0.85 * 2 / 3, 3: 0.85 / 3, 4: 0.0})
+
+
+def test_convergence_report_rows(spark):
+    from meshwork.plans.kmeans import convergence_report
+
+    points = spark.createDataFrame([(0.0, 0.0), (2.0, 0.0), (10.0, 0.0)], "x double, y double")
+    report = convergence_report(points, [(0, 0.0, 0.0), (1, 9.0, 0.0), (2, 99.0, 0.0)])
+    assert list(map(tuple, report.collect())) == [(1, 3, 5.0, 2, [2]), (2, 2, 2.0, 0, [])]
