@@ -31,7 +31,6 @@ from meshwork.operators.graph import (
     merge_max_label,
 )
 from meshwork.operators.edgestore import EdgeStore, build_edge_store
-from meshwork.operators.storage import materialize
 from meshwork.runtime import fresh_dir
 from meshwork.sources.snapshots import RoundSnapshots
 

@@ -10,7 +10,7 @@ from meshwork.operators import degrees as deg
 from meshwork.operators.combine import single_row
 from meshwork.runtime import fresh_dir, list_children, new_attempt, write_marker
 from meshwork.sources import catalog, sinks, tables
-from meshwork.sources.lines import read_edges_lenient, read_text_lines
+from meshwork.sources.lines import read_edges_lenient, read_plain_lines
 
 HISTOGRAM_SCHEMA = T.StructType(
     [T.StructField("degree", T.LongType()), T.StructField("n_vertices", T.LongType())]
@@ -43,7 +43,7 @@ def degree_distribution(spark: SparkSession, root: str) -> DataFrame:
 def degree_distribution_job(spark: SparkSession, edges_path: str, output_path: str) -> DataFrame:
     """Read ``src,dst`` text files with the declared two-column schema and write the
     out-degree histogram as ``degree<TAB>n_vertices`` lines ordered by degree."""
-    edges = read_edges_lenient(read_text_lines(spark, edges_path))
+    edges = read_edges_lenient(read_plain_lines(spark, edges_path))
     histogram = deg.degree_distribution(edges)
     sinks.write_delimited(histogram, output_path, "\t", order_by=["degree"])
     return sinks.read_delimited(spark, output_path, HISTOGRAM_SCHEMA, "\t")
@@ -236,7 +236,7 @@ def degree_distribution_catalog(
 
 def degree_distribution_catalog_job(spark: SparkSession, edges_path: str, table: str) -> DataFrame:
     """The catalog job over ``src,dst`` text files."""
-    edges = read_edges_lenient(read_text_lines(spark, edges_path))
+    edges = read_edges_lenient(read_plain_lines(spark, edges_path))
     return degree_distribution_through_table(spark, edges, table)
 
 

@@ -9,8 +9,7 @@ from pyspark.sql import types as T
 from meshwork.operators import kmeans as km
 from meshwork.operators.combine import single_row
 from meshwork.runtime import fresh_dir
-from meshwork.sources import sinks, tables
-from meshwork.sources.lines import parse_point_lines, read_text_lines, split_valid
+from meshwork.sources import files, sinks, tables
 
 _POINTS_SQL = """
 WITH pts AS (SELECT row_number() OVER () AS rid, point_id, x, y FROM points
@@ -223,29 +222,21 @@ def kmeans_free_init(spark: SparkSession, root: str, k: int = 100, seed: int = 4
     )
 
 
-def read_point_files(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
-    """(x, y) from ``x,y`` text files; invalid lines go to ``quarantine_path`` if given."""
-    good, bad = split_valid(parse_point_lines(read_text_lines(spark, path)))
-    if quarantine_path is not None:
-        bad.write.mode("errorifexists").parquet(quarantine_path)
-    return good.select("x", "y")
-
-
 def kmeans_job(
     spark: SparkSession,
     points_path: str,
     centroids_path: str,
     output_path: str,
     rounds: int = 5,
+    quarantine_path: str | None = None,
 ) -> DataFrame:
     """Five Lloyd rounds from ``x,y`` point and centroid files; centroids take their cid from
-    line order.  Writes the final centroids as ``(x,y)`` lines and returns (cid, x, y, n)."""
-    pts = read_point_files(spark, points_path)
+    line order.  Writes the final centroids as ``(x,y)`` lines and returns (cid, x, y, n).  An
+    invalid line fails the job; with a ``quarantine_path`` those of the points go there instead."""
+    pts = files.read_points(spark, points_path, quarantine_path)
     pts = pts.filter(~F.isnan("x") & ~F.isnan("y") & ~F.col("x").isin(float("inf"), float("-inf"))
                      & ~F.col("y").isin(float("inf"), float("-inf")))
-    start = read_text_lines(spark, centroids_path)
-    good, _ = split_valid(parse_point_lines(start))
-    ordered = good.orderBy("file_name", "line_no").collect()
+    ordered = files.read_points(spark, centroids_path).orderBy("file_name", "line_no").collect()
     centres = [(cid, float(r["x"]), float(r["y"])) for cid, r in enumerate(ordered)]
     run = km.run_kmeans(pts, centres, rounds=rounds)
     final = km.centres_frame(spark, run.final)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from meshwork.operators import matrix as mx
 from meshwork.runtime import fresh_dir
-from meshwork.sources import sinks, tables
-from meshwork.sources.lines import parse_matrix_lines, read_text_lines, split_valid
+from meshwork.sources import files, sinks, tables
 
 
 def _operands(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -142,20 +141,13 @@ def matrix_entries_profile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_matrix_files(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
-    """(i, j, v) from ``i,j,v`` text files; invalid lines go to ``quarantine_path`` if given."""
-    good, bad = split_valid(parse_matrix_lines(read_text_lines(spark, path)))
-    if quarantine_path is not None:
-        bad.write.mode("errorifexists").parquet(quarantine_path)
-    return good.select("i", "j", "v")
-
-
 def matrix_product_job(
     spark: SparkSession, m_path: str, n_path: str, output_path: str, quarantine_path: str | None = None
 ) -> DataFrame:
     """Read M and N from their own text files, write ``i j<TAB>v`` lines of M x N ordered by
-    i then j, and return the cells read back."""
-    m = read_matrix_files(spark, m_path, quarantine_path and quarantine_path + "/M")
-    n = read_matrix_files(spark, n_path, quarantine_path and quarantine_path + "/N")
+    i then j, and return the cells read back.  An invalid line fails the job unless there is a
+    ``quarantine_path`` for it."""
+    m = files.read_matrix(spark, m_path, quarantine_path and quarantine_path + "/M")
+    n = files.read_matrix(spark, n_path, quarantine_path and quarantine_path + "/N")
     sinks.write_matrix(mx.matmul(m, n), output_path)
     return sinks.read_matrix(spark, output_path)

@@ -19,7 +19,7 @@ from meshwork.operators.edgestore import EdgeStore, build_edge_store
 from meshwork.operators.storage import materialize
 from meshwork.runtime import fresh_dir
 from meshwork.sources import sinks, tables
-from meshwork.sources.lines import parse_adjacency_lines, read_text_lines, split_valid
+from meshwork.sources.lines import parse_adjacency_lines, read_text_lines, valid_rows
 from meshwork.sources.snapshots import RoundSnapshots
 
 BFS_SEEDS_PER_FILE = 10
@@ -519,12 +519,9 @@ SIZE_SCHEMA = T.StructType(
 
 
 def adjacency_from_lines(lines: DataFrame, quarantine_path: str | None = None) -> DataFrame:
-    """Valid adjacency lines in the stored layout: line_id, file_id (the file name), line_no,
-    vertex_id, adjacent.  Invalid lines go to ``quarantine_path`` when given."""
-    good, bad = split_valid(parse_adjacency_lines(lines))
-    if quarantine_path is not None:
-        bad.write.mode("errorifexists").parquet(quarantine_path)
-    return good.select(
+    """Adjacency lines in the stored layout: line_id, file_id (the file name), line_no, vertex_id,
+    adjacent.  An invalid line fails the job unless there is a ``quarantine_path`` for it."""
+    return valid_rows(parse_adjacency_lines(lines), quarantine_path).select(
         "line_id",
         F.col("file_name").alias("file_id"),
         "line_no",
@@ -540,20 +537,25 @@ def bfs_partition_job(
     output_path: str,
     seeds_per_file: int = BFS_SEEDS_PER_FILE,
     rounds: int = BFS_ROUNDS,
+    quarantine_path: str | None = None,
 ) -> DataFrame:
     """BFS partition of adjacency text files: snapshots every round under ``snapshot_path``
     (a rerun resumes from the latest complete one) and writes ``cluster<TAB>size`` lines."""
-    adj = adjacency_from_lines(read_text_lines(spark, graph_path))
+    adj = adjacency_from_lines(read_text_lines(spark, graph_path), quarantine_path)
     result = resumable_bfs(spark, adj, _seeds(adj, seeds_per_file), snapshot_path, rounds)
     sinks.write_delimited(gr.cluster_sizes(result), output_path, "\t", order_by=["cluster"])
     return result
 
 
 def pregel_partition_job(
-    spark: SparkSession, graph_path: str, output_path: str, rounds: int = PREGEL_ROUNDS
+    spark: SparkSession,
+    graph_path: str,
+    output_path: str,
+    rounds: int = PREGEL_ROUNDS,
+    quarantine_path: str | None = None,
 ) -> DataFrame:
     """Keep-every-vertex spreading over adjacency text files; writes ``(cluster,size)`` lines."""
-    adj = adjacency_from_lines(read_text_lines(spark, graph_path))
+    adj = adjacency_from_lines(read_text_lines(spark, graph_path), quarantine_path)
     result = spread_from_adjacency(
         spark, adj, _seeds(adj, SPREAD_SEEDS_PER_FILE), fresh_dir(spark, "pregel"), rounds
     )
@@ -564,10 +566,14 @@ def pregel_partition_job(
 
 
 def pruning_partition_job(
-    spark: SparkSession, graph_path: str, output_path: str, rounds: int = PRUNING_ROUNDS
+    spark: SparkSession,
+    graph_path: str,
+    output_path: str,
+    rounds: int = PRUNING_ROUNDS,
+    quarantine_path: str | None = None,
 ) -> DataFrame:
     """Pruning propagation over adjacency text files; writes ``(cluster,size)`` lines."""
-    adj = adjacency_from_lines(read_text_lines(spark, graph_path))
+    adj = adjacency_from_lines(read_text_lines(spark, graph_path), quarantine_path)
     snaps = pruning_from_adjacency(
         spark, adj, _seeds(adj, SPREAD_SEEDS_PER_FILE), fresh_dir(spark, "pruning"), rounds
     )

@@ -1,7 +1,8 @@
 """Readers of comma-separated text files, one per record kind.
 
-Each reads the files under ``path`` with exact per-file line numbers (see
-:func:`meshwork.sources.lines.read_text_lines`) and applies the matching line grammar.
+Each reads the files under ``path`` and applies the matching line grammar.  Except for the lenient
+edge reader, an invalid line fails the job with its file and line number, or goes to
+``quarantine_path`` when one is given.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from meshwork.sources.lines import (
     parse_point_lines,
     read_edges_lenient as lenient_edges,
     read_edges_strict as strict_edges,
+    read_plain_lines,
     read_text_lines,
-    split_valid,
+    valid_rows,
 )
 
 _ID_RANGES = {"bigint": None, "int": (-(2**31), 2**31 - 1)}
@@ -30,7 +32,7 @@ def read_edges(spark: SparkSession, path: str) -> DataFrame:
 def read_edges_lenient(spark: SparkSession, path: str, id_type: str = "bigint") -> DataFrame:
     """(src, dst) under a declared schema of ``id_type`` (``bigint`` or ``int``): a field that
     does not parse or does not fit becomes NULL; empty lines give no row."""
-    edges = lenient_edges(read_text_lines(spark, path))
+    edges = lenient_edges(read_plain_lines(spark, path))
     bounds = _ID_RANGES[id_type]
     if bounds is None:
         return edges.select("src", "dst")
@@ -42,21 +44,21 @@ def read_edges_lenient(spark: SparkSession, path: str, id_type: str = "bigint")
     return edges.select(fit("src"), fit("dst"))
 
 
-def read_matrix(spark: SparkSession, path: str) -> DataFrame:
-    """(i, j, v) of the valid ``i,j,v`` lines (invalid lines are left out)."""
-    good, _ = split_valid(parse_matrix_lines(read_text_lines(spark, path)))
-    return good.select("i", "j", "v")
+def read_matrix(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
+    """(i, j, v) of the ``i,j,v`` lines."""
+    parsed = parse_matrix_lines(read_text_lines(spark, path))
+    return valid_rows(parsed, quarantine_path).select("i", "j", "v")
 
 
-def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
-    """(id, adjacent, file_name, line_no) of the valid ``id,n1,n2,...`` lines, keeping their
-    position for seed selection."""
-    good, _ = split_valid(parse_adjacency_lines(read_text_lines(spark, path)))
-    return good.select("id", "adjacent", "file_name", "line_no")
+def read_adjacency(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
+    """(id, adjacent, file_name, line_no) of the ``id,n1,n2,...`` lines, keeping their position
+    for seed selection."""
+    parsed = parse_adjacency_lines(read_text_lines(spark, path))
+    return valid_rows(parsed, quarantine_path).select("id", "adjacent", "file_name", "line_no")
 
 
-def read_points(spark: SparkSession, path: str) -> DataFrame:
-    """(x, y, file_name, line_no) of the valid ``x,y`` lines; for a centroid file the line
-    order gives the cid."""
-    good, _ = split_valid(parse_point_lines(read_text_lines(spark, path)))
-    return good.select("x", "y", "file_name", "line_no")
+def read_points(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
+    """(x, y, file_name, line_no) of the ``x,y`` lines; for a centroid file the line order gives
+    the cid."""
+    parsed = parse_point_lines(read_text_lines(spark, path))
+    return valid_rows(parsed, quarantine_path).select("x", "y", "file_name", "line_no")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from meshwork.operators import graph as gr
+from meshwork.operators.degrees import degree_distribution
+from meshwork.plans.landing import load_files_strictly
 from meshwork.sources import files, sinks
 
 
@@ -30,14 +32,43 @@ def test_strict_file_read_fails_on_a_bad_line(spark, tmp_path):
 
 
 def test_matrix_adjacency_and_point_files(spark, tmp_path):
-    m = files.read_matrix(spark, write(tmp_path, "m", "0,0,1\n1,0,2.5\nbad\n"))
+    m = files.read_matrix(spark, write(tmp_path, "m", "0,0,1\n1,0,2.5\nbad\n"), str(tmp_path / "bad-m"))
     assert sorted(map(tuple, m.collect())) == [(0, 0, 1.0), (1, 0, 2.5)]
-    adj = files.read_adjacency(spark, write(tmp_path, "a", "4,5,6,\n7\n8,,9\n")).orderBy("line_no").collect()
+    assert [r["line"] for r in spark.read.parquet(str(tmp_path / "bad-m")).collect()] == ["bad"]
+    lines = write(tmp_path, "a", "4,5,6,\n7\n8,,9\n")
+    adj = files.read_adjacency(spark, lines, str(tmp_path / "bad-a")).orderBy("line_no").collect()
     assert [(r["id"], r["adjacent"], r["line_no"]) for r in adj] == [(4, [5, 6], 1), (7, [], 2)]
     pts = files.read_points(spark, write(tmp_path, "p", "1,2\n3.5,-4\n")).orderBy("line_no").collect()
     assert [(r["x"], r["y"]) for r in pts] == [(1.0, 2.0), (3.5, -4.0)]
 
 
+@pytest.mark.parametrize(
+    "reader,text",
+    [(files.read_matrix, "0,0,1\n1,0\n"), (files.read_points, "1,2\n3,y\n"), (files.read_adjacency, "1,2\n3,,4\n")],
+)
+def test_strict_scans_deliver_no_row_of_a_bad_file(spark, tmp_path, reader, text):
+    with pytest.raises(Exception, match="at line 2"):
+        reader(spark, write(tmp_path, "f", text)).take(1)
+
+
+def test_strict_load_writes_only_whole_files(spark, tmp_path):
+    rows = [(0, "a", "points", 1, "1,2"), (1, "a", "points", 2, "3,4"), (2, "b", "points", 2, "x"),
+            (3, "b", "points", 1, "5,6"), (4, "b", "points", 3, "y"), (5, "c", "edges", 1, "1,2")]
+    lines = spark.createDataFrame(rows, "line_id bigint, file_name string, kind string, line_no bigint, line string")
+    report = load_files_strictly(lines, str(tmp_path / "load"))
+    assert sorted(map(tuple, report.collect())) == [
+        ("a", "points", True, 2, None, None), ("b", "points", False, 0, 2, "x"), ("c", "edges", True, 1, None, None)]
+    points = spark.read.parquet(str(tmp_path / "load" / "points"))
+    assert sorted((r["x"], r["y"]) for r in points.collect()) == [(1.0, 2.0), (3.0, 4.0)]
+    assert spark.read.parquet(str(tmp_path / "load" / "matrix")).count() == 0
+
+
+def test_degree_job_plans_one_scan_and_no_join(spark, tmp_path):
+    edges = files.read_edges_lenient(spark, write(tmp_path, "e", "1,2\n1,3\n"))
+    plan = degree_distribution(edges)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan text") == 1 and "Join" not in plan
+
+
 def test_format_tuples_and_self_loops(spark):
     sizes = spark.createDataFrame([(1, 7), (-1, 2)], "cluster bigint, size bigint")
     assert sorted(r["value"] for r in sinks.format_tuples(sizes).collect()) == ["(-1,2)", "(1,7)"]
