@@ -1,13 +1,14 @@
 """Token ids as compressed files: an adaptive range coder in independent, checksummed blocks.
 
-A file row ("segment") holds the ids of consecutive whole documents.  Its ids are cut into blocks
-of ``BLOCK_IDS``; every block starts with a fresh model, so blocks can be coded side by side, which
-is how NumPy codes hundreds of them at once, one id of each per step.
+A file row ("segment") holds the ids of consecutive whole documents.  Its ids are cut into blocks;
+every block starts with a fresh model, so blocks can be coded side by side, which is how NumPy codes
+hundreds of them at once, one id of each per step.  A short segment gets shorter blocks rather than
+fewer, so that its steps stay few (see :func:`block_length`).
 
 Three predictions drive the coder.  Orders 2 and 1 remember which id followed the last two ids,
 or the last one, the previous time; whether such a guess is right is coded as a bit whose
 probability is mixed, by learned weights, from two adaptive estimates (how reliable each order's
-guess has been).  When both guesses fail, the id is coded by order 0, its share in the segment.
+guess has been).  Order 1 is not asked when it makes the same guess.  When the guesses fail, the id is coded by order 0, its share in the segment.
 All model arithmetic is in integers, so any machine decodes what another one wrote.
 
 Segments are stored as Parquet rows: Spark commits the files, and any store Spark can write works.
@@ -26,11 +27,11 @@ from pyspark.sql import functions as F
 
 from meshwork.llm.wordbpe import WordEncoder, word_table
 
-BLOCK_IDS = 4096
+BLOCK_IDS = (512, 4096)
+BLOCKS = 1024
 SEGMENT_IDS = 1 << 22
 SHARE_BITS = 18
 HIT_BITS = 12
-_HASH_BITS = 12
 
 _TOP, _BOTTOM, _UNIT = np.uint64(1 << 48), np.uint64(1 << 32), np.uint64(16)
 
@@ -50,12 +51,12 @@ _STRETCH, _SQUASH = _curves()
 class Coder:
     """A carry-free range coder per block; ``data`` is None when encoding."""
 
-    def __init__(self, blocks: int, data: np.ndarray | None = None):
+    def __init__(self, blocks: int, steps: int, data: np.ndarray | None = None):
         self.low = np.zeros(blocks, np.uint64)
         self.range = np.full(blocks, np.iinfo(np.uint64).max, np.uint64)
         self.place = np.zeros(blocks, np.int64)
         self.decoding = data is not None
-        self.data = data if self.decoding else np.zeros((blocks, 3 * BLOCK_IDS + 8), np.uint16)
+        self.data = data if self.decoding else np.zeros((blocks, 3 * steps + 8), np.uint16)
         self.code = np.zeros(blocks, np.uint64)
         if self.decoding:
             for _ in range(4):
@@ -96,10 +97,11 @@ _TOP_SHIFT = np.uint64(48)
 class Guesser:
     """Order-2 and order-1 guesses of the next id, and how likely each is to be right."""
 
-    def __init__(self, blocks: int):
+    def __init__(self, blocks: int, steps: int):
         self.rows = np.arange(blocks)
-        self.next = [np.zeros((blocks, 1 << _HASH_BITS), np.int64) for _ in range(2)]
-        self.trust = [np.zeros((blocks, 1 << _HASH_BITS), np.int8) for _ in range(2)]
+        self.mask = (1 << steps.bit_length()) - 1
+        self.next = [np.zeros((blocks, self.mask + 1), np.int32) for _ in range(2)]
+        self.trust = [np.zeros((blocks, self.mask + 1), np.int8) for _ in range(2)]
         # Estimates per order: by the guess's own record, and by that of the other order.
         self.hits = np.full((2, 2, blocks, 8), 1 << (HIT_BITS - 2), np.int64)
         self.weights = np.full((2, 2, blocks), 1 << 15, np.int64)
@@ -107,8 +109,7 @@ class Guesser:
 
     def look(self) -> None:
         last, older = self.before
-        mask = (1 << _HASH_BITS) - 1
-        self.slots = [(last * 40503 + older * 30011 >> 3) & mask, (last * 40503 >> 3) & mask]
+        self.slots = [(last * 40503 + older * 30011 >> 3) & self.mask, (last * 40503 >> 3) & self.mask]
         self.guess = [self.next[i][self.rows, self.slots[i]] for i in range(2)]
         self.record = [self.trust[i][self.rows, self.slots[i]] for i in range(2)]
 
@@ -147,10 +148,15 @@ def _shares(counts: np.ndarray) -> np.ndarray:
     return shares
 
 
+def block_length(n: int) -> int:
+    """Ids per block of a segment of ``n`` ids: about ``BLOCKS`` blocks, within ``BLOCK_IDS``."""
+    return min(max(-(-n // BLOCKS), BLOCK_IDS[0]), BLOCK_IDS[1])
+
+
 def _run(coder: Coder, known: np.ndarray, shares: np.ndarray, steps: int, ids: np.ndarray | None) -> np.ndarray:
     """Code ``steps`` ids of every block: those of ``ids`` (as places in ``known``), or read."""
     blocks = len(coder.low)
-    guesser, every = Guesser(blocks), np.arange(blocks)
+    guesser, every = Guesser(blocks, steps), np.arange(blocks)
     ends = np.cumsum(shares)
     starts = ends - shares
     place_of = np.repeat(np.arange(len(known)), shares) if ids is None else None
@@ -158,7 +164,8 @@ def _run(coder: Coder, known: np.ndarray, shares: np.ndarray, steps: int, ids: n
     for step in range(steps):
         guesser.look()
         value = result[:, step]
-        at = every
+        differ = guesser.guess[0] != guesser.guess[1]
+        at, unknown = every, np.ones(blocks, bool)
         for order in range(2):
             chance = guesser.chance(order, at)
             if ids is None:
@@ -169,7 +176,9 @@ def _run(coder: Coder, known: np.ndarray, shares: np.ndarray, steps: int, ids: n
             size = np.where(right, chance, (1 << HIT_BITS) - chance)
             coder.step(at, np.where(right, 0, chance), size, HIT_BITS)
             guesser.learn(order, at, right)
-            at = at[~right]
+            unknown[at[right]] = False
+            at = np.flatnonzero(unknown & differ)
+        at = np.flatnonzero(unknown)
         if len(at):
             if ids is None:
                 value[at] = place_of[coder.target(at, SHARE_BITS)]
@@ -181,13 +190,12 @@ def _run(coder: Coder, known: np.ndarray, shares: np.ndarray, steps: int, ids: n
 def encode_segment(ids: np.ndarray) -> bytes:
     """Compress ids: header (known ids and counts), block sizes, checksums and block data."""
     known, at, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    blocks = -(-len(ids) // BLOCK_IDS)
-    padded = np.zeros(blocks * BLOCK_IDS, np.int64)
+    steps = min(block_length(len(ids)), len(ids))
+    blocks = -(-len(ids) // steps)
+    padded = np.zeros(blocks * steps, np.int64)
     padded[: len(ids)] = at
-    padded = padded.reshape(blocks, BLOCK_IDS)
-    steps = min(BLOCK_IDS, len(ids))
-    coder = Coder(blocks)
-    _run(coder, known, _shares(counts), steps, padded[:, :steps])
+    coder = Coder(blocks, steps)
+    _run(coder, known, _shares(counts), steps, padded.reshape(blocks, steps))
     for _ in range(4):
         coder.data[np.arange(blocks), coder.place] = coder.low >> _TOP_SHIFT
         coder.low <<= _UNIT
@@ -214,7 +222,8 @@ def decode_segment(data: bytes) -> np.ndarray:
             raise ValueError(f"checksum of block {i} does not match")
         units[i, :size] = np.frombuffer(block, "<u2")
         at += 2 * size
-    found = _run(Coder(blocks, units), known, _shares(counts), min(BLOCK_IDS, n), None)
+    steps = min(block_length(n), n)
+    found = _run(Coder(blocks, steps, units), known, _shares(counts), steps, None)
     return known[found.ravel()[:n]]
 
 
