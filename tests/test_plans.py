@@ -76,3 +76,29 @@ def test_pruning_round_shuffles_only_the_messages(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_component_steps_split_a_hub(spark):
+    from meshwork.operators import components
+    from meshwork.operators.storage import materialize
+    from meshwork.runtime import fresh_dir
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        # Vertex 0 is linked with every other one.
+        star = spark.range(1, 40001).selectExpr("id AS u", "0L AS v").repartition(8)
+        edges = materialize(star, fresh_dir(spark, "star"))
+        step = components._large_star(edges, fresh_dir(spark, "least"))
+        assert len(step.collect()) == 40000
+        assert "skew=true" in plan_of(step)
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
