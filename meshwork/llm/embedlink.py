@@ -8,6 +8,9 @@ a clump of near copies and stays whole.
 
 A pair may share leaves in several trees.  It is counted only in the first leaf it shares, so link
 counts add up over leaves, and each leaf passes on one link per vector instead of all its pairs.
+
+A clump can hold a large share of all vectors.  A leaf above ``SPLIT_ROWS`` is dealt into blocks,
+and every pair of blocks is compared by a task of its own, so no task holds more than two blocks.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +37,8 @@ SPILL = 0.015
 CLUMP = 0.05
 # Rows compared at a time in a leaf.
 BLOCK_ROWS = 1_024
+# Rows of a leaf that one task compares with each other; larger leaves are dealt into blocks.
+SPLIT_ROWS = 8_192
 
 
 def unit_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -114,16 +120,34 @@ def _first_shared(leaf: int, leaves: list[list[int]]) -> np.ndarray:
     return flags
 
 
-def compare_leaf(leaf: int, ids: np.ndarray, vectors: np.ndarray, leaves: list[list[int]], cosine: float) -> tuple[np.ndarray, np.ndarray]:
+def block_pairs(ids: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Deal rows of split leaves to pairs of blocks: (row, pair, side).
+
+    ``blocks`` is the number of blocks of each row's leaf.  A row meets its own block on side 0,
+    and every other block on side 1 or 2, where only rows of different sides are compared.
+    """
+    mixed = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    own = ((mixed >> np.uint64(33)) % blocks.astype(np.uint64)).astype(np.int64)
+    row = np.repeat(np.arange(len(ids)), blocks)
+    other = np.arange(len(row)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    low, high = np.minimum(own[row], other), np.maximum(own[row], other)
+    return row, low * blocks[row] + high, np.where(low == high, 0, np.where(own[row] == low, 1, 2))
+
+
+def compare_leaf(
+    leaf: int, ids: np.ndarray, vectors: np.ndarray, leaves: list[list[int]], sides: np.ndarray, cosine: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Per vector its links counted in this leaf, and the smallest id it is connected to here."""
     earlier = _first_shared(leaf, leaves)
     links, group = np.zeros(len(ids), np.int64), np.arange(len(ids))
     order = np.argsort(ids)
-    vectors, earlier = vectors[order], earlier[order]
+    vectors, earlier, sides = vectors[order], earlier[order], sides[order]
     for at in range(0, len(ids), BLOCK_ROWS):
         block = slice(at, at + BLOCK_ROWS)
         near = vectors[block] @ vectors.T >= cosine
         near[np.arange(near.shape[0]), np.arange(at, at + near.shape[0])] = False
+        if sides.any():
+            near &= sides[block, None] != sides
         counted = near & (earlier[block] @ earlier.T == 0) if earlier.shape[1] else near
         links[block] = counted.sum(axis=1)
         for i in np.nonzero(near.any(axis=1))[0]:
@@ -135,7 +159,22 @@ def compare_leaf(leaf: int, ids: np.ndarray, vectors: np.ndarray, leaves: list[l
     return links[back], ids[order][group][back]
 
 
-def link_embeddings(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
+def large_leaves(embeddings: DataFrame, forest: Broadcast[Forest], rows: int) -> dict[int, int]:
+    """Leaves with more than ``rows`` vectors and the blocks to deal them into.  There are fewer of
+    them than nodes in the forest."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 2_000):
+                _, vectors = unit_vectors(batch.column("embedding").slice(start, 2_000))
+                leaf, n = np.unique(forest.value.leaves(vectors)[1], return_counts=True)
+                yield pa.record_batch({"leaf": pa.array(leaf), "n": pa.array(n)})
+
+    counted = embeddings.select("embedding").mapInArrow(count, "leaf long, n long").groupBy("leaf").agg(F.sum("n").alias("n"))
+    return {row["leaf"]: -(-row["n"] // rows) for row in counted.filter(F.col("n") > rows).collect()}
+
+
+def link_embeddings(embeddings: DataFrame, cosine: float = 0.9, split_rows: int = SPLIT_ROWS) -> DataFrame:
     """Link vectors whose cosine is at least ``cosine``.
 
     ``embeddings`` has ``vec_id`` and ``embedding``; other columns are ignored.  Returns per
@@ -150,6 +189,7 @@ def link_embeddings(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
     if not len(vectors):
         return embeddings.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     forest = spark.sparkContext.broadcast(grow_forest(vectors, embeddings.count()))
+    split = spark.sparkContext.broadcast(large_leaves(embeddings, forest, split_rows))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,10 +200,16 @@ def link_embeddings(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
                 order = np.argsort(row, kind="stable")
                 row, leaf = row[order], leaf[order]
                 own = np.split(leaf, np.nonzero(np.diff(row))[0] + 1) if len(row) else []
+                ids = part.column("vec_id").to_numpy()[at]
+                blocks = np.array([split.value.get(x, 1) for x in leaf.tolist()], np.int64)
+                dealt, pair, side = block_pairs(ids[row], blocks)
+                row, leaf = row[dealt], leaf[dealt]
                 yield pa.record_batch(
                     {
-                        "vec_id": part.column("vec_id").take(pa.array(at[row])),
+                        "vec_id": pa.array(ids[row]),
                         "leaf": pa.array(leaf),
+                        "pair": pa.array(pair),
+                        "side": pa.array(side),
                         "leaves": pa.array([own[r] for r in row], pa.list_(pa.int64())),
                         "vector": pa.array([found[r].tobytes() for r in row], pa.binary()),
                     }
@@ -173,15 +219,16 @@ def link_embeddings(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
         table = pa.Table.from_batches(list(batches))
         ids = table.column("vec_id").to_numpy()
         found = np.frombuffer(b"".join(table.column("vector").to_pylist())).reshape(len(ids), -1)
-        links, smallest = compare_leaf(key[0].as_py(), ids, found, table.column("leaves").to_pylist(), cosine)
+        leaves, sides = table.column("leaves").to_pylist(), table.column("side").to_numpy()
+        links, smallest = compare_leaf(key[0].as_py(), ids, found, leaves, sides, cosine)
         kept = links.astype(bool) | (smallest != ids)
         yield pa.record_batch(
             {"vec_id": pa.array(ids[kept]), "links": pa.array(links[kept]), "smallest": pa.array(smallest[kept])}
         )
 
-    placed = embeddings.mapInArrow(send, "vec_id long, leaf long, leaves array<long>, vector binary")
+    placed = embeddings.mapInArrow(send, "vec_id long, leaf long, pair long, side long, leaves array<long>, vector binary")
     linked = materialize(
-        placed.groupBy("leaf").applyInArrow(compare, "vec_id long, links long, smallest long"), f"{workdir}/links"
+        placed.groupBy("leaf", "pair").applyInArrow(compare, "vec_id long, links long, smallest long"), f"{workdir}/links"
     )
     edges = linked.filter("vec_id != smallest").select(F.col("vec_id").alias("src"), F.col("smallest").alias("dst")).distinct()
     groups = connected_components(spark, edges, embeddings.select(F.col("vec_id").alias("id")), f"{workdir}/components")
