@@ -18,6 +18,7 @@ under the session's checkpoint folder, which cuts the lineage and lets a stopped
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -200,44 +201,57 @@ def label_spreading_rules() -> tuple[Callable[[], Column], Callable[[Column], Co
     return send, merge, update
 
 
+def _label_votes(edges: EdgeStore, state: DataFrame) -> DataFrame:
+    """(id, best, held): per vertex the most votes with their label, and the votes for its own."""
+    votes = (
+        edges.out_edges(state)
+        .groupBy(F.col("dst").alias("id"), F.col("label"))
+        .agg(F.sum("w").alias("votes"))
+        .join(state.withColumnRenamed("label", "own"), "id")
+    )
+    return votes.groupBy("id").agg(
+        F.max(F.struct("votes", (-F.col("label")).alias("neg"))).alias("best"),
+        F.sum(F.when(F.col("label") == F.col("own"), F.col("votes")).otherwise(0)).alias("held"),
+    )
+
+
 def label_propagation_communities(
     spark: SparkSession,
     vertices: DataFrame,
     edges: DataFrame,
-    max_rounds: int,
+    joint_rounds: int,
     snapshots: RoundSnapshots,
 ) -> DataFrame:
     """(id, community): seedless label propagation over the undirected graph.
 
-    Every vertex starts with its own id and repeatedly adopts the label carried by most of its
-    neighbours (parallel edges weigh more, self-loops are ignored), ties to the smallest label;
-    a vertex without neighbours keeps its own.  Stops when no label changes or after
-    ``max_rounds``.  The vote is two ``groupBy`` steps -- count per (vertex, label), then the
-    best label per vertex -- so a hub's vote never sits in one buffer.
+    Every vertex starts with its own id and adopts the label that most of its neighbours carry
+    (parallel edges weigh more, self-loops are ignored, ties go to the smallest label) when that
+    label has more votes than its own; a vertex without neighbours keeps its own.  The loop ends
+    when no vertex wants to change.
+
+    In the first ``joint_rounds`` rounds all of them change at once, which is fast but can swing
+    to and fro.  After that a vertex waits while a neighbour that also wants to change has a
+    higher priority, drawn anew each round.  No two neighbours then change together, so every change
+    adds to the weight of edges within communities, and the loop must end.
     """
     links = edges.filter(F.col("src") != F.col("dst")).select("src", "dst")
     both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     weighted = build_edge_store(
         spark, both.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w")), snapshots.root + "/links"
     )
+    wishes = RoundSnapshots(spark, snapshots.root + "/wishes")
     state = snapshots.write(vertices.select("id", F.col("id").alias("label")), 0)
-    for r in range(1, max_rounds + 1):
-        votes = (
-            weighted.out_edges(state)
-            .groupBy(F.col("dst").alias("id"), F.col("label"))
-            .agg(F.sum("w").alias("votes"))
+    for r in itertools.count(1):
+        priority = F.struct(F.xxhash64("id", F.lit(r)), "id").alias("priority")
+        wanted = _label_votes(weighted, state).filter(F.col("best.votes") > F.col("held"))
+        if not wishes.write_counted(wanted.select("id", (-F.col("best.neg")).alias("wish"), priority), r):
+            return state.select("id", F.col("label").alias("community"))
+        moves = wishes.read(r)
+        if r > joint_rounds:
+            rivals = weighted.out_edges(moves.select("id", "priority")).groupBy(F.col("dst").alias("id")).agg(
+                F.max("priority").alias("rival")
+            )
+            moves = moves.join(rivals, "id", "left").filter("rival IS NULL OR priority > rival")
+        state = snapshots.write(
+            state.join(moves.select("id", "wish"), "id", "left").select("id", F.coalesce("wish", "label").alias("label")), r
         )
-        best = votes.groupBy("id").agg(
-            F.max(F.struct(F.col("votes"), (-F.col("label")).alias("neg"))).alias("b")
-        )
-        nxt = state.join(best, "id", "left").select(
-            "id", F.coalesce(-F.col("b.neg"), F.col("label")).alias("label")
-        )
-        written = snapshots.write(nxt, r)
-        changed = written.join(state.withColumnRenamed("label", "old"), "id").filter(
-            F.col("label") != F.col("old")
-        )
-        state = written
-        if changed.isEmpty():
-            break
-    return state.select("id", F.col("label").alias("community"))

@@ -197,11 +197,14 @@ def points_profile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def kmeans_free_init(spark: SparkSession, root: str, k: int = 100, seed: int = 42) -> DataFrame:
-    """(cid, x, y, n): k clusters fitted without given centroids.
+def kmeans_free_init(
+    spark: SparkSession, root: str, k: int = 100, seed: int = 42, max_rounds: int = 500
+) -> DataFrame:
+    """(cid, x, y, n, converged): k clusters fitted without given centroids.
 
     Uses Spark ML's k-means with k-means|| initialisation (a distributed k-means++ variant), so
-    both the seeding and the Lloyd iterations run as Spark jobs.
+    both the seeding and the Lloyd iterations run as Spark jobs.  ``converged`` tells whether the
+    centroids had settled before ``max_rounds`` iterations were over.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -209,7 +212,7 @@ def kmeans_free_init(spark: SparkSession, root: str, k: int = 100, seed: int = 4
     usable = km.usable_points(tables.points(spark, root).select("x", "y"))
     finite = usable.filter(~F.isnan("x") & ~F.isnan("y"))
     features = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(finite)
-    model = KMeans(k=k, seed=seed, initMode="k-means||", maxIter=20).fit(features)
+    model = KMeans(k=k, seed=seed, initMode="k-means||", maxIter=max_rounds).fit(features)
     centres = [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())]
     counts = (
         model.transform(features)
@@ -218,7 +221,11 @@ def kmeans_free_init(spark: SparkSession, root: str, k: int = 100, seed: int = 4
     )
     frame = spark.createDataFrame(centres, "cid bigint, x double, y double")
     return frame.join(counts, "cid", "left").select(
-        "cid", "x", "y", F.coalesce(F.col("n"), F.lit(0)).alias("n")
+        "cid",
+        "x",
+        "y",
+        F.coalesce(F.col("n"), F.lit(0)).alias("n"),
+        F.lit(model.summary.numIter < max_rounds).alias("converged"),
     )
 
 

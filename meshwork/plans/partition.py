@@ -376,6 +376,52 @@ def pregel_cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
     return gr.cluster_sizes(pregel_partition(spark, root))
 
 
+PARTITIONED_GRAPH_EXPORT_SQL = f"""
+WITH lab AS ({PREGEL_PARTITION_SQL}),
+e AS (SELECT s.cluster, u.dst, t.cluster AS dst_cluster
+      FROM (SELECT vertex_id, unnest(adjacent) AS dst FROM adjacency_lists) u
+      JOIN lab s ON s.id = u.vertex_id JOIN lab t ON t.id = u.dst)
+SELECT lab.cluster, count(*) AS n_vertices,
+       (SELECT count(*) FROM e WHERE e.cluster = lab.cluster) AS n_edges,
+       (SELECT count(DISTINCT dst) FROM e WHERE e.cluster = lab.cluster AND dst_cluster <> e.cluster) AS n_border
+FROM lab GROUP BY lab.cluster
+"""
+
+
+def export_clusters(spark: SparkSession, adj: DataFrame, labels: DataFrame, path: str) -> DataFrame:
+    """Write the graph divided by cluster under the new folder ``path`` and return the size of each
+    part: (cluster, n_vertices, n_edges, n_border).
+
+    ``labels`` has id and cluster.  ``vertices`` (id), ``edges`` (src, dst, of the cluster's
+    vertices) and ``border`` (id and its home cluster: targets outside) are each partitioned by
+    cluster, so a job that reads one cluster opens that cluster's files alone.
+    """
+    labels = materialize(labels.select("id", "cluster"), f"{path}/labels")
+    source = labels.select(F.col("id").alias("src"), "cluster")
+    target = labels.select(F.col("id").alias("dst"), F.col("cluster").alias("home"))
+    edges = materialize(gr.graph_edges_of(adj).join(source, "src").join(target, "dst"), f"{path}/labelled")
+    parts = {
+        "vertices": labels,
+        "edges": edges.select("src", "dst", "cluster"),
+        "border": edges.filter("home != cluster").select(F.col("dst").alias("id"), "home", "cluster").distinct(),
+    }
+    sizes = []
+    for name, part in parts.items():
+        # A rebalanced write gives a small cluster one file and splits a large one.
+        part.hint("rebalance", "cluster").write.partitionBy("cluster").parquet(f"{path}/{name}")
+        written = spark.read.schema(part.schema).parquet(f"{path}/{name}")
+        sizes.append(written.groupBy("cluster").agg(F.count(F.lit(1)).alias(f"n_{name}")))
+    vertices, edges, border = sizes
+    return vertices.join(edges, "cluster", "left").join(border, "cluster", "left").na.fill(0, ["n_edges", "n_border"])
+
+
+def partitioned_graph_export(spark: SparkSession, root: str) -> DataFrame:
+    """(cluster, n_vertices, n_edges, n_border) of the graph written cluster by cluster."""
+    return export_clusters(
+        spark, _adjacency(spark, root), pregel_partition(spark, root), fresh_dir(spark, "clusters")
+    )
+
+
 def seed_partition_until_stable(spark: SparkSession, root: str) -> DataFrame:
     """(id, cluster): keep-every-vertex spreading run until no label changes."""
     adj = _adjacency(spark, root)
@@ -450,12 +496,13 @@ def propagate_labels(spark: SparkSession, root: str, rounds: int = PREGEL_ROUNDS
     return state.select("id", F.col("value").alias("cluster"))
 
 
-def label_propagation_communities(spark: SparkSession, root: str, max_rounds: int = 10) -> DataFrame:
-    """(id, community): seedless label propagation over the undirected adjacency graph."""
+def label_propagation_communities(spark: SparkSession, root: str, joint_rounds: int = 10) -> DataFrame:
+    """(id, community): seedless label propagation over the undirected adjacency graph, run until
+    every vertex carries a label that is among the most common of its neighbours."""
     adj = _adjacency(spark, root)
     work_root = fresh_dir(spark, "communities")
     return pt.label_propagation_communities(
-        spark, gr.all_vertices(adj), gr.graph_edges_of(adj), max_rounds,
+        spark, gr.all_vertices(adj), gr.graph_edges_of(adj), joint_rounds,
         RoundSnapshots(spark, f"{work_root}/state"),
     )
 

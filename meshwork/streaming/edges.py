@@ -38,14 +38,23 @@ def deduplicated_edges(
 STREAM_DEDUPE_EDGES_SQL = "SELECT DISTINCT edge_id, src, dst, created_at FROM graph_edges"
 
 
-def stream_dedupe_edges(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """Forward each edge_id once into an output table (exactly-once file sink) and return it."""
-    out, checkpoint = fresh_dir(spark, "edges-once"), fresh_dir(spark, "edges-once-ck")
+def forward_edges_once(
+    spark: SparkSession, root: str, out: str, checkpoint: str, max_files: int | None = None
+) -> DataFrame:
+    """Forward each edge_id once into the table ``out`` (exactly-once file sink) and return it.
+    Calling again with the same two folders forwards only what has arrived since."""
     edges = deduplicated_edges(spark, root, max_files=max_files).select("edge_id", "src", "dst", "created_at")
     run_to_end(edges.writeStream.format("parquet").outputMode("append"), checkpoint, out)
     return spark.read.parquet(out)
 
 
+def stream_dedupe_edges(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """(edge_id, src, dst, created_at): each edge once, forwarded from the stream."""
+    return forward_edges_once(
+        spark, root, fresh_dir(spark, "edges-once"), fresh_dir(spark, "edges-once-ck"), max_files
+    )
+
+
 # ----------------------------------------------------------------------------------------------
 
 DEGREE_LOG_SCHEMA = T.StructType(
@@ -112,10 +121,12 @@ GROUP BY id
 """
 
 
-def stream_first_seen_vertices(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """(id, first_seen, n_edges): earliest created_at of each vertex (late rows included) and
-    the number of distinct edges naming it."""
-    log = EpochLog(spark, fresh_dir(spark, "first-seen"), FIRST_SEEN_SCHEMA)
+def maintain_first_seen(
+    spark: SparkSession, root: str, table_root: str, checkpoint: str, max_files: int | None = None
+) -> DataFrame:
+    """Bring the first sightings under ``table_root`` up to date with the edge stream and return
+    them.  Calling again with the same two folders goes on where the last call stopped."""
+    log = EpochLog(spark, table_root, FIRST_SEEN_SCHEMA)
     ends = deduplicated_edges(spark, root, max_files=max_files).select(
         F.explode(F.array_distinct(F.filter(F.array("src", "dst"), lambda x: x.isNotNull()))).alias("id"),
         "created_at",
@@ -125,11 +136,19 @@ def stream_first_seen_vertices(spark: SparkSession, root: str, max_files: int |
     )
     run_to_end(
         seen.writeStream.outputMode("update").foreachBatch(lambda df, epoch: log.write(df, epoch)),
-        fresh_dir(spark, "first-seen-ck"),
+        checkpoint,
     )
     return log.latest_by_key(["id"])
 
 
+def stream_first_seen_vertices(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """(id, first_seen, n_edges): earliest created_at of each vertex (late rows included) and
+    the number of distinct edges naming it."""
+    return maintain_first_seen(
+        spark, root, fresh_dir(spark, "first-seen"), fresh_dir(spark, "first-seen-ck"), max_files
+    )
+
+
 # ----------------------------------------------------------------------------------------------
 
 HOUR_EDGE_SCHEMA = T.StructType(

@@ -38,10 +38,13 @@ SELECT m.i, n.j, sum(m.v * n.v) AS v FROM m JOIN n USING (k) GROUP BY m.i, n.j
 """
 
 
-def stream_matrix_product(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """(i, j, v) of the product of the distinct entries received."""
-    entries = EpochLog(spark, fresh_dir(spark, "stream-entries"), ENTRY_SCHEMA)
-    changes = EpochLog(spark, fresh_dir(spark, "stream-product"), CELL_SCHEMA)
+def maintain_matrix_product(
+    spark: SparkSession, root: str, table_root: str, checkpoint: str, max_files: int | None = None
+) -> DataFrame:
+    """Bring the product under ``table_root`` up to date with the entry stream and return it.
+    Calling again with the same two folders goes on where the last call stopped."""
+    entries = EpochLog(spark, f"{table_root}/entries", ENTRY_SCHEMA)
+    changes = EpochLog(spark, f"{table_root}/changes", CELL_SCHEMA)
 
     def apply(batch: DataFrame, epoch: int) -> None:
         earlier = entries.read(before=epoch).drop("_epoch")
@@ -55,8 +58,12 @@ def stream_matrix_product(spark: SparkSession, root: str, max_files: int | None
         changes.write(mx.sum_cells(products.select("i", "j", "v")), epoch)
 
     arriving = table_stream(spark, root, "matrix_entries", max_files).dropDuplicates(["entry_id"])
-    run_to_end(
-        arriving.writeStream.foreachBatch(apply),
-        fresh_dir(spark, "stream-product-ck"),
-    )
+    run_to_end(arriving.writeStream.foreachBatch(apply), checkpoint)
     return mx.sum_cells(changes.read().select("i", "j", "v"))
+
+
+def stream_matrix_product(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """(i, j, v) of the product of the distinct entries received."""
+    return maintain_matrix_product(
+        spark, root, fresh_dir(spark, "stream-product"), fresh_dir(spark, "stream-product-ck"), max_files
+    )

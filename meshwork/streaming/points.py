@@ -35,11 +35,12 @@ STREAM_POINT_ASSIGNMENT_SQL = (
 )
 
 
-def stream_point_assignment(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """(point_id, cid, distance) of each distinct arriving point with both coordinates, against
-    the fixed starting centroids (a bounded lookup compiled into the plan)."""
+def assign_arriving_points(
+    spark: SparkSession, root: str, out: str, checkpoint: str, max_files: int | None = None
+) -> DataFrame:
+    """Append the assignment of every new point to the table ``out`` and return it.  Calling
+    again with the same two folders assigns only what has arrived since."""
     centres = km.collect_centres(tables.centroids(spark, root))
-    out, checkpoint = fresh_dir(spark, "point-assign"), fresh_dir(spark, "point-assign-ck")
     points = km.usable_points(deduplicated_points(spark, root, max_files=max_files))
     assigned = km.assign_nearest(points.select("point_id", "x", "y"), centres)
     run_to_end(
@@ -48,6 +49,14 @@ def stream_point_assignment(spark: SparkSession, root: str, max_files: int | Non
     return spark.read.parquet(out)
 
 
+def stream_point_assignment(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """(point_id, cid, distance) of each distinct arriving point with both coordinates, against
+    the fixed starting centroids (a bounded lookup compiled into the plan)."""
+    return assign_arriving_points(
+        spark, root, fresh_dir(spark, "point-assign"), fresh_dir(spark, "point-assign-ck"), max_files
+    )
+
+
 CENTRE_SCHEMA = T.StructType(
     [
         T.StructField("cid", T.LongType()),
@@ -58,17 +67,19 @@ CENTRE_SCHEMA = T.StructType(
 )
 
 
-def stream_kmeans_online(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """(cid, x, y, n): centroids updated online, batch by batch, from the starting centroids.
+def maintain_centroids(
+    spark: SparkSession, root: str, table_root: str, checkpoint: str, max_files: int | None = None
+) -> DataFrame:
+    """Bring the centroids under ``table_root`` up to date with the point stream and return them.
 
     Each batch assigns its distinct usable points to the current centroids and moves every
     centroid to the running mean of all points it has been given so far (n counts them); a
     centroid that has received no point yet stays where it started.  The centroid table after
     each batch is written to an epoch log, so a replayed batch recomputes from the state before
-    it.
+    it, and a call with the same two folders goes on where the last one stopped.
     """
     start = km.collect_centres(tables.centroids(spark, root))
-    log = EpochLog(spark, fresh_dir(spark, "online-kmeans"), CENTRE_SCHEMA)
+    log = EpochLog(spark, table_root, CENTRE_SCHEMA)
 
     def state_before(epoch: int) -> list[tuple[int, float, float, int]]:
         earlier = log.read(before=epoch)
@@ -100,9 +111,16 @@ def stream_kmeans_online(spark: SparkSession, root: str, max_files: int | None =
 
     run_to_end(
         deduplicated_points(spark, root, max_files=max_files).select("x", "y").writeStream.foreachBatch(apply),
-        fresh_dir(spark, "online-kmeans-ck"),
+        checkpoint,
     )
     last = log.read().agg(F.max("_epoch")).first()[0]
     if last is None:
         return spark.createDataFrame([(c, x, y, 0) for c, x, y in start], CENTRE_SCHEMA)
     return log.read().filter(F.col("_epoch") == last).select("cid", "x", "y", "n")
+
+
+def stream_kmeans_online(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """(cid, x, y, n): centroids updated online, batch by batch, from the starting centroids."""
+    return maintain_centroids(
+        spark, root, fresh_dir(spark, "online-kmeans"), fresh_dir(spark, "online-kmeans-ck"), max_files
+    )

@@ -14,9 +14,11 @@ from meshwork.operators import kmeans as km
 from meshwork.operators import matrix as mx
 from meshwork.operators.components import connected_components
 from meshwork.operators.edgestore import build_edge_store
+from meshwork.operators.partition import label_propagation_communities as communities
 from meshwork.operators.partition import label_spreading_rules, propagate
 from meshwork.plans import partition as pp
 from meshwork.runtime import fresh_dir
+from meshwork.sources.snapshots import RoundSnapshots
 
 
 def edges_df(spark, pairs):
@@ -314,3 +316,16 @@ def test_convergence_report_rows(spark):
     points = spark.createDataFrame([(0.0, 0.0), (2.0, 0.0), (10.0, 0.0)], "x double, y double")
     report = convergence_report(points, [(0, 0.0, 0.0), (1, 9.0, 0.0), (2, 99.0, 0.0)])
     assert list(map(tuple, report.collect())) == [(1, 3, 5.0, 2, [2]), (2, 2, 2.0, 0, [])]
+
+
+def test_communities_settle_on_graphs_where_joint_changes_swing(spark, tmp_path):
+    # A cycle of even length and a star: all vertices changing at once never come to rest.
+    pairs = [(i, (i + 1) % 8) for i in range(8)] + [(20, i) for i in range(21, 27)] + [(30, 30)]
+    edges = spark.createDataFrame(pairs, "src long, dst long")
+    vertices = spark.createDataFrame([(i,) for i in sorted({x for p in pairs for x in p})], "id long")
+    found = communities(spark, vertices, edges, 2, RoundSnapshots(spark, str(tmp_path / "state")))
+    label = {r["id"]: r["community"] for r in found.collect()}
+    assert label[30] == 30 and len({label[i] for i in range(20, 27)}) == 1
+    for i in range(8):
+        around = [label[(i - 1) % 8], label[(i + 1) % 8]]
+        assert around.count(label[i]) == max(map(around.count, around))

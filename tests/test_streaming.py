@@ -62,6 +62,31 @@ def test_hourly_counts_go_on_after_a_restart(spark, oracles, tmp_path):
     assert rows_of(got.collect()) == oracle_for(oracles, "sf0.001").rows(se.STREAM_HOURLY_EDGE_COUNTS_SQL)
 
 
+@pytest.mark.parametrize(
+    "job,table,sql",
+    [
+        (se.forward_edges_once, "graph_edges", se.STREAM_DEDUPE_EDGES_SQL),
+        (se.maintain_first_seen, "graph_edges", se.STREAM_FIRST_SEEN_VERTICES_SQL),
+        (sp.assign_arriving_points, "points", sp.STREAM_POINT_ASSIGNMENT_SQL),
+        (sm.maintain_matrix_product, "matrix_entries", sm.STREAM_MATRIX_PRODUCT_SQL),
+        (sp.maintain_centroids, "points", None),
+    ],
+)
+def test_streams_go_on_after_a_restart(spark, oracles, tmp_path, job, table, sql):
+    source, root = tmp_path / "all", tmp_path / "landing"
+    folder = split_table(data_root("sf0.001"), str(source), table, 2)
+    split_table(data_root("sf0.001"), str(root), "centroids", 1)
+    os.makedirs(root / f"{table}.parquet")
+    for k in range(2):
+        shutil.copy(os.path.join(folder, f"part-{k:03d}.parquet"), root / f"{table}.parquet")
+        got = job(spark, str(root), str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    if sql is None:
+        usable = spark.read.parquet(str(root / f"{table}.parquet")).dropna(subset=["x", "y"])
+        assert sum(r["n"] for r in got.collect()) == usable.dropDuplicates(["point_id"]).count()
+    else:
+        assert rows_of(got.collect()) == oracle_for(oracles, "sf0.001").rows(sql)
+
+
 def test_degree_table_takes_later_days(spark, tmp_path):
     day = lambda d, src: (src, datetime.datetime(2026, 3, d))
     edges = lambda rows: spark.createDataFrame(rows, "src long, created_at timestamp_ntz")
