@@ -50,7 +50,7 @@ def _small_star(edges: DataFrame, path: str) -> DataFrame:
     return _normalise(neighbours.unionByName(centre))
 
 
-def _write_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+def write_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Write an edge set and return it with its size, observed during the write."""
     observation = Observation(f"edges_{uuid.uuid4().hex}")
     written = materialize(df.observe(observation, F.count(F.lit(1)).alias("n")), path)
@@ -68,11 +68,11 @@ def connected_components(
     pairs = edges.filter(F.col("src").isNotNull() & F.col("dst").isNotNull()).select(
         F.col("src").alias("a"), F.col("dst").alias("b")
     )
-    current, size = _write_counted(_normalise(pairs), f"{workdir}/step-0")
+    current, size = write_counted(_normalise(pairs), f"{workdir}/step-0")
     for step in itertools.count(1):
         at = f"{workdir}/step-{step}"
         large = materialize(_large_star(current, f"{at}-large-min"), f"{at}-large")
-        small, small_size = _write_counted(_small_star(large, f"{at}-small-min"), f"{at}-small")
+        small, small_size = write_counted(_small_star(large, f"{at}-small-min"), f"{at}-small")
         unchanged = small_size == size and small.join(current, ["u", "v"], "left_anti").isEmpty()
         current, size = small, small_size
         if unchanged:

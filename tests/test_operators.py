@@ -16,6 +16,7 @@ from meshwork.operators.components import connected_components
 from meshwork.operators.edgestore import build_edge_store
 from meshwork.operators.partition import label_propagation_communities as communities
 from meshwork.operators.partition import label_spreading_rules, propagate
+from meshwork.operators.strong import strongly_connected_components
 from meshwork.plans import partition as pp
 from meshwork.runtime import fresh_dir
 from meshwork.sources.snapshots import RoundSnapshots
@@ -329,3 +330,14 @@ def test_communities_settle_on_graphs_where_joint_changes_swing(spark, tmp_path)
     for i in range(8):
         around = [label[(i - 1) % 8], label[(i + 1) % 8]]
         assert around.count(label[i]) == max(map(around.count, around))
+
+
+def test_strong_components_of_cycles_joined_one_way(spark, tmp_path):
+    # Two cycles joined by a path, a cycle reached from a smaller id, and a tail.
+    pairs = [(5, 6), (6, 7), (7, 5), (7, 8), (8, 3), (3, 4), (4, 3), (1, 9), (9, 10), (10, 9), (4, 12), (2, 2), (5, None)]
+    edges = spark.createDataFrame(pairs, "src long, dst long")
+    vertices = spark.createDataFrame([(i,) for i in (*range(1, 11), 12)], "id long")
+    got = strongly_connected_components(edges, vertices, str(tmp_path / "work")).collect()
+    assert {r["id"]: r["component"] for r in got} == {
+        1: 1, 2: 2, 3: 3, 4: 3, 5: 5, 6: 5, 7: 5, 8: 8, 9: 9, 10: 9, 12: 12
+    }
