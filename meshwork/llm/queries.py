@@ -104,7 +104,7 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     document, as counts, a digest of the fixed formats and the list of all spans."""
     documents = _table(spark, root, "documents").select("doc_id", "text")
     found = pii.find_pii(documents, pii.train_span_model(documents)).select("doc_id", "pii")
-    base = F.filter("pii", lambda s: s["kind"] != "secret")
+    base = F.filter("pii", lambda s: s["kind"].isin(*pii.PATTERNS))
     spelled = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     kinds = F.transform("pii", lambda s: s["kind"])
     counts = [
