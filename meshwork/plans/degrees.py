@@ -261,12 +261,14 @@ def merge_degree_batch(current: DataFrame | None, delta: DataFrame) -> DataFrame
 
 
 def upsert_degrees_by_day(spark: SparkSession, edges: DataFrame, table_root: str) -> DataFrame:
-    """Add the edges of every day (UTC calendar day of created_at) not yet in a degree table.
-
-    The table is a series of versions under ``table_root``.  A call merges the counts of all
-    pending days into the latest version with one write, then adds one commit record naming the
-    new version and its days.  Days that have a record are skipped, so re-applying a committed
-    batch changes nothing, and a batch that failed before its record is simply applied again.
+    """Add the edges not yet counted in a degree table, by day (UTC calendar day of created_at).
+
+    ``edges`` holds, for every day it touches, all edges known so far.  The table is a series of
+    versions under ``table_root``, each with the rows it counted per day and source beside it.  A
+    call merges what exceeds the earlier counts into the latest version with one write, so edges
+    that arrive late for a counted day are added and re-applying a batch changes nothing.  Then it
+    adds one commit record naming the new version and its days; a batch that failed before its
+    record is simply applied again.
     """
     commits_dir = f"{table_root}/_commits"
     commits = len(list_children(spark, commits_dir))
@@ -274,13 +276,25 @@ def upsert_degrees_by_day(spark: SparkSession, edges: DataFrame, table_root: str
     records = [r["value"].split("\t") for r in spark.read.text(commits_dir).collect()] if commits else []
     current = spark.read.parquet(max((int(n), version) for n, _, version in records)[1]) if records else None
     day = F.coalesce(F.to_date("created_at").cast("string"), F.lit("none"))
-    dated = edges.select(day.alias("day"), F.col("src").alias("vertex"))
-    pending = sorted({r["day"] for r in dated.select("day").distinct().collect()} - {d for _, d, _ in records})
-    if pending:
-        delta = dated.filter(F.col("day").isin(pending)).groupBy("vertex").agg(F.count(F.lit(1)).alias("delta"))
-        version = new_attempt(f"{table_root}/versions")
+    counted = edges.groupBy(day.alias("day"), F.col("src").alias("vertex")).agg(F.count(F.lit(1)).alias("n"))
+    if records:
+        stored = set(list_children(spark, f"{table_root}/versions"))
+        versions = sorted({version for _, _, version in records})
+        if any(f"{version.rsplit('/', 1)[1]}-counts" not in stored for version in versions):
+            raise ValueError(f"{table_root} has no counts by day; build the table anew in an empty folder")
+        known = spark.read.parquet(*[f"{version}-counts" for version in versions])
+        known = known.groupBy(F.col("day").alias("d"), F.col("vertex").alias("v")).agg(F.sum("n").alias("before"))
+        same = (F.col("day") == F.col("d")) & F.col("vertex").eqNullSafe(F.col("v"))
+        more = (F.col("n") - F.coalesce("before", F.lit(0))).alias("n")
+        counted = counted.join(known, same, "left").select("day", "vertex", more).filter("n > 0")
+    version = new_attempt(f"{table_root}/versions")
+    counted.write.mode("errorifexists").parquet(f"{version}-counts")
+    added = spark.read.schema("day string, vertex long, n long").parquet(f"{version}-counts")
+    days = sorted(r["day"] for r in added.select("day").distinct().collect())
+    if days:
+        delta = added.groupBy("vertex").agg(F.sum("n").alias("delta"))
         merge_degree_batch(current, delta).write.mode("errorifexists").parquet(version)
-        lines = "".join(f"{commits}\t{d}\t{version}\n" for d in pending)
+        lines = "".join(f"{commits}\t{d}\t{version}\n" for d in days)
         write_marker(spark, f"{commits_dir}/commit-{commits:09d}", lines)
         current = spark.read.parquet(version)
     return spark.createDataFrame([], DEGREE_TABLE_SCHEMA) if current is None else current

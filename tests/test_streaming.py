@@ -96,6 +96,15 @@ def test_degree_table_takes_later_days(spark, tmp_path):
     assert rows_of(got.collect()) == rows_of([(5, 3), (8, 1), (None, 1)])
 
 
+def test_degree_table_takes_late_edges_of_counted_days(spark, tmp_path):
+    day = lambda d, src: (src, datetime.datetime(2026, 3, d))
+    edges = lambda rows: spark.createDataFrame(rows, "src long, created_at timestamp_ntz")
+    first, late = [day(1, 5), day(1, None), day(2, 5)], [day(1, 5), day(1, 7), day(1, None)]
+    for rows in (first, [*first, *late], [*first, *late], [day(3, 7)]):
+        got = pd.upsert_degrees_by_day(spark, edges(rows), str(tmp_path))
+    assert rows_of(got.collect()) == rows_of([(5, 3), (7, 2), (None, 2)])
+
+
 def test_late_edges_do_not_depend_on_the_time_zone(spark):
     # A clock change in New York lies between the two times.
     rows = [(1, datetime.datetime(2026, 3, 8, 3, 30)), (2, datetime.datetime(2026, 3, 8, 1, 40))]
