@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshwork.llm import embedlink, licenses, mixing, mixlm, pii, quality, simhash, tokenfile, urlfilter, wordbpe
+from meshwork.llm import embedlink, licenses, mixing, mixlm, piecebpe, pii, quality, simhash, tokenfile, urlfilter, wordbpe
 from meshwork.runtime import fresh_dir
 
 URL_RULES = [
@@ -60,6 +60,28 @@ def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return wordbpe.map_encoded(_table(spark, root, "documents"), definition, digests, schema)
 
 
+def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256): every text encoded with a SentencePiece
+    model and decoded again."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+
+    def digests(pieces: piecebpe.PieceModel, doc_ids: pa.Array, encoded: list[np.ndarray]) -> pa.RecordBatch:
+        spelled = (",".join(map(str, ids.tolist())).encode() for ids in encoded)
+        decoded = (pieces.decode(ids).encode() for ids in encoded)
+        return pa.record_batch(
+            {
+                "doc_id": doc_ids,
+                "n_tokens": pa.array(map(len, encoded), pa.int64()),
+                "ids_sha256": pa.array(hashlib.sha256(s).hexdigest() for s in spelled),
+                "decoded_sha256": pa.array(hashlib.sha256(d).hexdigest() for d in decoded),
+            }
+        )
+
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return piecebpe.map_encoded(_table(spark, root, "documents"), model, digests, schema)
+
+
 def quality_ratings(spark: SparkSession, root: str) -> DataFrame:
     """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept,
     probability) of every document."""
