@@ -13,12 +13,13 @@ is the bound that lets it be broadcast.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meshwork.operators.heavy import KeyCounts, count_keys
 from meshwork.operators.storage import bucketed_by_columns, materialize
 from meshwork.runtime import committed_attempt, new_attempt
 
@@ -34,21 +35,34 @@ STATE_ROW_BYTES = 16
 
 @dataclass
 class EdgeStore:
-    """Stored edges (``src``, ``salt``, ``dst`` and payload columns) and the hot-source table."""
+    """Stored edges (``src``, ``salt``, ``dst`` and payload columns) and the hot-source table, with
+    the number of edges and about how many different sources and targets they have."""
 
     edges: DataFrame
     hot: DataFrame
     has_hot: bool
     buckets: int
     rows: int
+    sources: int
+    targets: int
 
     def state_layout(self, spark: SparkSession) -> list[str] | None:
         """``["id"]`` when vertex state joined to these edges should be stored bucketed like
         them, else None.  Bucketing pays only when the state is too large to broadcast (the
         edge count bounds the vertices that can send or receive) and no source is salted."""
+        return None if self.has_hot or self.fits_broadcast(spark, self.rows) else ["id"]
+
+    @staticmethod
+    def fits_broadcast(spark: SparkSession, vertices: int) -> bool:
+        """Whether a table of so many vertices stays under the session's broadcast threshold."""
         threshold = int(spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
-        large = threshold < 0 or self.rows * STATE_ROW_BYTES > threshold
-        return ["id"] if large and not self.has_hot else None
+        return vertices * STATE_ROW_BYTES <= threshold
+
+    def towards(self, targets: DataFrame) -> EdgeStore:
+        """The edges that end in ``targets`` (column ``id``), a set small enough to broadcast; the
+        others are dropped while they are read."""
+        ends = F.broadcast(targets.select(F.col("id").alias("dst")))
+        return replace(self, edges=self.edges.join(ends, "dst", "left_semi"))
 
     def out_edges(self, senders: DataFrame) -> DataFrame:
         """Join ``senders`` (``id`` plus payload) to their out-edges: rows of ``dst`` plus the
@@ -63,24 +77,11 @@ class EdgeStore:
         return tagged.join(stored, ["id", "salt"]).drop("salt")
 
 
-def hot_sources(edges: DataFrame, buckets: int) -> tuple[int, list[tuple[int, int]]]:
-    """The edge count ``E`` and (src, fanout) of the sources owning more than ``E / buckets``
-    of the edges.
-
-    One aggregation over the per-source counts (partially aggregated) gives the total and the
-    largest count; only when some source is above the limit are those sources -- at most
-    ``buckets`` of them -- fetched.
-    """
-    degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
-    stats = degrees.agg(F.sum("n").alias("total"), F.max("n").alias("largest")).first()
-    if stats["total"] is None:
-        return 0, []
-    total = int(stats["total"])
-    limit = max(1, math.ceil(total / buckets))
-    if stats["largest"] <= limit:
-        return total, []
-    rows = degrees.filter(F.col("n") > limit).collect()
-    return total, [(int(r["src"]), min(buckets, math.ceil(r["n"] / limit))) for r in rows]
+def hot_sources(counts: KeyCounts, buckets: int) -> list[tuple[int, int]]:
+    """(src, fanout) of the sources owning more than ``E / buckets`` of the ``E`` edges."""
+    limit = max(1, math.ceil(counts.rows / buckets))
+    hot = {src: n for src, n in counts.frequent.items() if n > limit}
+    return [(src, min(buckets, math.ceil(n / limit))) for src, n in sorted(hot.items())]
 
 
 def build_edge_store(
@@ -97,10 +98,12 @@ def build_edge_store(
     edges = materialize(edges, new_attempt(plain)) if location is None else spark.read.parquet(location)
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    total, hot_rows = hot_sources(edges, buckets)
+    sources, targets = count_keys((edges, "src"), (edges, "dst"))
+    sizes = (buckets, sources.rows, sources.distinct, targets.distinct)
+    hot_rows = hot_sources(sources, buckets)
     hot = spark.createDataFrame(hot_rows, HOT_SCHEMA)
     if not hot_rows:
-        return EdgeStore(bucketed_by_columns(edges, ["src"], path, buckets), hot, False, buckets, total)
+        return EdgeStore(bucketed_by_columns(edges, ["src"], path, buckets), hot, False, *sizes)
     salt = (
         F.when(F.col("fanout").isNull(), F.lit(0))
         .otherwise(F.pmod(F.xxhash64("dst"), F.col("fanout")))
@@ -110,4 +113,4 @@ def build_edge_store(
         "src", salt.alias("salt"), *[c for c in edges.columns if c != "src"]
     )
     stored = bucketed_by_columns(salted, ["src", "salt"], f"{path}-salted", buckets)
-    return EdgeStore(stored, hot, True, buckets, total)
+    return EdgeStore(stored, hot, True, *sizes)

@@ -8,10 +8,13 @@ cell whose products sum to zero is still returned.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meshwork.operators.combine import single_row
+from meshwork.operators.heavy import count_keys
 
 
 def operands(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -30,20 +33,28 @@ def products_per_index(m: DataFrame, n: DataFrame) -> DataFrame:
     return m_keys.join(n_keys, "k")
 
 
-def hot_indices(m: DataFrame, n: DataFrame, parts: int) -> DataFrame:
+def hot_indices(m: DataFrame, n: DataFrame, parts: int) -> list[tuple[int, int, int]]:
     """(k, rows, cols): inner indices that form more than one ``parts``-th of all products, with
     the grid of ``rows x cols`` blocks to cut their products into.
 
-    There are fewer than ``parts`` such indices, which bounds the table.  The grid gives every
-    block about ``total / parts`` products and cuts the longer side more often.
+    There are fewer than ``parts`` such indices.  The grid gives every block about ``total /
+    parts`` products and cuts the longer side more often.  The counts come from a sketch of each
+    side, which one job takes in one pass; they steer how even the tasks are, never the result.
     """
-    counts = products_per_index(m, n).withColumn("products", F.col("cm").cast("double") * F.col("cn"))
-    share = counts.agg(F.sum("products") / F.lit(parts)).scalar()
-    blocks = F.ceil(F.col("products") / share)
-    rows = F.least(F.col("cm"), F.greatest(F.lit(1), F.ceil(F.sqrt(blocks * F.col("cm") / F.col("cn")))))
-    hot = counts.filter(F.col("products") > share).select("k", "cn", blocks.alias("b"), rows.alias("rows"))
-    cols = F.least(F.col("cn"), F.ceil(F.col("b") / F.col("rows")))
-    return hot.select("k", F.col("rows").cast("int").alias("rows"), cols.cast("int").alias("cols"))
+    left, right = count_keys((m, "j"), (n, "i"))
+    counts = {
+        k: (left.frequent.get(k, left.typical), right.frequent.get(k, right.typical))
+        for k in left.frequent.keys() | right.frequent.keys()
+    }
+    others = max(0, min(left.distinct, right.distinct) - len(counts))
+    total = sum(cm * cn for cm, cn in counts.values()) + others * left.typical * right.typical
+    hot = []
+    for k, (cm, cn) in sorted(counts.items()):
+        blocks = math.ceil(parts * cm * cn / total) if total else 0
+        if blocks > 1:
+            rows = min(math.ceil(cm), max(1, math.ceil(math.sqrt(blocks * cm / cn))))
+            hot.append((k, rows, min(math.ceil(cn), math.ceil(blocks / rows))))
+    return hot
 
 
 def partial_products(m: DataFrame, n: DataFrame) -> DataFrame:
@@ -53,8 +64,14 @@ def partial_products(m: DataFrame, n: DataFrame) -> DataFrame:
     grid row and is repeated for every grid column, an N entry the other way round, so each pair
     meets in exactly one block and the index's products are formed by many tasks.
     """
-    parts = int(m.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = F.broadcast(hot_indices(m, n, parts))
+    spark = m.sparkSession
+    left = m.select("i", F.col("j").alias("k"), F.col("v").alias("a"))
+    right = n.select(F.col("i").alias("k"), "j", F.col("v").alias("b"))
+    product = (F.col("a") * F.col("b")).alias("v")
+    grid = hot_indices(m, n, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if not grid:
+        return left.join(right, "k").select("i", "k", "j", product)
+    hot = F.broadcast(spark.createDataFrame(grid, "k long, rows int, cols int"))
 
     def blocks(entries: DataFrame, other: str, own: str, fixed: str, spread: str) -> DataFrame:
         every = F.sequence(F.lit(0), F.coalesce(F.col(spread), F.lit(1)) - 1)
@@ -63,11 +80,9 @@ def partial_products(m: DataFrame, n: DataFrame) -> DataFrame:
             "k", other, own, mine.alias(f"_{fixed}"), F.explode(every).alias(f"_{spread}")
         )
 
-    left = blocks(m.select("i", F.col("j").alias("k"), F.col("v").alias("a")), "i", "a", "rows", "cols")
-    right = blocks(n.select(F.col("i").alias("k"), "j", F.col("v").alias("b")), "j", "b", "cols", "rows")
-    return left.join(right, ["k", "_rows", "_cols"]).select(
-        "i", "k", "j", (F.col("a") * F.col("b")).alias("v")
-    )
+    left = blocks(left, "i", "a", "rows", "cols")
+    right = blocks(right, "j", "b", "cols", "rows")
+    return left.join(right, ["k", "_rows", "_cols"]).select("i", "k", "j", product)
 
 
 def sum_cells(entries: DataFrame, keys: tuple[str, ...] = ("i", "j")) -> DataFrame:

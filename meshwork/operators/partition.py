@@ -6,7 +6,8 @@ Edges follow their direction and labels advance one hop per round.
   the targets of the round ``r-1`` frontier that were not reached before; each takes the largest
   label among its frontier in-neighbours.  A still-unlabelled vertex can only hear from vertices
   labelled in the previous round, so this equals resending every label every round, but each
-  round only touches the frontier's out-edges.  The label is the largest seed id among the seeds
+  round only touches the frontier's out-edges.  When few vertices are left without a label, the
+  round is turned around: they ask the frontier, and only edges that lead to them are followed.  The label is the largest seed id among the seeds
   nearest to the vertex, and the round number is its hop distance.
 * **Pruning loop** (:func:`pruning_partition`) -- every surviving vertex sends its label each
   round, and a vertex survives only if it received a message from a survivor.
@@ -32,10 +33,15 @@ from meshwork.operators.graph import (
     merge_max_label,
 )
 from meshwork.operators.edgestore import EdgeStore, build_edge_store
+from meshwork.operators.storage import materialize
 from meshwork.runtime import fresh_dir
 from meshwork.sources.snapshots import RoundSnapshots
 
 
+# Edges that turning a round around must save, to be worth a pass over the edges' targets.
+LEAST_SAVING = 5_000_000
+
+
 def distinct_edges(edges: DataFrame) -> DataFrame:
     """(src, dst) pairs; parallel edges do not change who hears from whom."""
     return edges.select("src", "dst").distinct()
@@ -47,12 +53,11 @@ class Frontier:
 
     snapshots: RoundSnapshots
     last_round: int
+    turned: list[int]  # rounds in which the unlabelled vertices asked the frontier
 
     def reached(self) -> DataFrame:
         """(id, cluster, depth) of every vertex reached, seeds at depth 0."""
-        spark = self.snapshots.spark
-        paths = [self.snapshots.path(r) for r in range(self.last_round + 1)]
-        return spark.read.parquet(*paths)
+        return self.snapshots.read_up_to(self.last_round)
 
 
 def grow_from_seeds(
@@ -62,6 +67,7 @@ def grow_from_seeds(
     max_rounds: int | None,
     snapshots: RoundSnapshots,
     stop_after: int | None = None,
+    least_saving: int = LEAST_SAVING,
 ) -> Frontier:
     """Multi-source breadth-first growth from ``seeds`` (column ``id``), one hop per round.
 
@@ -69,33 +75,46 @@ def grow_from_seeds(
     loop runs until a round reaches no new vertex.  If complete snapshots already exist under
     ``snapshots`` the loop resumes after the latest one; rounds beyond ``max_rounds`` are unused.  ``stop_after`` ends the run once that
     round is durable (used to stop a job part-way).
+
+    A round is turned around when that is estimated to save at least ``least_saving`` edges and the
+    unlabelled vertices are few enough to broadcast.
     """
     latest = snapshots.latest()
     if latest is None:
         start = seeds.select("id").distinct().select(
             "id", F.col("id").alias("cluster"), F.lit(0).alias("depth")
         )
-        size = snapshots.write_counted(start, 0)
+        size = reached = snapshots.write_counted(start, 0)
         latest = 0
     else:
         latest = latest if max_rounds is None else min(latest, max_rounds)
-        size = 0 if snapshots.read(latest).isEmpty() else 1
+        size, reached = snapshots.read(latest).count(), snapshots.read_up_to(latest).count()
     r = latest
+    unlabelled, turned = None, []
     while (max_rounds is None or r < max_rounds) and (stop_after is None or r < stop_after):
         if size == 0:
             break
         frontier = snapshots.read(r)
-        reached_ids = spark.read.parquet(*[snapshots.path(q) for q in range(r + 1)]).select("id")
-        messages = edges.out_edges(frontier.select("id", "cluster"))
-        new = (
-            messages.groupBy(F.col("dst").alias("id"))
-            .agg(F.max("cluster").alias("cluster"))
-            .join(reached_ids, "id", "left_anti")
-            .withColumn("depth", F.lit(r + 1))
-        )
-        size = snapshots.write_counted(new, r + 1)
+        reached_ids = snapshots.read_up_to(r).select("id")
+        left = max(0, edges.targets - reached)
+        followed, asked = size / max(1, edges.sources), left / max(1, edges.targets)
+        if (followed - asked) * edges.rows >= least_saving and edges.fits_broadcast(spark, left):
+            if unlabelled is None:
+                unlabelled = edges.edges.select(F.col("dst").alias("id")).distinct()
+            unlabelled = materialize(
+                unlabelled.join(reached_ids, "id", "left_anti"), fresh_dir(spark, "unlabelled")
+            )
+            turned.append(r + 1)
+            messages = edges.towards(unlabelled).out_edges(frontier.select("id", "cluster"))
+            new = messages.groupBy(F.col("dst").alias("id")).agg(F.max("cluster").alias("cluster"))
+        else:
+            messages = edges.out_edges(frontier.select("id", "cluster"))
+            new = messages.groupBy(F.col("dst").alias("id")).agg(F.max("cluster").alias("cluster"))
+            new = new.join(reached_ids, "id", "left_anti")
+        size = snapshots.write_counted(new.withColumn("depth", F.lit(r + 1)), r + 1)
+        reached += size
         r += 1
-    return Frontier(snapshots, r)
+    return Frontier(snapshots, r, turned)
 
 
 def bfs_assignment(line_ids: DataFrame, reached: DataFrame) -> DataFrame:

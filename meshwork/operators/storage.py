@@ -12,10 +12,9 @@ from meshwork.runtime import committed_attempt, new_attempt
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder ``path`` and return the written copy (lineage
-    ends at the files)."""
-    spark = df.sparkSession
+    ends at the files).  Its schema is known, so reading it back starts no job."""
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _table_name() -> str:

@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meshwork.operators.storage import read_bucketed, write_bucketed
 from meshwork.runtime import committed_attempt, list_children, new_attempt, write_marker
@@ -41,6 +42,7 @@ class RoundSnapshots:
         if bucket_by and buckets is None:
             buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.buckets = buckets
+        self._written: dict[int, T.StructType] = {}  # rounds of this run, whose schema is known
 
     def folder(self, round_no: int) -> str:
         return f"{self.root}/round={round_no:05d}"
@@ -67,6 +69,7 @@ class RoundSnapshots:
             write_bucketed(df, self.bucket_by, new_attempt(folder, f"b{self.buckets}-"), self.buckets)
         else:
             df.write.mode("errorifexists").parquet(new_attempt(folder))
+        self._written[round_no] = df.schema
 
     def write(self, df: DataFrame, round_no: int) -> DataFrame:
         """Write round ``round_no`` and return it read back."""
@@ -81,11 +84,17 @@ class RoundSnapshots:
         return int(observation.get["rows"])
 
     def read(self, round_no: int) -> DataFrame:
-        location = self.path(round_no)
-        plain = self.spark.read.parquet(location)
-        if not self.bucket_by or f"/attempt-b{self.buckets}-" not in location:
+        return self._read([self.path(round_no)], self._written.get(round_no))
+
+    def read_up_to(self, round_no: int) -> DataFrame:
+        """All rows of the rounds 0 to ``round_no``."""
+        return self._read([self.path(r) for r in range(round_no + 1)], self._written.get(round_no))
+
+    def _read(self, paths: list[str], schema: T.StructType | None) -> DataFrame:
+        plain = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
+        if len(paths) > 1 or not self.bucket_by or f"/attempt-b{self.buckets}-" not in paths[0]:
             return plain
-        return read_bucketed(self.spark, plain.schema, self.bucket_by, location, self.buckets)
+        return read_bucketed(self.spark, plain.schema, self.bucket_by, paths[0], self.buckets)
 
     def is_complete(self, round_no: int) -> bool:
         return committed_attempt(self.spark, self.folder(round_no)) is not None

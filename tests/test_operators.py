@@ -14,8 +14,9 @@ from meshwork.operators import kmeans as km
 from meshwork.operators import matrix as mx
 from meshwork.operators.components import connected_components
 from meshwork.operators.edgestore import build_edge_store
+from meshwork.operators.heavy import TRACKED, count_keys
 from meshwork.operators.partition import label_propagation_communities as communities
-from meshwork.operators.partition import label_spreading_rules, propagate
+from meshwork.operators.partition import grow_from_seeds, label_spreading_rules, propagate
 from meshwork.operators.strong import strongly_connected_components
 from meshwork.plans import partition as pp
 from meshwork.runtime import fresh_dir
@@ -174,6 +175,28 @@ def test_edge_store_salts_a_hot_source(spark):
     assert got == sorted([(0, k, 9) for k in range(1, 201)] + [(300, 301, 8)])
 
 
+def test_unlabelled_vertices_ask_a_large_frontier(spark):
+    # Three layers of 60, 60 and 5 vertices, each linked to all of its own layer and the next.
+    layers = [[0], range(100, 160), range(200, 260), range(300, 305)]
+    pairs = [(a, b) for here, there in zip(layers, layers[1:]) for a in here for b in [*here, *there]]
+    store = build_edge_store(spark, edges_df(spark, pairs), fresh_dir(spark, "turn"), buckets=4)
+    seeds = spark.createDataFrame([(0,)], "id bigint")
+
+    def grow(least_saving):
+        rounds = RoundSnapshots(spark, fresh_dir(spark, "grow"))
+        found = grow_from_seeds(spark, store, seeds, None, rounds, least_saving=least_saving)
+        return found, sorted(map(tuple, found.reached().collect()))
+
+    pushed, expected = grow(10**9)
+    turned, got = grow(100)
+    assert got == expected and len(got) == 126 and pushed.turned == []
+    assert 3 in turned.turned  # the layer of 60 against 5 vertices that are left
+    frontier = turned.snapshots.read(2)
+    left = spark.createDataFrame([(i,) for i in layers[3]], "id bigint")
+    assert store.towards(left).out_edges(frontier).count() == 60 * 5
+    assert store.out_edges(frontier).count() == 60 * 65
+
+
 def test_edge_store_join_keeps_stored_edges_in_place(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
@@ -295,13 +318,32 @@ def test_hot_inner_index_is_cut_into_blocks(spark):
     # Index 0 forms 60 * 40 of the products, the others one each.
     m = spark.createDataFrame([(i, 0, 1.0) for i in range(60)] + [(5, k, 2.0) for k in range(1, 9)], "i bigint, j bigint, v double")
     n = spark.createDataFrame([(0, j, 1.0) for j in range(40)] + [(k, 3, 2.0) for k in range(1, 9)], "i bigint, j bigint, v double")
-    hot = mx.hot_indices(m, n, 8).collect()
-    assert [r["k"] for r in hot] == [0] and hot[0]["rows"] * hot[0]["cols"] >= 8
+    ((k, rows, cols),) = mx.hot_indices(m, n, 8)
+    assert k == 0 and rows * cols >= 8
     got = {(r["i"], r["j"]): r["v"] for r in mx.matmul(m, n).collect()}
     assert len(got) == 2400 and got[5, 3] == 33.0 and got[0, 0] == 1.0
     assert mx.partial_products(m, n).count() == 2408
 
 
+def test_even_inner_indices_are_not_cut(spark):
+    m = spark.range(4000).selectExpr("id AS i", "id % 100 AS j", "1D AS v")
+    n = spark.range(3000).selectExpr("id % 100 AS i", "id AS j", "1D AS v")
+    assert mx.hot_indices(m, n, 8) == []
+    assert mx.hot_indices(m.limit(0), n, 8) == mx.hot_indices(m.limit(0), n.limit(0), 8) == []
+    assert mx.partial_products(m, n).count() == 100 * 40 * 30
+
+
+def test_frequent_keys_are_found_among_more_keys_than_counters(spark):
+    # Key -1 has a fifth of the rows and -2 a hundredth; the others have one row each.
+    rows = spark.range(100_000).selectExpr("CASE WHEN id % 5 = 0 THEN -1 WHEN id % 100 = 1 THEN -2 ELSE id END AS k")
+    nulls = spark.range(50).selectExpr("CAST(NULL AS BIGINT) AS k")
+    (counts,) = count_keys((rows.unionByName(nulls), "k"))
+    bound = 100_000 * 3.5 / TRACKED
+    assert counts.rows == 100_000 and abs(counts.distinct / 79_002 - 1) < 0.05
+    assert 20_000 <= counts.frequent[-1] <= 20_000 + bound and 1000 <= counts.frequent[-2] <= 1000 + bound
+    assert max((n for k, n in counts.frequent.items() if k >= 0), default=0) <= 1 + bound
+
+
 def test_pagerank_restarts_at_the_seeds(spark):
     from meshwork.operators.pagerank import pagerank
 
