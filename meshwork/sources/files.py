@@ -7,15 +7,18 @@ edge reader, an invalid line fails the job with its file and line number, or goe
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshwork.sources.lines import (
+    only_valid,
     parse_adjacency_lines,
+    parse_edge_lines,
     parse_matrix_lines,
     parse_point_lines,
     read_edges_lenient as lenient_edges,
-    read_edges_strict as strict_edges,
     read_plain_lines,
     read_text_lines,
     valid_rows,
@@ -24,9 +27,14 @@ from meshwork.sources.lines import (
 _ID_RANGES = {"bigint": None, "int": (-(2**31), 2**31 - 1)}
 
 
+def _strict(spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """All rows under ``path``; lines are only numbered to name the first invalid one."""
+    return only_valid(parse(read_plain_lines(spark, path)), lambda: parse(read_text_lines(spark, path)))
+
+
 def read_edges(spark: SparkSession, path: str) -> DataFrame:
     """(src, dst): strict scan; a bad or missing field fails the job, extra fields are ignored."""
-    return strict_edges(read_text_lines(spark, path)).select("src", "dst")
+    return _strict(spark, path, parse_edge_lines).select("src", "dst")
 
 
 def read_edges_lenient(spark: SparkSession, path: str, id_type: str = "bigint") -> DataFrame:
@@ -46,6 +54,8 @@ def read_edges_lenient(spark: SparkSession, path: str, id_type: str = "bigint")
 
 def read_matrix(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
     """(i, j, v) of the ``i,j,v`` lines."""
+    if quarantine_path is None:
+        return _strict(spark, path, parse_matrix_lines).select("i", "j", "v")
     parsed = parse_matrix_lines(read_text_lines(spark, path))
     return valid_rows(parsed, quarantine_path).select("i", "j", "v")
 

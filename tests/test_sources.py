@@ -78,6 +78,20 @@ def test_adjacency_grammar(spark):
     assert parsed[1]["adjacent"] == [] and parsed[2]["adjacent"] == []
 
 
+def test_valid_lines_are_read_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    lines = lines_df(spark, [f"{i},{i + 1}" for i in range(50)])
+    edges = read_edges_strict(lines.mapInArrow(count, lines.schema))
+    assert edges.agg({"src": "sum"}).first()[0] == sum(range(50)) and edges.count() == 50
+    assert seen.value == 50
+
+
 def test_text_line_numbers_survive_file_splits(spark, tmp_path):
     folder = tmp_path / "edges"
     folder.mkdir()
