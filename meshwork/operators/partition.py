@@ -9,8 +9,9 @@ Edges follow their direction and labels advance one hop per round.
   round only touches the frontier's out-edges.  When few vertices are left without a label, the
   round is turned around: they ask the frontier, and only edges that lead to them are followed.  The label is the largest seed id among the seeds
   nearest to the vertex, and the round number is its hop distance.
-* **Pruning loop** (:func:`pruning_partition`) -- every surviving vertex sends its label each
-  round, and a vertex survives only if it received a message from a survivor.
+* **Pruning loop** (:func:`pruning_partition`) -- a vertex survives a round only if it has an
+  in-neighbour among the survivors.  Each vertex keeps count of these, and only vertices that just
+  dropped out or just got a label tell their neighbours.
 
 Edges are kept in an :class:`~meshwork.operators.edgestore.EdgeStore` (bucketed once, hot sources
 salted), so a round shuffles only the senders.  Every round is written as a durable snapshot (:class:`~meshwork.sources.snapshots.RoundSnapshots`)
@@ -28,9 +29,7 @@ from pyspark.sql import functions as F
 
 from meshwork.operators.graph import (
     UNASSIGNED,
-    adopt_labels,
     initial_labels,
-    merge_max_label,
 )
 from meshwork.operators.edgestore import EdgeStore, build_edge_store
 from meshwork.operators.storage import materialize
@@ -143,26 +142,57 @@ def pruning_partition(
 ) -> int:
     """Label propagation in which a vertex without a message from a survivor drops out.
 
-    Round 0 is the initial labelling of the vertices that have a line; each round every survivor
-    sends its label along its out-edges, receivers that are themselves survivors stay, keep a
-    label other than -1, and otherwise take the largest label received.  Returns the last round
-    written; round ``r`` is ``snapshots.read(r)``.  The loop never stops early, because vertices
-    keep dropping out after the labels settle.
+    Round 0 is the initial labelling of the vertices that have a line.  In each round survivors
+    that have another survivor's edge stay, keep a label other than -1, and otherwise take the
+    largest label among these neighbours.  Returns the last round written; round ``r`` is
+    ``snapshots.read(r)``.  The loop never stops early, because vertices keep dropping out after
+    the labels settle.
+
+    ``heard`` counts the surviving in-neighbours of each vertex and ``since`` is the round of its
+    label.  A neighbour labelled earlier than in the last round has been heard already, so a round's
+    messages follow the vertices that changed, not the edges.
     """
     latest = snapshots.latest()
     if latest is None:
-        snapshots.write(initial_labels(line_ids, seeds), 0)
+        in_edges = edges.out_edges(line_ids.select("id")).groupBy(F.col("dst").alias("id")).agg(
+            F.count(F.lit(1)).alias("heard")
+        )
+        start = initial_labels(line_ids, seeds).join(in_edges, "id", "left")
+        snapshots.write(
+            start.select("id", "cluster", F.coalesce("heard", F.lit(0)).alias("heard"), F.lit(0).alias("since")), 0
+        )
         latest = 0
     for r in range(latest + 1, rounds + 1):
         state = snapshots.read(r - 1)
-        messages = edges.out_edges(state.select("id", "cluster")).select(
-            F.col("dst").alias("id"), "cluster"
+        merged = pruning_news(state, snapshots.read(r - 2) if r > 1 else None, edges, r)
+        told = state.join(merged, "id", "left").withColumn("heard", F.col("heard") - F.coalesce("lost", F.lit(0)))
+        is_new = (F.col("cluster") == UNASSIGNED) & F.col("label").isNotNull()
+        snapshots.write(
+            told.filter("heard > 0").select(
+                "id",
+                F.when(is_new, F.col("label")).otherwise(F.col("cluster")).alias("cluster"),
+                "heard",
+                F.when(is_new, r).otherwise(F.col("since")).alias("since"),
+            ),
+            r,
         )
-        merged = merge_max_label(messages)
-        snapshots.write(adopt_labels(state, merged, "inner"), r)
     return max(latest, rounds)
 
 
+def pruning_news(state: DataFrame, before: DataFrame | None, edges: EdgeStore, r: int) -> DataFrame:
+    """(id, label, lost): what round ``r`` of the pruning loop tells each vertex: the largest label
+    that an in-neighbour got in the last round, and how many of them dropped out in it."""
+    news = state.filter((F.col("since") == r - 1) & (F.col("cluster") != UNASSIGNED)).select(
+        "id", F.col("cluster").alias("label"), F.lit(0).alias("lost")
+    )
+    if before is not None:
+        dropped = before.select("id").join(state.select("id"), "id", "left_anti")
+        news = news.unionByName(dropped.select("id", F.lit(None).cast("long").alias("label"), F.lit(1).alias("lost")))
+    return edges.out_edges(news).groupBy(F.col("dst").alias("id")).agg(
+        F.max("label").alias("label"), F.sum("lost").alias("lost")
+    )
+
+
 def propagate(
     spark: SparkSession,
     vertices: DataFrame,

@@ -531,7 +531,7 @@ def pruning_partition(spark: SparkSession, root: str) -> DataFrame:
     snaps = pruning_from_adjacency(
         spark, adj, _seeds(adj, SPREAD_SEEDS_PER_FILE), fresh_dir(spark, "pruning")
     )
-    return snaps.read(PRUNING_ROUNDS)
+    return snaps.read(PRUNING_ROUNDS).select("id", "cluster")
 
 
 def pruning_cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
@@ -624,7 +624,7 @@ def pruning_partition_job(
     snaps = pruning_from_adjacency(
         spark, adj, _seeds(adj, SPREAD_SEEDS_PER_FILE), fresh_dir(spark, "pruning"), rounds
     )
-    result = snaps.read(rounds)
+    result = snaps.read(rounds).select("id", "cluster")
     sizes = gr.cluster_sizes(result)
     lines = sizes.select("cluster", sinks.tuple_text(F.col("cluster"), F.col("size")).alias("line"))
     sinks.write_lines(lines, "line", output_path, order_by=["cluster"])

@@ -16,7 +16,13 @@ from meshwork.operators.components import connected_components
 from meshwork.operators.edgestore import build_edge_store
 from meshwork.operators.heavy import TRACKED, count_keys
 from meshwork.operators.partition import label_propagation_communities as communities
-from meshwork.operators.partition import grow_from_seeds, label_spreading_rules, propagate
+from meshwork.operators.partition import (
+    grow_from_seeds,
+    label_spreading_rules,
+    propagate,
+    pruning_news,
+    pruning_partition,
+)
 from meshwork.operators.strong import strongly_connected_components
 from meshwork.plans import partition as pp
 from meshwork.runtime import fresh_dir
@@ -175,6 +181,21 @@ def test_edge_store_salts_a_hot_source(spark):
     assert got == sorted([(0, k, 9) for k in range(1, 201)] + [(300, 301, 8)])
 
 
+def test_pruning_messages_follow_the_vertices_that_drop_out(spark):
+    # A ring of 50 vertices, all linked both ways, and a chain that loses its head in each round.
+    ring = [(i, (i + step) % 50) for i in range(50) for step in (1, 49)]
+    chain = [(i, i + 1) for i in range(100, 110)]
+    store = build_edge_store(spark, edges_df(spark, ring + chain), fresh_dir(spark, "prune"), buckets=4)
+    vertices = spark.createDataFrame([(i,) for i in [*range(50), *range(100, 111)]], "id bigint")
+    rounds = RoundSnapshots(spark, fresh_dir(spark, "rounds"))
+    pruning_partition(spark, vertices, store, vertices.filter("id < 50"), 4, rounds)
+    for r in range(5):
+        survivors = {row["id"] for row in rounds.read(r).collect()}
+        assert survivors == {*range(50), *range(100 + r, 111)}
+    news = pruning_news(rounds.read(3), rounds.read(2), store, 4)
+    assert list(map(tuple, news.collect())) == [(103, None, 1)]
+
+
 def test_unlabelled_vertices_ask_a_large_frontier(spark):
     # Three layers of 60, 60 and 5 vertices, each linked to all of its own layer and the next.
     layers = [[0], range(100, 160), range(200, 260), range(300, 305)]
