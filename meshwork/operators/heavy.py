@@ -14,8 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TRACKED = 20_000
-MOST = 10_000
+TRACKED = 8_000
+MOST = 2_000
 
 
 @dataclass

@@ -201,9 +201,10 @@ def propagate(
     send: Callable[[], Column],
     merge: Callable[[Column], Column],
     update: Callable[[Column, Column], Column],
-    rounds: int,
+    rounds: int | None,
     snapshots: RoundSnapshots | None = None,
     initial_message: Column | None = None,
+    resend: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
     """Repeated neighbour aggregation over a vertex table.
 
@@ -213,7 +214,14 @@ def propagate(
     payload of the edge) along its out-edges, each receiver folds its messages with the aggregate ``merge(msg)``, and
     ``update(value, merged)`` gives its new value.  A vertex without messages keeps its value.
     Every round is written to a snapshot, so the plan does not grow with the round count.
+
+    ``resend(old, new)`` tells whether a vertex must send again after its value went from old to
+    new; settled vertices then send nothing, and the loop ends when all are, with ``rounds=None``
+    only then.  Use it where hearing a message once is enough, as with ``max`` or the union of
+    sets: a merged message that was heard before must leave the value as it is.
     """
+    if rounds is None and resend is None:
+        raise ValueError("a loop without a number of rounds needs a resend rule to end")
     if snapshots is None:
         snapshots = RoundSnapshots(spark, fresh_dir(spark, "propagate"))
     if not isinstance(edges, EdgeStore):
@@ -221,18 +229,21 @@ def propagate(
     start = vertices.select("id", initial.alias("value"))
     if initial_message is not None:
         start = start.select("id", update(F.col("value"), initial_message).alias("value"))
-    state = snapshots.write(start, 0)
-    for r in range(1, rounds + 1):
-        messages = edges.out_edges(state).select(F.col("dst").alias("id"), send().alias("msg"))
+    state = snapshots.write(start.withColumn("sends", F.lit(True)), 0)
+    for r in itertools.count(1) if rounds is None else range(1, rounds + 1):
+        senders = state.filter("sends").drop("sends")
+        messages = edges.out_edges(senders).select(F.col("dst").alias("id"), send().alias("msg"))
         merged = messages.groupBy("id").agg(merge(F.col("msg")).alias("merged"))
-        nxt = state.join(merged, "id", "left").select(
-            "id",
-            F.when(F.col("merged").isNull(), F.col("value"))
-            .otherwise(update(F.col("value"), F.col("merged")))
-            .alias("value"),
+        updated = F.when(F.col("merged").isNull(), F.col("value")).otherwise(update(F.col("value"), F.col("merged")))
+        nxt = state.join(merged, "id", "left").select("id", "value", updated.alias("new"))
+        sends = F.lit(True) if resend is None else F.coalesce(resend(F.col("value"), F.col("new")), F.lit(True))
+        sending = snapshots.write_counted(
+            nxt.select("id", F.col("new").alias("value"), sends.alias("sends")), r, F.col("sends")
         )
-        state = snapshots.write(nxt, r)
-    return state
+        state = snapshots.read(r)
+        if sending == 0:
+            break
+    return state.drop("sends")
 
 
 def label_spreading_rules() -> tuple[Callable[[], Column], Callable[[Column], Column], Callable[[Column, Column], Column]]:

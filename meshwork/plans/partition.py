@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meshwork.operators import graph as gr
 from meshwork.operators import partition as pt
 from meshwork.operators.edgestore import EdgeStore, build_edge_store
+from meshwork.operators.matrix import partial_products
 from meshwork.operators.storage import materialize
 from meshwork.runtime import fresh_dir
 from meshwork.sources import sinks, tables
@@ -483,7 +484,7 @@ def walk_counts(spark: SparkSession, adj: DataFrame, work_root: str, max_edges:
 
 def propagate_labels(spark: SparkSession, root: str, rounds: int = PREGEL_ROUNDS) -> DataFrame:
     """(id, cluster): the generic neighbour-aggregation operator run with the spreading rules
-    (every vertex resends its label every round; max merge; labels other than -1 stay)."""
+    (a vertex sends its label when it gets one; max merge; labels other than -1 stay)."""
     adj = _adjacency(spark, root)
     start = gr.initial_labels(gr.all_vertices(adj), _seeds(adj, SPREAD_SEEDS_PER_FILE))
     work_root = fresh_dir(spark, "propagate")
@@ -491,7 +492,7 @@ def propagate_labels(spark: SparkSession, root: str, rounds: int = PREGEL_ROUNDS
     send, merge, update = pt.label_spreading_rules()
     state = pt.propagate(
         spark, start, edges, F.col("cluster"), send, merge, update, rounds,
-        RoundSnapshots(spark, f"{work_root}/state"),
+        RoundSnapshots(spark, f"{work_root}/state"), resend=lambda old, new: old != new,
     )
     return state.select("id", F.col("value").alias("cluster"))
 
@@ -507,6 +508,76 @@ def label_propagation_communities(spark: SparkSession, root: str, joint_rounds:
     )
 
 
+def reachable_pairs(
+    spark: SparkSession, adj: DataFrame, work_root: str, max_hops: int, lg_buckets: int = 11
+) -> DataFrame:
+    """(hops, n_pairs): about how many ordered pairs of vertices lie within each number of hops.
+
+    Every vertex keeps a sketch of the set of vertices that reach it, which has a fixed size
+    however large the set, and each hop merges in the sketches of its in-neighbours.  The counts
+    have a relative standard error of about ``1 / sqrt(2 ** lg_buckets)``.
+    """
+    edges = _edges_once(spark, adj, f"{work_root}/edges")
+    own = gr.all_vertices(adj).groupBy("id").agg(F.hll_sketch_agg("id", lg_buckets).alias("own"))
+    snapshots = RoundSnapshots(spark, f"{work_root}/state")
+    pt.propagate(
+        spark, own, edges, F.col("own"), lambda: F.col("value"), F.hll_union_agg, F.hll_union,
+        max_hops, snapshots, resend=lambda old, new: F.hll_sketch_estimate(old) != F.hll_sketch_estimate(new),
+    )
+    last = snapshots.latest()  # nothing more is reached beyond it
+    totals = [
+        snapshots.read(min(hops, last)).agg(
+            F.lit(hops).alias("hops"), F.sum(F.hll_sketch_estimate("value")).cast("double").alias("n_pairs")
+        )
+        for hops in range(1, max_hops + 1)
+    ]
+    return reduce(DataFrame.unionByName, totals)
+
+
+def reachable_pairs_by_hops(spark: SparkSession, root: str, max_hops: int = 8) -> DataFrame:
+    """(hops, n_pairs) of the adjacency graph, within one to eight hops (see :func:`reachable_pairs`)."""
+    return reachable_pairs(spark, _adjacency(spark, root), fresh_dir(spark, "reach"), max_hops)
+
+
+SUGGEST_LINKS_SQL = """
+WITH e AS (SELECT DISTINCT src, dst FROM (SELECT vertex_id AS src, unnest(adjacent) AS dst FROM adjacency_lists)
+           WHERE src <> dst),
+c AS (SELECT a.src AS id, b.dst AS suggested, count(*) AS n_shared
+      FROM e a JOIN e b ON a.dst = b.src WHERE a.src <> b.dst GROUP BY 1, 2)
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY n_shared DESC, suggested) AS INTEGER) AS rank, suggested, n_shared
+FROM c WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.src = c.id AND e.dst = c.suggested)
+QUALIFY rank <= 10
+"""
+
+
+def suggested_links(edges: DataFrame, most: int = 10) -> DataFrame:
+    """(id, rank, suggested, n_shared): for each vertex the ``most`` vertices that it has no edge to
+    and most of its out-neighbours have.
+
+    Shared neighbours are counted by squaring the adjacency matrix, which cuts the work of a vertex
+    with many in- and out-edges into blocks.  Existing edges are counted along, so that dropping
+    them takes no join.
+    """
+    links = edges.filter("src != dst").select("src", "dst").distinct()
+    one = F.lit(1).cast("long").alias("v")
+    left = links.select(F.col("src").alias("i"), F.col("dst").alias("j"), one)
+    shared = partial_products(left, left).filter("i != j").select("i", "j", "v")
+    known = left.withColumn("v", F.lit(None).cast("long"))
+    counted = shared.unionByName(known).groupBy("i", "j").agg(
+        F.sum("v").alias("n_shared"), F.count(F.when(F.col("v").isNull(), 1)).alias("known")
+    )
+    best = Window.partitionBy("i").orderBy(F.desc("n_shared"), "j")
+    ranked = counted.filter("known = 0").withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= most)
+    return ranked.select(F.col("i").alias("id"), "rank", F.col("j").alias("suggested"), "n_shared")
+
+
+def suggest_links(spark: SparkSession, root: str) -> DataFrame:
+    """(id, rank, suggested, n_shared): up to ten new neighbours for every vertex."""
+    return suggested_links(materialize(
+        pt.distinct_edges(gr.graph_edges_of(_adjacency(spark, root))), fresh_dir(spark, "links")
+    ))
+
+
 # ----------------------------------------------------------------------------------------------
 # Pruning label propagation
 # ----------------------------------------------------------------------------------------------

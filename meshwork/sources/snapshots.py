@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,8 @@ from meshwork.operators.storage import read_bucketed, write_bucketed
 from meshwork.runtime import committed_attempt, list_children, new_attempt, write_marker
 
 _CLAIM = "input-"
+# Rounds, and then runs of rounds, that are merged into one.
+MERGED = 8
 
 
 class RoundSnapshots:
@@ -76,19 +78,44 @@ class RoundSnapshots:
         self._write(df, round_no)
         return self.read(round_no)
 
-    def write_counted(self, df: DataFrame, round_no: int) -> int:
-        """Write round ``round_no`` and return its row count, observed during the write itself
-        (no second pass over the data)."""
+    def write_counted(self, df: DataFrame, round_no: int, where: Column | None = None) -> int:
+        """Write round ``round_no`` and return its number of rows, or of those for which ``where``
+        is true, observed during the write itself (no second pass over the data)."""
         observation = Observation(f"round_{uuid.uuid4().hex}")
-        self._write(df.observe(observation, F.count(F.lit(1)).alias("rows")), round_no)
+        counted = F.count(F.lit(1) if where is None else F.when(where, 1))
+        self._write(df.observe(observation, counted.alias("rows")), round_no)
         return int(observation.get["rows"])
 
     def read(self, round_no: int) -> DataFrame:
         return self._read([self.path(round_no)], self._written.get(round_no))
 
     def read_up_to(self, round_no: int) -> DataFrame:
-        """All rows of the rounds 0 to ``round_no``."""
-        return self._read([self.path(r) for r in range(round_no + 1)], self._written.get(round_no))
+        """All rows of the rounds 0 to ``round_no``.
+
+        Every ``MERGED`` rounds are merged into a run, every ``MERGED`` runs into a longer one, and so
+        on, when they are first read.  A loop that reads all earlier rounds in each of ``n`` rounds
+        so opens about ``n log n`` folders instead of ``n * n / 2``, and rewrites a row ``log n`` times.
+        """
+        paths, first = [], 0
+        while first <= round_no:
+            length = 1
+            while first % (length * MERGED) == 0 and first + length * MERGED <= round_no + 1:
+                length *= MERGED
+            paths.append(self._run(first, length))
+            first += length
+        return self._read(paths, self._written.get(round_no))
+
+    def _run(self, first: int, length: int) -> str:
+        """The folder of the rounds from ``first`` on, merged if that hasn't been done yet."""
+        if length == 1:
+            return self.path(first)
+        folder = f"{self.root}/run={first:05d}-{length}"
+        if committed_attempt(self.spark, folder) is None:
+            step = length // MERGED
+            parts = [self._run(at, step) for at in range(first, first + length, step)]
+            merged = self._read(parts, self._written.get(first))
+            merged.hint("rebalance").write.parquet(new_attempt(folder))
+        return committed_attempt(self.spark, folder)
 
     def _read(self, paths: list[str], schema: T.StructType | None) -> DataFrame:
         plain = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)

@@ -181,6 +181,35 @@ def test_edge_store_salts_a_hot_source(spark):
     assert got == sorted([(0, k, 9) for k in range(1, 201)] + [(300, 301, 8)])
 
 
+def test_settled_vertices_send_nothing(spark):
+    # Every vertex takes the largest id that reaches it; the cycle settles first, then the tail.
+    edges = edges_df(spark, [(1, 2), (2, 3), (3, 1), (3, 4), (4, 5), (5, 6), (6, 7)])
+    vertices = spark.createDataFrame([(i,) for i in range(1, 9)], "id bigint")
+    rules = (F.col("id"), lambda: F.col("value"), F.max, F.greatest)
+    always = propagate(spark, vertices, edges, *rules, 12)
+    rounds = RoundSnapshots(spark, fresh_dir(spark, "settled"))
+    changed = propagate(spark, vertices, edges, *rules, None, rounds, resend=lambda old, new: old != new)
+    assert sorted(map(tuple, changed.collect())) == sorted(map(tuple, always.collect()))
+    sending = [rounds.read(r).filter("sends").count() for r in range(rounds.latest() + 1)]
+    assert sending[0] == 8 and sending[1] == 1 and sending[-1] == 0
+    with pytest.raises(ValueError, match="resend"):
+        propagate(spark, vertices, edges, *rules, None)
+
+
+def test_reachable_pairs_of_a_small_graph(spark):
+    rows = [(1, [2, 2, 1]), (1, [3]), (2, [3]), (3, [4]), (4, [5]), (9, [])]
+    adj = spark.createDataFrame(rows, "vertex_id bigint, adjacent array<bigint>")
+    pairs = pp.reachable_pairs(spark, adj, fresh_dir(spark, "reach"), 5)
+    # Vertices 1 to 5 and 9; nothing more is reached after three hops.
+    assert sorted((r["hops"], round(r["n_pairs"])) for r in pairs.collect()) == [(1, 11), (2, 14), (3, 16), (4, 16), (5, 16)]
+
+
+def test_suggested_links(spark):
+    edges = edges_df(spark, [(1, 2), (1, 2), (1, 3), (2, 4), (3, 4), (3, 5), (2, 2), (3, 1), (5, 9)])
+    found = sorted(map(tuple, pp.suggested_links(edges, 2).collect()))
+    assert found == [(1, 1, 4, 2), (1, 2, 5, 1), (3, 1, 2, 1), (3, 2, 9, 1)]
+
+
 def test_pruning_messages_follow_the_vertices_that_drop_out(spark):
     # A ring of 50 vertices, all linked both ways, and a chain that loses its head in each round.
     ring = [(i, (i + step) % 50) for i in range(50) for step in (1, 49)]

@@ -20,7 +20,7 @@ from meshwork.sources.lines import (
     read_edges_strict,
     read_text_lines,
 )
-from meshwork.sources.snapshots import RoundSnapshots
+from meshwork.sources.snapshots import MERGED, RoundSnapshots
 from tests.conftest import data_root, oracle_for, rows_of
 
 
@@ -139,6 +139,18 @@ def test_snapshots_ignore_partial_rounds(spark):
     assert snaps.latest() == 0
 
 
+def test_earlier_rounds_are_read_in_merged_runs(spark):
+    snaps = RoundSnapshots(spark, fresh_dir(spark, "runs"))
+    for r in range(2 * MERGED + 3):
+        snaps.write(spark.range(r, r + 1).repartition(1), r)
+        assert sorted(row["id"] for row in snaps.read_up_to(r).collect()) == list(range(r + 1))
+    folders = {path.rsplit("/", 3)[1].split("=")[0] for path in snaps.read_up_to(2 * MERGED).inputFiles()}
+    assert folders == {"run", "round"} and len(snaps.read_up_to(2 * MERGED).inputFiles()) == 3
+    # A restart finds the merged runs, and a round of its own where it stops in between.
+    again = RoundSnapshots(spark, snaps.root)
+    assert again.latest() == 2 * MERGED + 2 and again.read_up_to(MERGED - 2).count() == MERGED - 1
+
+
 @pytest.mark.parametrize("stop", [0, 1, 3, 8])
 def test_bfs_resume_gives_the_uninterrupted_answer(spark, oracles, stop):
     root = data_root("sf0.001")
