@@ -2,8 +2,7 @@
 
 * distinct vertices -- an Apache DataSketches HLL sketch (``hll_sketch_agg``) with 2^16 buckets,
   about 0.4% relative standard error, well inside a 2% error target; sketches merge across
-  tasks, so the aggregate is partial and each buffer has a fixed size (measured at sf0.1:
-  0.5 s, against 6.9 s for ``approx_count_distinct`` at the same precision);
+  tasks, so the aggregate is partial and each buffer has a fixed size;
 * out-degree quantiles -- Greenwald-Khanna summaries (``percentile_approx``) whose rank error is
   ``1 / accuracy`` of the number of sources;
 * heavy sources -- per-source counts with map-side partial aggregation; a hot source only sends

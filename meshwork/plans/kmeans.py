@@ -210,7 +210,7 @@ def kmeans_free_init(
     from pyspark.ml.feature import VectorAssembler
 
     usable = km.usable_points(tables.points(spark, root).select("x", "y"))
-    finite = usable.filter(~F.isnan("x") & ~F.isnan("y"))
+    finite = usable.filter((F.abs("x") < float("inf")) & (F.abs("y") < float("inf")))
     features = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(finite)
     model = KMeans(k=k, seed=seed, initMode="k-means||", maxIter=max_rounds).fit(features)
     centres = [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())]

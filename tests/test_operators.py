@@ -5,9 +5,11 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from meshwork.functions.geometry import neighbour_groups, possible_centres
 from meshwork.operators import degrees as deg
 from meshwork.operators import graph as gr
 from meshwork.operators import kmeans as km
@@ -297,6 +299,24 @@ def test_nearest_centre_matches_brute_force_across_blocks(spark):
     assert got[9999] == (5, 0.0)
 
 
+def test_most_centres_are_skipped_and_ties_kept():
+    rng = np.random.default_rng(5)
+    cx, cy = (np.round(rng.uniform(0, 100, 2000)) for _ in range(2))  # many share a place
+    px, py = (np.round(rng.uniform(-5, 105, 10_000), 1) for _ in range(2))
+    px[:3], py[3] = (np.nan, np.inf, -np.inf), np.nan
+    compared, seen = 0, []
+    for group in neighbour_groups(px, py):
+        possible = possible_centres(px[group], py[group], cx, cy)
+        compared += len(group) * len(possible)
+        seen += group.tolist()
+        if np.isfinite(px[group] + py[group]).all():
+            distance = np.hypot(px[group, None] - cx, py[group, None] - cy)
+            ties = np.unique(np.nonzero(distance <= distance.min(axis=1, keepdims=True))[1])
+            assert np.isin(ties, possible).all()
+    assert sorted(seen) == list(range(10_000))
+    assert compared < 0.3 * len(px) * len(cx)
+
+
 def test_state_layout_follows_the_broadcast_threshold(spark):
     edges = edges_df(spark, [(k, k + 1) for k in range(100)])
     store = build_edge_store(spark, edges, fresh_dir(spark, "store"), buckets=4)
