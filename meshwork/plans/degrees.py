@@ -260,7 +260,9 @@ def merge_degree_batch(current: DataFrame | None, delta: DataFrame) -> DataFrame
     )
 
 
-def upsert_degrees_by_day(spark: SparkSession, edges: DataFrame, table_root: str) -> DataFrame:
+def upsert_degrees_by_day(
+    spark: SparkSession, edges: DataFrame, table_root: str, batch: str | None = None
+) -> DataFrame:
     """Add the edges not yet counted in a degree table, by day (UTC calendar day of created_at).
 
     ``edges`` holds, for every day it touches, all edges known so far.  The table is a series of
@@ -269,13 +271,19 @@ def upsert_degrees_by_day(spark: SparkSession, edges: DataFrame, table_root: str
     that arrive late for a counted day are added and re-applying a batch changes nothing.  Then it
     adds one commit record naming the new version and its days; a batch that failed before its
     record is simply applied again.
+
+    With a ``batch`` name, ``edges`` are instead only those that arrived with that batch, of whatever
+    days: all of them are added, unless a batch of that name was added before.  A table is kept in
+    one of the two ways.
     """
     commits_dir = f"{table_root}/_commits"
     commits = len(list_children(spark, commits_dir))
-    # One short line per day: commit number, day, version.
+    # One short line per day or named batch: commit number, name, version.
     records = [r["value"].split("\t") for r in spark.read.text(commits_dir).collect()] if commits else []
     current = spark.read.parquet(max((int(n), version) for n, _, version in records)[1]) if records else None
-    day = F.coalesce(F.to_date("created_at").cast("string"), F.lit("none"))
+    if batch is not None and any(name == f"batch {batch}" for _, name, _ in records):
+        return current
+    day = F.coalesce(F.to_date("created_at").cast("string"), F.lit("none")) if batch is None else F.lit(f"batch {batch}")
     counted = edges.groupBy(day.alias("day"), F.col("src").alias("vertex")).agg(F.count(F.lit(1)).alias("n"))
     if records:
         stored = set(list_children(spark, f"{table_root}/versions"))

@@ -105,6 +105,13 @@ def test_degree_table_takes_late_edges_of_counted_days(spark, tmp_path):
     assert rows_of(got.collect()) == rows_of([(5, 3), (7, 2), (None, 2)])
 
 
+def test_degree_table_takes_batches_of_only_late_edges(spark, tmp_path):
+    edges = lambda rows: spark.createDataFrame([(s, datetime.datetime(2026, 3, 1)) for s in rows], "src long, created_at timestamp_ntz")
+    for batch, rows in [("a", [5, 5, None]), ("late", [5]), ("late", [5]), ("a", [5, 5, None]), ("b", [7])]:
+        got = pd.upsert_degrees_by_day(spark, edges(rows), str(tmp_path), batch)
+    assert rows_of(got.collect()) == rows_of([(5, 3), (7, 1), (None, 1)])
+
+
 def test_late_edges_do_not_depend_on_the_time_zone(spark):
     # A clock change in New York lies between the two times.
     rows = [(1, datetime.datetime(2026, 3, 8, 3, 30)), (2, datetime.datetime(2026, 3, 8, 1, 40))]
