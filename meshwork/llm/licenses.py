@@ -1,11 +1,12 @@
 """License scan: phrases that name a license, and text blocks that hold a license notice.
 
 Phrases are counted where their words stand next to each other.  Notices are found by an exact
-set-similarity join between the lines of the texts and a few notice templates: a line matches when
-it holds at least ``CONTAINMENT`` of a template's distinct words.  Tokens are ordered by how rare
-they are in the corpus, so any matching line must share one of the template's few rarest tokens
-(prefix filter), must be long enough (length filter), and must have enough tokens left after the
-first shared one (positional filter).  Only lines that pass are compared in full.
+set-similarity join between blocks of the texts and a few notice templates: a block matches when it
+holds at least ``CONTAINMENT`` of a template's distinct words.  Every line is a block, and a short
+line also forms one with the lines after it, since notices are often wrapped.  Tokens are ordered by
+how rare they are in the corpus, so any matching block must share one of the template's few rarest
+tokens (prefix filter), must be long enough (length filter), and must have enough tokens left after
+the first shared one (positional filter).  Only blocks that pass are compared in full.
 """
 
 from __future__ import annotations
@@ -44,6 +45,9 @@ TEMPLATES = {
     "notice:mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 CONTAINMENT = 0.8
+# Lines of at most so many characters may be wrapped; a notice spans at most so many of them.
+WRAPPED_CHARS = 120
+WRAPPED_LINES = 3
 
 
 def _words(text: Column) -> Column:
@@ -94,8 +98,12 @@ def token_order(documents: DataFrame, tokens: list[str]) -> list[str]:
 
 
 def find_notices(documents: DataFrame, templates: dict[str, str], containment: float) -> DataFrame:
-    """(doc_id, line, label, score): every line holding at least ``containment`` of a template's
-    distinct words; ``score`` is the share it holds."""
+    """(doc_id, line, label, score): the first line of every block that holds at least
+    ``containment`` of a template's distinct words; ``score`` is the share it holds.
+
+    Templates that match the same block compete when one holds so much of the other that a notice
+    of the one always matches the other too.  The higher score wins, then the longer template.
+    """
     spark = documents.sparkSession
     template_words = {
         label: set("".join(c if c.isalnum() else " " for c in text.lower()).split()) for label, text in templates.items()
@@ -122,24 +130,49 @@ def find_notices(documents: DataFrame, templates: dict[str, str], containment: f
     index = spark.range(1).select(F.explode(F.array(*entry)).alias("e")).select("e.*")
     starts = F.array(*[F.lit(t) for t in sorted({p[0] for p in prefixes})])
     boundary = "|".join(sorted({p[0] for p in prefixes}))
+    # Tokens of each line that occur in any template; others cannot match.
     lines = documents.filter(F.col("text").rlike(f"(?i)(?<!{_ANY_CASE})(?:{boundary})(?!{_ANY_CASE})")).select(
-        "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "block")
+        "doc_id",
+        F.transform(
+            F.split("text", "\n"),
+            lambda line: F.struct(
+                F.array_intersect(ranked, _words(line)).alias("tokens"),
+                (F.length(line) <= WRAPPED_CHARS).alias("wrapped"),
+            ),
+        ).alias("lines"),
+    )
+    # Blocks of one line, and of a short line with those after it; their tokens rarest first.
+    none = F.array().cast("array<string>")
+    placed = lines.select("doc_id", "lines", F.posexplode("lines").alias("line", "own")).filter(
+        F.size("own.tokens") > 0
     )
-    # Tokens of the line that occur in any template, rarest first; others cannot match.
-    tokens = lines.select("doc_id", "line", F.array_intersect(ranked, _words(F.col("block"))).alias("tokens"))
-    shared = tokens.filter(F.arrays_overlap("tokens", starts)).select(
-        "doc_id", "line", "tokens", F.posexplode("tokens").alias("at", "token")
+    after = F.flatten(F.slice(F.col("lines.tokens"), F.col("line") + 2, F.lit(WRAPPED_LINES - 1)))
+    joined = F.when(F.col("own.wrapped"), F.array_intersect(ranked, F.concat("own.tokens", after))).otherwise(none)
+    blocks = placed.select("doc_id", "line", F.posexplode(F.array("own.tokens", joined)).alias("wrap", "tokens"))
+    shared = blocks.filter(F.arrays_overlap("tokens", starts)).select(
+        "doc_id", "line", "wrap", "tokens", F.posexplode("tokens").alias("at", "token")
     )
     size = F.size("tokens")
     survivors = shared.join(F.broadcast(index), "token").filter(
         (size >= F.col("need")) & (1 + F.least(F.col("after"), size - F.col("at") - 1) >= F.col("need"))
     )
     held = F.size(F.array_intersect("words", "tokens"))
-    return (
-        survivors.filter(held >= F.col("need"))
-        .select("doc_id", "line", "label", (held / F.size("words")).alias("score"))
-        .distinct()
+    match = F.struct((held / F.size("words")).alias("score"), F.size("words").alias("size"), "label")
+    matches = survivors.filter(held >= F.col("need")).groupBy("doc_id", "line", "wrap").agg(
+        F.collect_set(match).alias("matches")
     )
+    rivals = F.array(*(F.lit(f"{a}\n{b}") for a, b in competing(template_words, containment)), F.lit(""))
+    beaten = lambda m, other: (other > m) & F.array_contains(rivals, F.concat(m["label"], F.lit("\n"), other["label"]))
+    best = F.filter("matches", lambda m: ~F.exists("matches", lambda other: beaten(m, other)))
+    return matches.select("doc_id", "line", F.inline(best)).select("doc_id", "line", "label", "score").distinct()
+
+
+def competing(templates: dict[str, set[str]], containment: float) -> list[tuple[str, str]]:
+    """Ordered pairs of templates of which one holds enough of the other's words to match it."""
+    return [
+        (a, b) for a in templates for b in templates
+        if a != b and len(templates[a] & templates[b]) >= containment * min(len(templates[a]), len(templates[b]))
+    ]
 
 
 def scan_licenses(

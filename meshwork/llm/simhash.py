@@ -199,7 +199,13 @@ def near_duplicates(documents: DataFrame, words_per_shingle: int, max_bits: int
     groups = connected_components(
         spark, edges, distinct.select(F.col("fingerprint").alias("id")), f"{workdir}/components"
     )
-    members = distinct.join(groups.withColumnRenamed("id", "fingerprint"), "fingerprint")
-    smallest = members.groupBy("component").agg(F.min("first_doc").alias("component_id"))
+    # Both tables are written before they are joined: a plain join can broadcast the one or split
+    # a large group, which one planned together with the aggregation can't.
+    members = materialize(
+        distinct.join(groups.withColumnRenamed("id", "fingerprint"), "fingerprint"), f"{workdir}/members"
+    )
+    smallest = materialize(
+        members.groupBy("component").agg(F.min("first_doc").alias("component_id")), f"{workdir}/smallest"
+    )
     named = materialize(members.join(smallest, "component").select("fingerprint", "component_id"), f"{workdir}/named")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
