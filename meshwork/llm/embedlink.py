@@ -2,9 +2,10 @@
 
 Every tree splits the vectors again and again by a random direction at the median; vectors close
 to a split go to both sides.  Near vectors end in a common leaf of some tree almost surely, so only
-vectors that share a leaf are compared, by exact cosine.  Split points come from a bounded sample;
-every vector is then sent to its leaves.  A node whose sample hardly spreads along the direction is
-a clump of near copies and stays whole.
+vectors that share a leaf are compared, by exact cosine.  Each split parts some near vectors, so a
+larger table, whose trees are deeper, gets more of them.  Split points come from a bounded sample,
+and their number doesn't grow with the table; every vector is then sent to its leaves.  A node whose
+sample hardly spreads along the direction is a clump of near copies and stays whole.
 
 A pair may share leaves in several trees.  It is counted only in the first leaf it shares, so link
 counts add up over leaves, and each leaf passes on one link per vector instead of all its pairs.
@@ -28,6 +29,7 @@ from meshwork.operators.components import connected_components
 from meshwork.operators.storage import materialize
 from meshwork.runtime import fresh_dir
 
+# Trees of a forest without splits; each level of splits adds one.
 TREES = 8
 LEAF_ROWS = 400
 SAMPLE_ROWS = 20_000
@@ -59,39 +61,49 @@ def unit_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Forest:
-    """Directions per tree and level, and the split point of every inner node."""
+    """Directions per tree and level, the split point of every node that the sample reaches, and
+    below the last of these one split point for each further level."""
 
     directions: np.ndarray
     splits: list[dict[int, float]]
+    deeper: list[dict[int, np.ndarray]]
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(vector, leaf) pairs; leaf ids are unique over the forest."""
         found = []
         for tree, splits in enumerate(self.splits):
             row, node = np.arange(len(vectors)), np.ones(len(vectors), np.int64)
-            for direction in self.directions[tree]:
-                known, at = np.unique(node, return_inverse=True)
-                point = np.array([splits.get(int(k), np.nan) for k in known])[at]
-                away = vectors[row] @ direction - point
+            deeper, above = self.deeper[tree], np.zeros(len(vectors), np.int64)
+            last_sampled = np.fromiter(deeper, np.int64, len(deeper))
+            along = vectors @ self.directions[tree].T
+            for level in range(along.shape[1]):
+                above = np.where((above == 0) & np.isin(node, last_sampled), node, above)
+                known, at = np.unique(np.where(above > 0, -above, node), return_inverse=True)
+                points = [splits.get(k, np.nan) if k > 0 else deeper[-k][level] for k in known.tolist()]
+                point = np.array(points)[at]
+                away = along[row, level] - point
                 left, right, stay = away < SPILL, away >= -SPILL, np.isnan(point)
                 row = np.concatenate([row[stay], row[left], row[right]])
+                above = np.concatenate([above[stay], above[left], above[right]])
                 node = np.concatenate([node[stay], 2 * node[left], 2 * node[right] + 1])
             found.append((row, node * len(self.splits) + tree))
         return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
-def grow_forest(sample: np.ndarray, rows: int, trees: int = TREES, seed: int = 5) -> Forest:
+def grow_forest(sample: np.ndarray, rows: int, trees: int | None = None, seed: int = 5) -> Forest:
     """Split a sample that stands for ``rows`` vectors until leaves hold about ``LEAF_ROWS``.
 
-    Nodes with too few sample rows to place a median split where their parent's rows would.
+    Nodes with too few sample rows to place a median, and all below them, split where their parent's
+    rows would.
     """
     depth = max(0, int(np.ceil(np.log2(max(1, rows) / LEAF_ROWS))))
+    trees = TREES + depth if trees is None else trees
     random = np.random.default_rng(seed)
     directions = random.normal(size=(trees, depth, sample.shape[1]))
     directions /= np.linalg.norm(directions, axis=2, keepdims=True)
-    splits: list[dict[int, float]] = []
+    forest = Forest(directions, [], [])
     for tree in range(trees):
-        nodes, points = {1: sample}, {}
+        nodes, points, deeper = {1: sample}, {}, {}
         for direction in directions[tree]:
             below = {}
             for node, members in nodes.items():
@@ -101,10 +113,15 @@ def grow_forest(sample: np.ndarray, rows: int, trees: int = TREES, seed: int = 5
                     continue
                 points[node] = float(middle)
                 for child, side in ((2 * node, along < middle), (2 * node + 1, along >= middle)):
-                    below[child] = members[side] if side.sum() >= 16 else members
+                    if side.sum() >= 16:
+                        below[child] = members[side]
+                    else:
+                        low, middles, high = np.percentile(members @ directions[tree].T, [25, 50, 75], axis=0)
+                        deeper[child] = np.where(high - low < CLUMP, np.nan, middles)
             nodes = below
-        splits.append(points)
-    return Forest(directions, splits)
+        forest.splits.append(points)
+        forest.deeper.append(deeper)
+    return forest
 
 
 def _first_shared(leaf: int, leaves: list[list[int]]) -> np.ndarray:
