@@ -12,6 +12,7 @@ the first shared one (positional filter).  Only blocks that pass are compared in
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -130,25 +131,37 @@ def find_notices(documents: DataFrame, templates: dict[str, str], containment: f
     index = spark.range(1).select(F.explode(F.array(*entry)).alias("e")).select("e.*")
     starts = F.array(*[F.lit(t) for t in sorted({p[0] for p in prefixes})])
     boundary = "|".join(sorted({p[0] for p in prefixes}))
-    # Tokens of each line that occur in any template; others cannot match.
-    lines = documents.filter(F.col("text").rlike(f"(?i)(?<!{_ANY_CASE})(?:{boundary})(?!{_ANY_CASE})")).select(
-        "doc_id",
-        F.transform(
-            F.split("text", "\n"),
-            lambda line: F.struct(
-                F.array_intersect(ranked, _words(line)).alias("tokens"),
-                (F.length(line) <= WRAPPED_CHARS).alias("wrapped"),
-            ),
-        ).alias("lines"),
+    # A matching block holds one of these tokens, so the words of others are never split.
+    telling = f"(?i)(?<!{_ANY_CASE})(?:{boundary})(?!{_ANY_CASE})"
+    lines = F.transform(
+        F.split("text", "\n"),
+        lambda line: F.struct(
+            line.alias("text"), line.rlike(telling).alias("tells"), (F.length(line) <= WRAPPED_CHARS).alias("wrapped")
+        ),
     )
-    # Blocks of one line, and of a short line with those after it; their tokens rarest first.
-    none = F.array().cast("array<string>")
-    placed = lines.select("doc_id", "lines", F.posexplode("lines").alias("line", "own")).filter(
-        F.size("own.tokens") > 0
+
+    def with_next(every: Column) -> Column:
+        """Each line, and the block of a short line with those after it; NULL if it can't match."""
+
+        def block(own: Column, i: Column) -> Column:
+            parts = [own, *(F.get(every, i + n) for n in range(1, WRAPPED_LINES))]
+            tells = reduce(lambda a, b: a | b, (F.coalesce(part["tells"], F.lit(False)) for part in parts))
+            joined = F.concat_ws("\n", *(part["text"] for part in parts))
+            blocks = F.array(F.when(own["tells"], own["text"]), F.when(own["wrapped"] & tells, joined))
+            return F.struct(i.alias("line"), blocks.alias("blocks"))
+
+        return F.filter(F.transform(every, block), lambda b: F.exists(b["blocks"], lambda text: text.isNotNull()))
+
+    # As the argument of a lambda function the lines are searched once, however often it uses them.
+    starting = F.get(F.transform(F.array(lines), with_next), F.lit(0))
+    blocks = (
+        documents.filter(F.col("text").rlike(telling))
+        .select("doc_id", F.inline(starting))
+        .select("doc_id", "line", F.posexplode("blocks").alias("wrap", "block"))
+        .filter("block IS NOT NULL")
+        # Tokens that occur in any template, rarest first; others cannot match.
+        .select("doc_id", "line", "wrap", F.array_intersect(ranked, _words(F.col("block"))).alias("tokens"))
     )
-    after = F.flatten(F.slice(F.col("lines.tokens"), F.col("line") + 2, F.lit(WRAPPED_LINES - 1)))
-    joined = F.when(F.col("own.wrapped"), F.array_intersect(ranked, F.concat("own.tokens", after))).otherwise(none)
-    blocks = placed.select("doc_id", "line", F.posexplode(F.array("own.tokens", joined)).alias("wrap", "tokens"))
     shared = blocks.filter(F.arrays_overlap("tokens", starts)).select(
         "doc_id", "line", "wrap", "tokens", F.posexplode("tokens").alias("at", "token")
     )
