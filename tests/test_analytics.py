@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from meshwork.operators import kmeans as km
 from meshwork.operators import sketches
+from meshwork.operators.cores import core_numbers
+from meshwork.operators.degrees import vertex_ids
 from meshwork.plans import analytics
 from tests.conftest import data_root
 
@@ -33,6 +35,44 @@ def test_strong_components_match_a_search_both_ways(spark):
     assert {r["id"]: r["component"] for r in got} == expected
 
 
+def peel(neighbours: dict[int, set[int]]) -> dict[int, int]:
+    left, core, k = {x: set(n) for x, n in neighbours.items()}, {}, 0
+    while left:
+        x = min(left, key=lambda v: len(left[v]))
+        k = max(k, len(left[x]))
+        core[x] = k
+        for other in left.pop(x):
+            left[other].discard(x)
+    return core
+
+
+def neighbours_of(rows) -> dict[int, set[int]]:
+    found = {x: set() for r in rows for x in r if x is not None}
+    for a, b in rows:
+        if a is not None and b is not None and a != b:
+            found[a].add(b)
+            found[b].add(a)
+    return found
+
+
+def test_core_numbers_match_peeling_one_vertex_at_a_time(spark):
+    for name in ("odd", "sf0.001"):
+        rows = spark.read.parquet(f"{data_root(name)}/graph_edges.parquet").select("src", "dst").collect()
+        got = {r["id"]: r["core"] for r in analytics.core_numbers(spark, data_root(name)).collect()}
+        assert got == peel(neighbours_of(rows))
+
+
+def test_core_numbers_of_known_shapes(spark, tmp_path):
+    # Four vertices that all know each other, a chain hanging off them, a hub of leaves, and odd rows.
+    rows = [(a, b) for a in range(4) for b in range(a)] + [(3, 10), (10, 11), (11, 12)]
+    rows += [(50, leaf) for leaf in range(100, 160)] + [(50, 50), (3, 2), (2, 3), (None, 70), (71, 71), (None, None)]
+    edges = spark.createDataFrame(rows, "src long, dst long")
+    got = {r["id"]: r["core"] for r in core_numbers(edges, vertex_ids(edges), str(tmp_path / "work")).collect()}
+    assert got == dict.fromkeys(range(4), 3) | dict.fromkeys([10, 11, 12, 50, *range(100, 160)], 1) | {70: 0, 71: 0}
+    none = edges.limit(0)
+    assert core_numbers(none, vertex_ids(none), str(tmp_path / "empty")).count() == 0
+
+
 def test_quantiles_of_known_degrees(spark):
     edges = spark.createDataFrame([(k, i) for k in range(1, 101) for i in range(k)], "src long, dst long")
     got = {r["q"]: r["degree"] for r in sketches.approx_degree_quantiles(edges).collect()}
