@@ -4,6 +4,9 @@
 but the last return rows with the columns of ``documents``.  ``run`` applies them to the
 ``documents`` table under ``root``, writing every stage's result and reading it again, so a later
 stage never repeats an earlier one's work.
+
+A NULL text counts as empty, so the first stage drops it. Texts are read whole, however long. An
+empty table gives an empty result at every stage.
 """
 
 from __future__ import annotations
