@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from meshwork.operators import graph as gr
 from meshwork.operators import partition as pt
 from meshwork.operators.edgestore import EdgeStore, build_edge_store
-from meshwork.operators.matrix import partial_products
+from meshwork.operators.matrix import partial_products, products_per_index, sum_cells
 from meshwork.operators.storage import materialize
 from meshwork.runtime import fresh_dir
 from meshwork.sources import sinks, tables
@@ -550,32 +550,72 @@ QUALIFY rank <= 10
 """
 
 
-def suggested_links(edges: DataFrame, most: int = 10) -> DataFrame:
+def suggested_links(edges: DataFrame, most: int = 10, busy: int | None = None) -> DataFrame:
     """(id, rank, suggested, n_shared): for each vertex the ``most`` vertices that it has no edge to
     and most of its out-neighbours have.
 
-    Shared neighbours are counted by squaring the adjacency matrix, which cuts the work of a vertex
-    with many in- and out-edges into blocks.  Existing edges are counted along, so that dropping
-    them takes no join.
+    Shared neighbours are counted by squaring the adjacency matrix.  A hub that many vertices point to
+    and that points to many would suggest all of the latter to all of the former.  Vertices on more
+    than ``busy`` paths of two edges (the number of edges by default) are therefore kept out of the
+    square: their share is added to the candidates that other neighbours bring, and further
+    candidates come from one ranking for all vertices that point to the same hubs (see
+    :func:`_from_hubs`).  Existing edges are counted along, so that dropping them takes no join.
     """
-    links = edges.filter("src != dst").select("src", "dst").distinct()
+    spark = edges.sparkSession
+    workdir = fresh_dir(spark, "suggestions")
+    links = materialize(edges.filter("src != dst").select("src", "dst").distinct(), f"{workdir}/links")
     one = F.lit(1).cast("long").alias("v")
     left = links.select(F.col("src").alias("i"), F.col("dst").alias("j"), one)
-    shared = partial_products(left, left).filter("i != j").select("i", "j", "v")
+    limit = links.count() if busy is None else busy
+    hubs = materialize(products_per_index(left, left).filter(F.col("cm") * F.col("cn") > limit).select("k"), f"{workdir}/hubs")
+    paths = left
+    if not hubs.isEmpty():
+        paths = left.join(F.broadcast(hubs.withColumnRenamed("k", "j")), "j", "left_anti")
+    shared = sum_cells(partial_products(paths, left).filter("i != j").select("i", "j", "v"))
+    if paths is not left:
+        shared = _from_hubs(links, F.broadcast(hubs), shared, most, workdir)
     known = left.withColumn("v", F.lit(None).cast("long"))
     counted = shared.unionByName(known).groupBy("i", "j").agg(
-        F.sum("v").alias("n_shared"), F.count(F.when(F.col("v").isNull(), 1)).alias("known")
+        F.max("v").alias("n_shared"), F.count(F.when(F.col("v").isNull(), 1)).alias("known")
     )
     best = Window.partitionBy("i").orderBy(F.desc("n_shared"), "j")
     ranked = counted.filter("known = 0").withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= most)
     return ranked.select(F.col("i").alias("id"), "rank", F.col("j").alias("suggested"), "n_shared")
 
 
+def _from_hubs(links: DataFrame, hubs: DataFrame, shared: DataFrame, most: int, workdir: str) -> DataFrame:
+    """(i, j, v): ``shared``, the shared neighbours that are no hubs, with the hubs added, and
+    candidates that only hubs suggest.
+
+    Vertices that point to the same set of hubs get the same candidates from them, in the same order.
+    A vertex can only have to pass over itself and its own neighbours, so it needs no more of that order
+    than their number and ``most``.  A candidate may come twice; its larger count is the whole one.
+    """
+    def hubs_at(end: str, other: str, name: str) -> DataFrame:
+        touching = links.join(hubs.withColumnRenamed("k", other), other)
+        return touching.groupBy(F.col(end).alias(name)).agg(F.sort_array(F.collect_list(other)).alias(f"{name}_hubs"))
+
+    out = materialize(hubs_at("src", "dst", "i"), f"{workdir}/to-hubs")
+    into = hubs_at("dst", "src", "j")
+    both = F.coalesce(F.size(F.array_intersect("i_hubs", "j_hubs")), F.lit(0))
+    whole = shared.join(out, "i", "left").join(into, "j", "left").select("i", "j", (F.col("v") + F.greatest(both, F.lit(0))).alias("v"))
+
+    degrees = links.groupBy(F.col("src").alias("i")).agg(F.count(F.lit(1)).alias("degree"))
+    needs = out.join(degrees, "i").select("i", "i_hubs", (F.col("degree") + 1 + most).cast("int").alias("need"))
+    sets = needs.groupBy("i_hubs").agg(F.max("need").alias("longest"))
+    offers = (
+        sets.withColumn("src", F.explode("i_hubs")).join(links, "src")
+        .groupBy("i_hubs", F.col("dst").alias("j")).agg(F.count(F.lit(1)).alias("v"), F.first("longest").alias("longest"))
+    )
+    order = Window.partitionBy("i_hubs").orderBy(F.desc("v"), "j")
+    ranking = offers.withColumn("place", F.row_number().over(order)).filter("place <= longest").drop("longest")
+    places = needs.select("i", "i_hubs", F.explode(F.sequence(F.lit(1), "need")).alias("place"))
+    return whole.unionByName(places.join(ranking, ["i_hubs", "place"]).filter("i != j").select("i", "j", "v"))
+
+
 def suggest_links(spark: SparkSession, root: str) -> DataFrame:
     """(id, rank, suggested, n_shared): up to ten new neighbours for every vertex."""
-    return suggested_links(materialize(
-        pt.distinct_edges(gr.graph_edges_of(_adjacency(spark, root))), fresh_dir(spark, "links")
-    ))
+    return suggested_links(gr.graph_edges_of(_adjacency(spark, root)))
 
 
 # ----------------------------------------------------------------------------------------------

@@ -212,6 +212,31 @@ def test_suggested_links(spark):
     assert found == [(1, 1, 4, 2), (1, 2, 5, 1), (3, 1, 2, 1), (3, 2, 9, 1)]
 
 
+def test_suggestions_of_a_hub_are_not_spelled_out_for_every_pair(spark, monkeypatch):
+    # 300 vertices point to 0, which points to 300 others; 1 is a neighbour that needs no suggestion.
+    pairs = [(i, 0) for i in range(1, 301)] + [(0, i) for i in range(301, 601)] + [(1, 301), (2, 700), (700, 400)]
+    formed = []
+    multiply = pp.partial_products
+    monkeypatch.setattr(pp, "partial_products", lambda m, n: formed.append(multiply(m, n)) or formed[-1])
+    found = {}
+    for row in pp.suggested_links(edges_df(spark, pairs), 3).collect():
+        found.setdefault(row["id"], []).append((row["rank"], row["suggested"], row["n_shared"]))
+    assert found.keys() == set(range(1, 301))
+    assert found[1] == [(1, 302, 1), (2, 303, 1), (3, 304, 1)]
+    assert found[2] == [(1, 400, 2), (2, 301, 1), (3, 302, 1)]
+    assert all(found[i] == [(1, 301, 1), (2, 302, 1), (3, 303, 1)] for i in range(3, 301))
+    assert sum(f.count() for f in formed) <= len(pairs)
+
+
+@pytest.mark.parametrize("busy", [0, 20])
+def test_suggestions_do_not_depend_on_which_vertices_are_hubs(spark, busy):
+    random = np.random.default_rng(4)
+    pairs = [(int(a), int(b)) for a, b in zip(random.integers(0, 40, 160), 40 * random.random(160) ** 2)]
+    edges = edges_df(spark, pairs)
+    suggest = lambda busy: sorted(map(tuple, pp.suggested_links(edges, 3, busy).collect()))
+    assert suggest(busy) == suggest(10**9)
+
+
 def test_pruning_messages_follow_the_vertices_that_drop_out(spark):
     # A ring of 50 vertices, all linked both ways, and a chain that loses its head in each round.
     ring = [(i, (i + step) % 50) for i in range(50) for step in (1, 49)]
