@@ -31,6 +31,18 @@ def test_trees_find_values_that_no_rule_knows(spark):
     assert len(by_trees) >= 90 and all(by_trees[i] == [values[i]] for i in by_trees)
 
 
+def test_trees_learn_from_every_candidate(spark, monkeypatch):
+    # The passwords are invented.
+    texts = [" ".join(f"part-{i}-{k}-of-many" for k in range(100)) + " password=correct7horse" for i in range(210)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    fitted = []
+    fit = pii.GBTClassifier.fit
+    monkeypatch.setattr(pii.GBTClassifier, "fit", lambda self, rows: fitted.append(rows.count()) or fit(self, rows))
+    pii.train_span_model(table)
+    # A fifth is held out.
+    assert abs(fitted[0] - 0.8 * 210 * 101) < 0.02 * 210 * 101
+
+
 def test_redacted_text_is_the_rest_of_the_text(spark):
     texts = [
         "﻿a@b.cd﻿\U0001f600 x@y.zz,10.0.0.1﻿",
