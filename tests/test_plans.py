@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from meshwork.operators import components
 from meshwork.plans import degrees, landing, matrix, partition
 from tests.conftest import data_root
 
@@ -35,6 +36,14 @@ def test_seed_selection_limits_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+@pytest.mark.parametrize("step", [components._large_star, components._small_star])
+def test_component_steps_let_the_edges_of_a_hub_stream_by(spark, tmp_path, step):
+    star = spark.createDataFrame([(v, 0) for v in range(1, 50)], "u bigint, v bigint")
+    plan = plan_of(step(star, str(tmp_path / "smallest")))
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert "HashAggregate" not in plan.split("Exchange hashpartitioning(u", 1)[1]
+
+
 @pytest.mark.parametrize(
     "query",
     [
