@@ -1,6 +1,10 @@
-"""Strongly connected components by colouring.
+"""Strongly connected components by search from a hub, then by colouring.
 
-An edge can only lie on a cycle if its source has an edge coming in and its target one going out;
+Most graphs have one component that holds most of their edges.  A search along the edges and one
+against them, from the vertex with the most edges both in and out, find it while every vertex sends
+only once.  What remains are edges between vertices outside it that the same searches reached.
+
+Among these, an edge can only lie on a cycle if its source has an edge coming in and its target one going out;
 others are dropped until none is left to drop.  Then every vertex takes the smallest id that
 reaches it as its colour.  The vertex that gave a colour its name forms a component with the
 vertices of that colour from which it can be reached.  What remains -- edges within a colour, between
@@ -18,7 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meshwork.operators.components import write_counted
+from meshwork.operators.edgestore import build_edge_store
+from meshwork.operators.partition import grow_from_seeds
 from meshwork.operators.storage import materialize
+from meshwork.sources.snapshots import RoundSnapshots
 
 
 def spread_smallest(edges: DataFrame, start: DataFrame, workdir: str) -> DataFrame:
@@ -47,14 +54,42 @@ def _drop_dead_ends(edges: DataFrame, size: int, workdir: str) -> tuple[DataFram
             return edges, size
 
 
+def _split_at_hub(edges: DataFrame, workdir: str) -> tuple[DataFrame, DataFrame, int]:
+    """The component (``id``, ``component``) of the vertex with the most edges both in and out, and
+    the edges, with their number, that can still lie within another component."""
+    spark = edges.sparkSession
+    onward = build_edge_store(spark, edges, f"{workdir}/onward")
+    ends = onward.edges.select(F.col("src").alias("id"), F.lit(1).alias("o"), F.lit(0).alias("i")).unionByName(
+        onward.edges.select(F.col("dst").alias("id"), F.lit(0).alias("o"), F.lit(1).alias("i"))
+    )
+    degrees = ends.groupBy("id").agg(F.least(F.sum("o"), F.sum("i")).alias("n"))
+    hub = materialize(degrees.orderBy(F.desc("n"), "id").limit(1).select("id"), f"{workdir}/hub")
+    reversed_edges = onward.edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    back = build_edge_store(spark, reversed_edges, f"{workdir}/back")
+    after, before = (
+        grow_from_seeds(spark, store, hub, None, RoundSnapshots(spark, f"{workdir}/{name}")).reached().select("id")
+        for store, name in ((onward, "after"), (back, "before"))
+    )
+    sides = after.withColumn("side", F.lit(1)).unionByName(before.withColumn("side", F.lit(2)))
+    sides = materialize(sides.groupBy("id").agg(F.sum("side").alias("side")), f"{workdir}/sides")
+    members = sides.filter("side = 3").select("id")
+    found = members.join(F.broadcast(members.agg(F.min("id").alias("component"))))
+    # 0 for vertices that neither search reached.
+    rest = onward.edges.select("src", "dst")
+    for end in ("src", "dst"):
+        side_of = sides.select(F.col("id").alias(end), F.col("side").alias(f"{end}_side"))
+        rest = rest.join(side_of.hint("shuffle_hash"), end, "left").fillna(0, [f"{end}_side"]).filter(f"{end}_side < 3")
+    rest, size = write_counted(rest.filter("src_side = dst_side").select("src", "dst"), f"{workdir}/outside")
+    return materialize(found, f"{workdir}/found"), rest, size
+
+
 def strongly_connected_components(edges: DataFrame, vertices: DataFrame, workdir: str) -> DataFrame:
     """(id, component) of every vertex in ``vertices`` (``id``): the smallest id among the vertices
     that it reaches along ``edges`` and that reach it.
 
     Rows of ``edges`` with a NULL end, repeats and self-loops change nothing.
     """
-    rest, size = write_counted(edges.filter("src != dst").select("src", "dst").distinct(), f"{workdir}/edges")
-    found = vertices.select("id", F.col("id").alias("component")).limit(0)
+    found, rest, size = _split_at_hub(edges.filter("src != dst").select("src", "dst").distinct(), f"{workdir}/hub")
     for step in itertools.count(1):
         at = f"{workdir}/step-{step}"
         rest, size = _drop_dead_ends(rest, size, at)

@@ -478,3 +478,17 @@ def test_strong_components_of_cycles_joined_one_way(spark, tmp_path):
     assert {r["id"]: r["component"] for r in got} == {
         1: 1, 2: 2, 3: 3, 4: 3, 5: 5, 6: 5, 7: 5, 8: 8, 9: 9, 10: 9, 12: 12
     }
+
+
+def test_colours_are_only_spread_outside_the_largest_strong_component(spark, tmp_path, monkeypatch):
+    from meshwork.operators import strong
+
+    # A ring of 40 vertices with a shortcut, a pair that leads into it and a triangle behind it.
+    ring = [(i, (i + 1) % 40) for i in range(40)] + [(20, 10), (10, 30)]
+    edges = edges_df(spark, ring + [(50, 51), (51, 50), (51, 3), (7, 60), (60, 61), (61, 62), (62, 60)])
+    coloured = []
+    spread = strong.spread_smallest
+    monkeypatch.setattr(strong, "spread_smallest", lambda e, *rest: coloured.append(e.count()) or spread(e, *rest))
+    got = dict(map(tuple, strong.strongly_connected_components(edges, deg.vertex_ids(edges), str(tmp_path / "work")).collect()))
+    assert got == {i: 0 for i in range(40)} | {50: 50, 51: 50, 60: 60, 61: 60, 62: 60}
+    assert coloured and max(coloured) <= 5
