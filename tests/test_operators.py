@@ -492,3 +492,19 @@ def test_colours_are_only_spread_outside_the_largest_strong_component(spark, tmp
     got = dict(map(tuple, strong.strongly_connected_components(edges, deg.vertex_ids(edges), str(tmp_path / "work")).collect()))
     assert got == {i: 0 for i in range(40)} | {50: 50, 51: 50, 60: 60, 61: 60, 62: 60}
     assert coloured and max(coloured) <= 5
+
+
+def test_only_vertices_whose_bound_fell_tell_their_neighbours(spark, tmp_path, monkeypatch):
+    from meshwork.operators.cores import core_numbers
+    from meshwork.operators.edgestore import EdgeStore
+
+    # Five vertices that are all neighbours, with a tail of three.
+    edges = edges_df(spark, [(a, b) for a in range(5) for b in range(a)] + [(4, 5), (5, 6), (6, 7)])
+    told = []
+    send = EdgeStore.out_edges
+    monkeypatch.setattr(
+        EdgeStore, "out_edges", lambda self, s: told.append(sorted(r["id"] for r in s.collect())) or send(self, s)
+    )
+    got = dict(map(tuple, core_numbers(edges, deg.vertex_ids(edges), str(tmp_path / "work")).collect()))
+    assert got == {i: 4 for i in range(5)} | {5: 1, 6: 1, 7: 1}
+    assert told == [list(range(8)), [4, 6], [5]]
