@@ -448,6 +448,47 @@ def test_pagerank_restarts_at_the_seeds(spark):
     assert got == pytest.approx({1: 0.15, 2: 0.85 * 2 / 3, 3: 0.85 / 3, 4: 0.0})
 
 
+def plain_pagerank(pairs, iterations, seeds=None):
+    ids = sorted({x for pair in pairs for x in pair if x is not None})
+    links = [pair for pair in pairs if None not in pair]
+    seeds = set(ids if seeds is None else seeds) & set(ids)
+    restart = {i: 1 / len(seeds) if i in seeds else 0.0 for i in ids}
+    n_out = {i: sum(src == i for src, _ in links) for i in ids}
+    rank = restart
+    for _ in range(iterations):
+        pool = sum(rank[i] for i in ids if not n_out[i])
+        new = {i: (0.15 + 0.85 * pool) * restart[i] for i in ids}
+        for src, dst in links:
+            new[dst] += 0.85 * rank[src] / n_out[src]
+        rank = new
+    return rank
+
+
+@pytest.mark.parametrize("block_vertices", [7, 1000])
+@pytest.mark.parametrize("seeds", [None, [3, 3, 5, None, 999]])
+def test_pagerank_does_not_depend_on_the_blocks(spark, block_vertices, seeds):
+    from meshwork.operators.pagerank import pagerank
+
+    random = np.random.default_rng(5)
+    pairs = [(int(a), int(b)) for a, b in zip(random.integers(0, 40, 150), random.integers(20, 60, 150))]
+    pairs += [(3, i) for i in range(60)] + [(7, 8)] * 50 + [(70, None), (None, 71), (None, None), (5, None), (-4, 5), (9, 9)]
+    chosen = None if seeds is None else spark.createDataFrame([(i,) for i in seeds], "id bigint")
+    got = pagerank(spark, edges_df(spark, pairs), fresh_dir(spark, "pr"), 6, 0.85, chosen, block_vertices)
+    assert dict(map(tuple, got.collect())) == pytest.approx(plain_pagerank(pairs, 6, seeds), abs=1e-12)
+
+
+def test_pagerank_shuffles_bare_values(spark):
+    from meshwork.operators import pagerank as pr
+
+    # 40 sources share up to 30 targets: one value per target and pair of blocks, however many links.
+    edges = edges_df(spark, [(i, 100 + (i * k) % 30) for i in range(40) for k in range(1, 4)])
+    graph = pr._store_blocks(edges, None, fresh_dir(spark, "pr"), 1, [])
+    block = graph.collect()[0].asDict()
+    sent = pr._send(block, np.ones(block["n_vertices"]), np.zeros(0, np.int64), 1).to_pylist()
+    targets = {100 + (i * k) % 30 for i in range(40) for k in range(1, 4)}
+    assert [len(row["sums"]) for row in sent] == [8 * len(targets)]
+
+
 def test_convergence_report_rows(spark):
     from meshwork.plans.kmeans import convergence_report
 
