@@ -477,6 +477,15 @@ def test_pagerank_does_not_depend_on_the_blocks(spark, block_vertices, seeds):
     assert dict(map(tuple, got.collect())) == pytest.approx(plain_pagerank(pairs, 6, seeds), abs=1e-12)
 
 
+def test_pagerank_without_edges_or_known_seeds(spark):
+    from meshwork.operators.pagerank import pagerank
+
+    assert pagerank(spark, edges_df(spark, []), fresh_dir(spark, "pr")).collect() == []
+    stranger = spark.createDataFrame([(9,)], "id bigint")
+    ranks = pagerank(spark, edges_df(spark, [(1, 2), (None, 3)]), fresh_dir(spark, "pr"), seeds=stranger)
+    assert sorted(map(tuple, ranks.collect())) == [(1, 0.0), (2, 0.0), (3, 0.0)]
+
+
 def test_pagerank_shuffles_bare_values(spark):
     from meshwork.operators import pagerank as pr
 
