@@ -206,6 +206,40 @@ def test_reachable_pairs_of_a_small_graph(spark):
     assert sorted((r["hops"], round(r["n_pairs"])) for r in pairs.collect()) == [(1, 11), (2, 14), (3, 16), (4, 16), (5, 16)]
 
 
+def test_reachable_pairs_across_blocks(spark):
+    # A hub, a popular target, a line without neighbours and a chain, in one block and in several.
+    from meshwork.operators.reach import pairs_by_hops
+
+    links = [(0, i) for i in range(1, 41)] + [(i, 50) for i in range(1, 41)] + [(50, 51), (51, 52), (52, 0), (60, None)]
+    ahead: dict[int, set[int]] = {i: set() for i in [*range(41), 50, 51, 52, 60]}
+    for src, dst in links:
+        ahead[src] |= {dst} - {None}
+    near, exact = {v: {v} for v in ahead}, []
+    for _ in range(4):
+        near = {v: near[v].union(*(ahead[u] for u in near[v])) for v in near}
+        exact.append(sum(map(len, near.values())))
+    edges = spark.createDataFrame(links, "src bigint, dst bigint")
+    found = [
+        [r["n_pairs"] for r in pairs_by_hops(spark, edges, fresh_dir(spark, "reach"), 4, block_vertices=size).sort("hops").collect()]
+        for size in (1000, 12)
+    ]
+    assert found[0] == pytest.approx(exact, rel=0.1) and found[1] == pytest.approx(found[0], rel=1e-5)
+
+
+def test_reachable_pairs_send_less_than_a_sketch_per_edge():
+    # Many links lead from one block to the same few targets, whose sketches travel once.
+    from meshwork.operators import reach
+
+    links = np.array([(i, i % 10) for i in range(2000)])
+    sender, merged = links[np.argsort(links[:, 1], kind="stable"), 0].astype("<i4"), np.full(10, 200, "<i4")
+    registers = np.random.default_rng(0).integers(0, 20, (2000, reach.SLICE)).astype(np.uint8)
+    part = {"part": 0, "block": 0, "senders": b"", "sender": sender, "merged": merged, "target": np.array([0], "<i4"), "n_sums": np.array([10], "<i4")}
+    (message,) = reach._send(part, registers, np.zeros(1), 1)
+    values = reach._unpack(message["values"][0].as_py(), 10)
+    assert (values == [registers[i::10].max(axis=0) for i in range(10)]).all()
+    assert message.nbytes < 20 * reach.SLICE
+
+
 def test_suggested_links(spark):
     edges = edges_df(spark, [(1, 2), (1, 2), (1, 3), (2, 4), (3, 4), (3, 5), (2, 2), (3, 1), (5, 9)])
     found = sorted(map(tuple, pp.suggested_links(edges, 2).collect()))
